@@ -12,6 +12,11 @@ import html
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from lexitag.functions.shipping import ship_by_value
+
+ship_by_value(__name__)
 
 # A tag is a span from '<' to the next '>'.
 TAG_PATTERN = r"<[^>]*>"
@@ -32,7 +37,7 @@ def _unescape_one(value):
     return html.unescape(value)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def unescape_html(values: pd.Series) -> pd.Series:
     """Decode HTML character references by HTML5 rules (named, decimal and hex)."""
     return values.map(_unescape_one)
