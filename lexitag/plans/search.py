@@ -234,3 +234,23 @@ ctx AS (
 SELECT h.source, h.source_id, h.sentence_pos, c.full_text
 FROM hits h JOIN ctx c USING (source, source_id)
 """
+
+
+def nearest_sentences(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ten history sentences most similar to each saved query text."""
+    q = read_table(spark, tables_dir, "query_embeddings")
+    texts = [r[0] for r in q.select("query_text").limit(S.MAX_QUERY_VECTORS + 1).collect()]
+    if len(texts) > S.MAX_QUERY_VECTORS:
+        raise ValueError("too many saved query texts for one pass")
+    vectors = S.load_query_vectors(q, texts)
+    return S.nearest_sentences(_history(spark, tables_dir), sorted(vectors.items()), k)
+
+
+NEAREST_SENTENCES_SQL = """
+WITH s AS (
+  SELECT q.query_text, h.source, h.source_id, h.sentence_pos,
+         list_inner_product(CAST(h.embedding AS DOUBLE[]), CAST(q.embedding AS DOUBLE[])) AS score
+  FROM query_embeddings q, sentence_history h WHERE h.embedding IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY query_text ORDER BY score DESC, source, source_id, sentence_pos) AS rank FROM s)
+SELECT query_text, CAST(rank AS INTEGER) AS rank, source, source_id, sentence_pos, score FROM r WHERE rank <= 10
+"""

@@ -130,3 +130,26 @@ UNION ALL
 SELECT h.source, h.source_id, h.sentence_pos, h.createdatetime, h.sentence_text, false
 FROM sentence_history h ANTI JOIN d USING (source, source_id)
 """
+
+
+def sentence_volume_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentences, documents and people per creation day and source of the history."""
+    return R.sentence_volume_by_day(read_table(spark, tables_dir, "sentence_history"))
+
+
+def top_lemmas(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The 20 verb lemmas found in the most history sentences."""
+    return R.top_lemmas(read_table(spark, tables_dir, "sentence_history"), k)
+
+
+SENTENCE_VOLUME_BY_DAY_SQL = """
+SELECT CAST(createdatetime AS DATE) AS day, source, CAST(count(*) AS BIGINT) AS sentences,
+       CAST(count(DISTINCT source_id) AS BIGINT) AS documents, CAST(count(DISTINCT person_id) AS BIGINT) AS persons
+FROM sentence_history GROUP BY 1, 2
+"""
+TOP_LEMMAS_SQL = """
+WITH l AS (SELECT DISTINCT source, source_id, sentence_pos, unnest(lemma) AS lemma FROM sentence_history),
+c AS (SELECT lemma, CAST(count(*) AS BIGINT) AS sentences FROM l WHERE lemma IS NOT NULL GROUP BY lemma)
+SELECT CAST(row_number() OVER (ORDER BY sentences DESC, lemma) AS INTEGER) AS rank, lemma, sentences
+FROM c ORDER BY sentences DESC, lemma LIMIT 20
+"""
