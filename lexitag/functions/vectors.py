@@ -13,8 +13,19 @@ def dot_literal(vec: Column, query: Sequence[float]) -> Column:
 
     NULL for a NULL vector or element; a length mismatch also yields NULL.
     """
-    q = F.array(*[F.lit(float(x)).cast("double") for x in query])
-    return dot(vec, q)
+    return dot(vec, double_array_literal(query))
+
+
+def double_array_literal(values: Sequence[float]) -> Column:
+    """A constant ``array<double>`` built from one SQL expression (one round trip, folded once)."""
+    import math
+    parts = []
+    for x in values:
+        x = float(x)
+        if not math.isfinite(x):
+            raise ValueError("vector literals must be finite")
+        parts.append(f"{x!r}D")
+    return F.expr("array(" + ", ".join(parts) + ")") if parts else F.array().cast("array<double>")
 
 
 def dot(a: Column, b: Column) -> Column:

@@ -116,12 +116,12 @@ def tag_topics(sentences: DataFrame, topics: Sequence[tuple[str, Mapping]],
 
 
 def merge_sentence_history(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """Batch rows (one per key) plus history rows of documents the batch does not touch.
+    """Distinct batch rows plus history rows of documents the batch does not touch.
 
     An edited document arrives whole in the batch, so it replaces all its old sentences even
     when it got shorter. The anti-join reads only the batch's distinct document keys.
     """
-    new = batch.dropDuplicates(list(SENTENCE_KEY)).withColumn("from_batch", F.lit(True))
+    new = batch.distinct().withColumn("from_batch", F.lit(True))
     touched = batch.select(*DOC_KEY).distinct()
     old = (history.join(touched, list(DOC_KEY), "left_anti").withColumn("from_batch", F.lit(False)))
     return new.unionByName(old, allowMissingColumns=True)

@@ -12,7 +12,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -146,13 +146,24 @@ def training_examples(df: DataFrame, budget: int, labels: Sequence[str] = INTENT
                      label_id(F.col("label"), labels).alias("label_id"))
 
 
-def intent_pipeline(max_iter: int, reg: float = 0.01, features: int = 1 << 18) -> Pipeline:
+def intent_pipeline(candidate: dict | float, features: int = 1 << 18) -> Pipeline:
+    """Tokens, hashed term frequencies, IDF weights, then a classifier.
+
+    A number is a Naive Bayes smoothing value (one aggregation pass per fit); a dict such as
+    ``{"max_iter": 20, "reg": 0.01}`` selects multinomial logistic regression instead.
+    """
+    if isinstance(candidate, dict):
+        model = LogisticRegression(featuresCol="features", labelCol="label_id", family="multinomial",
+                                   maxIter=int(candidate.get("max_iter", 20)),
+                                   regParam=float(candidate.get("reg", 0.01)))
+    else:
+        model = NaiveBayes(featuresCol="features", labelCol="label_id", modelType="multinomial",
+                           smoothing=float(candidate))
     return Pipeline(stages=[
         RegexTokenizer(inputCol="sentence_text", outputCol="words", pattern=r"\W+", toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=features),
         IDF(inputCol="tf", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label_id", family="multinomial",
-                           maxIter=max_iter, regParam=reg),
+        model,
     ])
 
 
@@ -177,17 +188,17 @@ def holdout_metrics(model: PipelineModel, holdout: DataFrame) -> tuple[float, fl
     return float(row["loss"] or 0.0), float(row["acc"] or 0.0)
 
 
-def train_intent_model(fit: DataFrame, holdout: DataFrame, candidates: Sequence[int] = (5, 15, 40),
+def train_intent_model(fit: DataFrame, holdout: DataFrame, candidates: Sequence = (1.0, 0.3, 0.1),
                        labels: Sequence[str] = INTENTS) -> tuple[PipelineModel, list[dict]]:
-    """Fit one model per candidate iteration budget; keep the first with the best hold-out accuracy."""
+    """Fit one model per candidate; keep the first with the best hold-out accuracy."""
     fit = fit.withColumn("label_id", label_id(F.col("label"), labels)).where(F.col("label_id").isNotNull())
     holdout = holdout.withColumn("label_id", label_id(F.col("label"), labels)).where(F.col("label_id").isNotNull())
     best, best_acc, history = None, -1.0, []
-    for max_iter in candidates:
-        model = intent_pipeline(max_iter).fit(fit)
+    for candidate in candidates:
+        model = intent_pipeline(candidate).fit(fit)
         loss, acc = holdout_metrics(model, holdout)
-        history.append({"max_iter": max_iter, "holdout_loss": loss, "holdout_accuracy": acc})
-        log.info("candidate max_iter=%d: hold-out loss %.4f accuracy %.4f", max_iter, loss, acc)
+        history.append({"candidate": candidate, "holdout_loss": loss, "holdout_accuracy": acc})
+        log.info("candidate %s: hold-out loss %.4f accuracy %.4f", candidate, loss, acc)
         if acc > best_acc:
             best, best_acc = model, acc
     return best, history

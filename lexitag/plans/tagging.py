@@ -42,8 +42,10 @@ def _catalog(spark, tables_dir):
 def tag_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct batch sentence with the names of the active topics it satisfies."""
     topics, vectors = _catalog(spark, tables_dir)
-    batch = read_table(spark, tables_dir, "sentence_batch").dropDuplicates(KEY)
-    return T.tag_topics(batch, topics, vectors).select(*KEY, "topics")
+    # Repeated batch rows are exact copies and get identical tags, so the narrow tagged rows
+    # are deduplicated instead of the wide input rows.
+    batch = read_table(spark, tables_dir, "sentence_batch")
+    return T.tag_topics(batch, topics, vectors).select(*KEY, "topics").distinct()
 
 
 def _history_or_empty(spark, tables_dir):
