@@ -4,8 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from lexitag.functions.shipping import ship_by_value
+
+ship_by_value(__name__)
 
 
 def dot_literal(vec: Column, query: Sequence[float]) -> Column:
@@ -65,3 +72,28 @@ def log_sum_exp(logits: Column) -> Column:
     top = F.array_max(logits)
     total = F.aggregate(logits, F.lit(0.0).cast("double"), lambda acc, x: acc + F.exp(x - top))
     return top + F.log(total)
+
+
+def batch_dot(vec: Column, queries: Sequence[Sequence[float]]) -> Column:
+    """``array<double>``: the dot product of ``vec`` with each query vector, in query order.
+
+    One Arrow-batched pandas UDF computes a whole batch of rows against all queries as a single
+    matrix product in double precision, instead of one interpreted array fold per query per row.
+    A NULL vector, a NULL element or a length other than the queries' gives NULL.
+    """
+    matrix = np.asarray([[float(x) for x in q] for q in queries], dtype=np.float64)
+    dim = matrix.shape[1] if matrix.size else 0
+
+    def score(values: pd.Series) -> pd.Series:
+        out = [None] * len(values)
+        rows = [i for i, v in enumerate(values) if v is not None and len(v) == dim]
+        if rows and dim:
+            block = np.vstack([np.asarray(values.iloc[i], dtype=np.float64) for i in rows])
+            bad = np.isnan(block).any(axis=1)
+            result = block @ matrix.T
+            for j, i in enumerate(rows):
+                if not bad[j]:
+                    out[i] = result[j].tolist()
+        return pd.Series(out, dtype=object)
+
+    return F.pandas_udf(score, T.ArrayType(T.DoubleType()))(vec)

@@ -109,21 +109,21 @@ def nearest_sentences(sentences: DataFrame, queries: list[tuple[str, list[float]
                       chunk: int = 256) -> DataFrame:
     """For each query vector, the ``k`` sentences with the highest dot product (exact).
 
-    Each chunk of queries becomes literal vectors, so every sentence is scored against them in
-    one pass with no join. The per-query top-k is a ``row_number() <= k`` filter, which Spark
+    Each chunk of queries is scored against every sentence in one pass with no join: one matrix
+    product per Arrow batch. The per-query top-k is a ``row_number() <= k`` filter, which Spark
     runs as a partial group limit before the shuffle: each task sends at most ``k`` rows per
     query, so the exchange stays small however large the table is. Ties go to the smaller
     ``(source, source_id, sentence_pos)``.
     """
     from pyspark.sql import Window
-    from lexitag.functions.vectors import dot_literal
+    from lexitag.functions.vectors import batch_dot
 
     base = sentences.where(F.col("embedding").isNotNull()).select("source", "source_id", "sentence_pos", "embedding")
     parts = []
     for start in range(0, len(queries), chunk):
         group = queries[start:start + chunk]
         texts = F.array(*[F.lit(t) for t, _ in group])
-        scores = F.array(*[dot_literal(F.col("embedding"), v) for _, v in group])
+        scores = batch_dot(F.col("embedding"), [v for _, v in group])
         scored = base.select("source", "source_id", "sentence_pos",
                              F.posexplode(scores).alias("q", "score"))
         order = Window.partitionBy("q").orderBy(F.desc("score"), "source", "source_id", "sentence_pos")

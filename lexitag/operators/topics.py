@@ -1,8 +1,8 @@
 """Topic catalog, tagging and history merging.
 
-Tagging evaluates every active topic in one projection over one scan. Each distinct Similarity
-text is scored once per row in its own column and shared by every topic that uses it, so the
-expensive dot products do not repeat per topic.
+Tagging evaluates every active topic in one projection over one scan. All distinct Similarity
+texts are scored together, once per row, by one matrix product per Arrow batch, and every topic
+that uses a text reads its score from that array, so the dot products never repeat per topic.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexitag.functions.vectors import batch_dot
 from lexitag.operators.rules import (
     RuleError, compile_rule, parse_tree, similarity_texts, topic_problem, vector_scorer,
 )
@@ -98,14 +99,14 @@ def tag_topics(sentences: DataFrame, topics: Sequence[tuple[str, Mapping]],
     """
     topics = sorted(topics, key=lambda t: t[0])
     texts = sorted(set().union(*[similarity_texts(tree) for _, tree in topics])) if topics else []
-    sim_cols = {text: f"__sim_{i}" for i, text in enumerate(texts)}
+    index = {text: i for i, text in enumerate(texts)}
     base = sentences
     if texts:
-        score = vector_scorer(vectors or {})
-        base = sentences.select("*", *[score(t).alias(c) for t, c in sim_cols.items()])
+        vector_scorer(vectors or {})  # validates dimensions and rejects zero query vectors
+        base = sentences.select("*", batch_dot(F.col("embedding"), [vectors[t] for t in texts]).alias("__sims"))
 
     def shared(text: str):
-        return F.col(sim_cols[text])
+        return F.get(F.col("__sims"), index[text])
 
     if topics:
         labels = [F.when(compile_rule(tree, shared, validate=False), F.lit(name)) for name, tree in topics]

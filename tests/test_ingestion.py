@@ -104,3 +104,59 @@ def test_clean_html_cases(spark):
     rows = [("<p>a&nbsp;&amp; b</p>",), ("&lt;b&gt;x",), (None,), ("   ",), ("&copy 2023",)]
     out = spark.createDataFrame(rows, "t string").select(clean_html(F.col("t")).alias("c")).collect()
     assert [r["c"] for r in out] == ["a & b", "<b>x", None, "", "© 2023"]
+
+
+def test_ranges_tile_the_period():
+    import datetime as dt
+    from lexitag.operators.window import backfill_ranges
+    ranges = backfill_ranges("2022-06-01", "2023-06-01", 6)
+    assert [r[2].isoformat() for r in ranges] == ["2022-07-31", "2022-09-29", "2022-11-28", "2023-01-27",
+                                                   "2023-03-28", "2023-06-01"]
+    assert ranges[0][1] == dt.date(2022, 6, 1)
+    for (_, _, hi), (_, lo, _) in zip(ranges, ranges[1:]):
+        assert lo == hi + dt.timedelta(days=1)
+
+
+def test_window_and_lookback_edges(spark):
+    import datetime as dt
+    from lexitag.operators.ingest import changed_enrollment_notes
+    rows = [("kept", dt.datetime(2023, 2, 1), dt.datetime(2023, 3, 31, 9, 0), " 12 ", " "),
+            ("too_old", dt.datetime(2022, 12, 1), dt.datetime(2023, 3, 2), "5", "x"),
+            ("empty", dt.datetime(2023, 3, 1), dt.datetime(2023, 3, 2), "5", ""),
+            ("after", dt.datetime(2023, 3, 1), dt.datetime(2023, 4, 1), "5", "x")]
+    df = spark.createDataFrame(rows, "id string, created_at timestamp_ntz, last_modified timestamp_ntz, "
+                                     "person_ref string, discuss_notes string")
+    out = changed_enrollment_notes(df, "2023-03-01", "2023-03-31").collect()
+    assert [(r["id"], r["person_id"]) for r in out] == [("kept", 12)]
+
+
+def test_alias_and_shared_addresses(spark):
+    from lexitag.operators.ingest import address_person_map
+    rows = [(7, "A@My.Campus.Example.Edu", None, None, None, "", None),
+            (3, "a@campus.example.edu", None, None, None, None, None),
+            (None, "b@campus.example.edu", None, None, None, None, None),
+            (5, " c@x.org", "c@x.org", None, None, None, None)]
+    df = spark.createDataFrame(rows, "person_id bigint, email string, school_email string, default_email string, "
+                                     "business_email string, home_email string, alt_email string")
+    out = {r["address"]: r["person_id"] for r in address_person_map(df).collect()}
+    assert out == {"a@campus.example.edu": 3, " c@x.org": 5, "c@x.org": 5}
+
+
+def test_message_sentences_match_python(spark, sf001):
+    from collections import Counter
+    msgs = P.unified_messages(spark, sf001, "2022-06-01", "2023-05-31", "backfill").collect()
+    expected = Counter()
+    for m in msgs:
+        for pos, text in enumerate(py_merge(py_fragments(m["data"]))):
+            expected[(m["source_id"], m["source"], m["person_id"], m["type"], text, pos)] += 1
+    got = Counter((r["source_id"], r["source"], r["person_id"], r["type"], r["sentence_text"], r["sentence_pos"])
+                  for r in P.message_sentences(spark, sf001).collect())
+    assert got == expected
+
+
+def test_daily_rerun_is_idempotent(spark, sf001, tmp_path):
+    target = str(tmp_path / "sentences")
+    first = sorted(map(tuple, P.daily_ingest(spark, sf001, target=target).collect()))
+    second = sorted(map(tuple, P.daily_ingest(spark, sf001, target=target).collect()))
+    assert first == second
+    assert spark.read.parquet(target).count() == len(first)
