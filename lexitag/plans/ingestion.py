@@ -13,6 +13,7 @@ import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lexitag.functions.text import clean_html
 from lexitag.operators import ingest as I
@@ -20,7 +21,7 @@ from lexitag.operators import segment as G
 from lexitag.operators.window import as_date, backfill_ranges as cut_ranges, range_number, ranges_frame, yesterday_utc
 from lexitag.session import new_run_dir, path_exists
 from lexitag.sources.sinks import write_append, write_overwrite, write_partitions
-from lexitag.sources.tables import read_table
+from lexitag.sources.tables import SENTENCES_SCHEMA, read_table
 
 log = logging.getLogger(__name__)
 
@@ -147,7 +148,9 @@ def daily_ingest(spark: SparkSession, tables_dir: str, day=EXAMPLE_DAY, target:
     """Run the daily ingestion for ``day`` and return the rows written for it."""
     target = target or new_run_dir(spark, "sentences")
     day = run_daily_ingest(spark, tables_dir, target, day)
-    return spark.read.parquet(target).where(F.col("ingest_day") == F.lit(day)).select(*SENTENCE_COLUMNS)
+    schema = T.StructType(SENTENCES_SCHEMA.fields + [T.StructField("ingest_day", T.DateType())])
+    return (spark.read.schema(schema).parquet(target).where(F.col("ingest_day") == F.lit(day))
+            .select(*SENTENCE_COLUMNS))
 
 
 def _completed_ranges(spark, progress: str, start, end, n) -> set[int]:
@@ -193,7 +196,9 @@ def run_backfill(spark: SparkSession, tables_dir: str, target: str, start=BACKFI
 
 
 def read_sentences(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*SENTENCE_COLUMNS)
+    """The sentences table of a backfill target (declared schema, so an empty table reads too)."""
+    schema = T.StructType(SENTENCES_SCHEMA.fields + [T.StructField("range_no", T.IntegerType())])
+    return spark.read.schema(schema).parquet(target).select(*SENTENCE_COLUMNS)
 
 
 def backfill_ingest(spark: SparkSession, tables_dir: str, start=BACKFILL_START, end=BACKFILL_END,

@@ -31,7 +31,8 @@ def stream_topic_tagging(spark: SparkSession, tables_dir: str, target: str | Non
     run = target or new_run_dir(spark, "stream_tagging")
     _drain(lambda: J.start_topic_tagging(spark, tables_dir, topics, vectors, f"{run}/tagged", f"{run}/_checkpoint",
                                          file_pattern="sentence_batch.parquet"))
-    return spark.read.parquet(f"{run}/tagged").select(*KEY, "topics")
+    schema = "source string, source_id string, sentence_pos int, topics array<string>"
+    return spark.read.schema(schema).parquet(f"{run}/tagged").select(*KEY, "topics")
 
 
 def stream_note_sentences(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -39,4 +40,6 @@ def stream_note_sentences(spark: SparkSession, tables_dir: str, target: str | No
     run = target or new_run_dir(spark, "stream_notes")
     _drain(lambda: J.start_note_sentences(spark, tables_dir, f"{run}/sentences", f"{run}/_checkpoint",
                                           file_pattern="mentor_notes.parquet"))
-    return spark.read.parquet(f"{run}/sentences").select(*J.NOTE_SENTENCE_COLUMNS)
+    schema = ("source_id string, createdatetime timestamp_ntz, person_id bigint, type string, "
+              "sentence_text string, sentence_pos int")
+    return spark.read.schema(schema).parquet(f"{run}/sentences").select(*J.NOTE_SENTENCE_COLUMNS)
