@@ -77,13 +77,22 @@ def earliest_matches(hits: DataFrame, limit: int = 50) -> DataFrame:
 
 
 def rule_search(sentences: DataFrame, rule: Column, limit: int = 50) -> DataFrame:
-    """The ``limit`` oldest documents with a matching sentence, with first match and full text."""
-    winners = earliest_matches(first_match_position(sentences, rule), limit)
-    # ``winners`` has at most ``limit`` rows, so broadcasting it is bounded by construction.
-    docs = sentences.join(F.broadcast(winners.select(*DOC_KEY)), list(DOC_KEY), "left_semi")
-    context = document_context(docs)
-    return (winners.join(context.select(*DOC_KEY, "full_text"), list(DOC_KEY), "inner")
-            .select(*DOC_KEY, "sentence_pos", "full_text", "createdatetime"))
+    """The ``limit`` oldest documents with a matching sentence, with first match and full text.
+
+    The winners are computed once and broadcast (at most ``limit`` rows, bounded by
+    construction); joining them to the sentences both keeps only the winners' sentences and
+    carries each winner's first match into the per-document aggregation.
+    """
+    winners = earliest_matches(first_match_position(sentences, rule), limit).select(
+        *DOC_KEY, F.col("sentence_pos").alias("first_pos"), F.col("createdatetime").alias("first_time"))
+    docs = sentences.select(*DOC_KEY, "sentence_pos", "sentence_text").join(
+        F.broadcast(winners), list(DOC_KEY), "inner")
+    pairs = F.array_sort(F.collect_list(F.struct("sentence_pos", "sentence_text")))
+    return (docs.groupBy(*DOC_KEY)
+            .agg(F.first("first_pos").alias("sentence_pos"), F.first("first_time").alias("createdatetime"),
+                 pairs.alias("pairs"))
+            .select(*DOC_KEY, "sentence_pos", F.transform("pairs", lambda p: p["sentence_text"]).alias("full_text"),
+                    "createdatetime"))
 
 
 def highlight(full_text: Column, position: Column, open_mark: str = "[[", close_mark: str = "]]") -> Column:

@@ -62,12 +62,16 @@ def merge_sentence_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged.select(*KEY, "createdatetime", "sentence_text", "from_batch")
 
 
-def refreshed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merged history re-tagged with the active topics (lazy; nothing is written)."""
+def _refresh(spark, tables_dir) -> tuple[DataFrame, list[str]]:
     topics, vectors = _catalog(spark, tables_dir)
     merged = T.merge_sentence_history(_history_or_empty(spark, tables_dir).drop("topics"),
                                       read_table(spark, tables_dir, "sentence_batch")).drop("from_batch")
-    return T.tag_topics(merged, topics, vectors).select(*TAGGED_COLUMNS)
+    return T.tag_topics(merged, topics, vectors).select(*TAGGED_COLUMNS), [name for name, _ in topics]
+
+
+def refreshed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merged history re-tagged with the active topics (lazy; nothing is written)."""
+    return _refresh(spark, tables_dir)[0]
 
 
 def refresh_topic_tags(spark: SparkSession, tables_dir: str, target: str | None = None,
@@ -94,18 +98,14 @@ def export_serving_copy(spark: SparkSession, tables_dir: str, target: str | None
     return spark.read.parquet(target)
 
 
-def _active_names(spark, tables_dir):
-    return [name for name, _ in _catalog(spark, tables_dir)[0]]
-
-
 def topic_document_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sentences, documents and people each active topic reaches after the refresh."""
-    return R.topic_document_counts(refreshed_rows(spark, tables_dir), _active_names(spark, tables_dir))
+    return R.topic_document_counts(*_refresh(spark, tables_dir))
 
 
 def approx_topic_person_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct people per active topic, with fixed memory per topic."""
-    return R.approx_topic_person_counts(refreshed_rows(spark, tables_dir), _active_names(spark, tables_dir))
+    return R.approx_topic_person_counts(*_refresh(spark, tables_dir))
 
 
 def topic_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def topic_hits_per_person(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sentiment_mix_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sentiment distribution inside each active topic."""
-    return R.sentiment_mix_per_topic(refreshed_rows(spark, tables_dir), _active_names(spark, tables_dir))
+    return R.sentiment_mix_per_topic(*_refresh(spark, tables_dir))
 
 
 ACTIVE_TOPICS_SQL = "SELECT name, expression FROM topic_rulesets WHERE is_active"
