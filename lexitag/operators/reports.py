@@ -85,3 +85,21 @@ def top_lemmas(sentences: DataFrame, k: int = 20) -> DataFrame:
     top = counts.orderBy(F.desc("sentences"), "lemma").limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("sentences"), "lemma"))
     return top.select(rank.cast("int").alias("rank"), "lemma", "sentences")
+
+
+def topic_source_mix(tagged: DataFrame, names: Sequence[str], sources: Sequence[str] = ("EMAIL", "MENTOR", "ENROLLMENT")
+                     ) -> DataFrame:
+    """Tagged sentences per (topic, source), every listed topic and source included, with shares."""
+    spark = tagged.sparkSession
+    grid = spark.createDataFrame([(n, s) for n in names for s in sources], "name string, source string")
+    counts = topic_rows(tagged, "source").groupBy("name", "source").agg(F.count(F.lit(1)).alias("n"))
+    joined = grid.join(counts, ["name", "source"], "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint"))
+    total = F.sum("n").over(Window.partitionBy("name"))
+    return joined.select("name", "source", F.col("n").alias("sentences"),
+                         F.when(total > 0, F.col("n") / total).otherwise(F.lit(0.0)).alias("share"))
+
+
+def intent_mix_by_day(sentences: DataFrame) -> DataFrame:
+    """Sentences and mean intent score per creation day and intent label."""
+    return (sentences.groupBy(F.to_date("createdatetime").alias("day"), "intent_type")
+            .agg(F.count(F.lit(1)).alias("sentences"), F.avg(F.col("intent_score").cast("double")).alias("mean_score")))

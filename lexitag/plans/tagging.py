@@ -155,3 +155,20 @@ c AS (SELECT lemma, CAST(count(*) AS BIGINT) AS sentences FROM l WHERE lemma IS
 SELECT CAST(row_number() OVER (ORDER BY sentences DESC, lemma) AS INTEGER) AS rank, lemma, sentences
 FROM c ORDER BY sentences DESC, lemma LIMIT 20
 """
+
+
+def topic_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each active topic's tagged sentences divide over emails, mentor notes and enrollment notes."""
+    return R.topic_source_mix(*_refresh(spark, tables_dir))
+
+
+def intent_mix_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentences and mean intent score per day and intent label of the history, to watch for drift."""
+    return R.intent_mix_by_day(read_table(spark, tables_dir, "sentence_history"))
+
+
+INTENT_MIX_BY_DAY_SQL = """
+SELECT CAST(createdatetime AS DATE) AS day, intent_type, CAST(count(*) AS BIGINT) AS sentences,
+       avg(CAST(intent_score AS DOUBLE)) AS mean_score
+FROM sentence_history GROUP BY 1, 2
+"""

@@ -94,3 +94,11 @@ def test_topic_reports_match_python(spark, sf001):
             expected[(r["person_id"], name)] = (docs, min(first, r["createdatetime"]))
     got = {(r["person_id"], r["name"]): (r["documents"], r["first_seen"]) for r in per_person}
     assert got == {k: (len(v[0]), v[1]) for k, v in expected.items()}
+
+
+def test_added_reports(spark, sf001):
+    assert_same(P.intent_mix_by_day(spark, sf001), sf001, P.INTENT_MIX_BY_DAY_SQL)
+    rows = P.refreshed_rows(spark, sf001).collect()
+    mix = {(r["name"], r["source"]): r["sentences"] for r in P.topic_source_mix(spark, sf001).collect()}
+    for (name, source), n in mix.items():
+        assert n == sum(1 for r in rows if name in r["topics"] and r["source"] == source)
