@@ -146,27 +146,26 @@ def training_examples(df: DataFrame, budget: int, labels: Sequence[str] = INTENT
                      label_id(F.col("label"), labels).alias("label_id"))
 
 
-def intent_pipeline(candidate: dict | float, features: int = 1 << 18) -> Pipeline:
-    """Tokens, hashed term frequencies, IDF weights, then a classifier.
-
-    A number is a Naive Bayes smoothing value (one aggregation pass per fit); a dict such as
-    ``{"max_iter": 20, "reg": 0.01}`` selects multinomial logistic regression instead.
-    """
-    if isinstance(candidate, dict):
-        model = LogisticRegression(featuresCol="features", labelCol="label_id", family="multinomial",
-                                   maxIter=int(candidate.get("max_iter", 20)),
-                                   regParam=float(candidate.get("reg", 0.01)))
-    else:
-        model = NaiveBayes(featuresCol="features", labelCol="label_id", modelType="multinomial",
-                           smoothing=float(candidate))
+def featurizer(features: int = 1 << 18) -> Pipeline:
+    """Tokens, hashed term frequencies and IDF weights."""
     return Pipeline(stages=[
         RegexTokenizer(inputCol="sentence_text", outputCol="words", pattern=r"\W+", toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=features),
         IDF(inputCol="tf", outputCol="features"),
-        model,
     ])
 
 
+def classifier(candidate: dict | float):
+    """A number is a Naive Bayes smoothing value (one aggregation pass per fit); a dict such as
+    ``{"max_iter": 20, "reg": 0.01}`` selects multinomial logistic regression instead."""
+    if isinstance(candidate, dict):
+        return LogisticRegression(featuresCol="features", labelCol="label_id", family="multinomial",
+                                  maxIter=int(candidate.get("max_iter", 20)),
+                                  regParam=float(candidate.get("reg", 0.01)))
+    return NaiveBayes(featuresCol="features", labelCol="label_id", modelType="multinomial",
+                      smoothing=float(candidate))
+
+
 def apply_intent_model(model: PipelineModel, df: DataFrame, labels: Sequence[str] = INTENTS,
                        text_col: str = "sentence_text") -> DataFrame:
     """Add ``intent_type`` (top label) and ``intent_score`` (its probability)."""
@@ -178,8 +177,8 @@ def apply_intent_model(model: PipelineModel, df: DataFrame, labels: Sequence[str
             .drop("words", "tf", "features", "rawPrediction", "probability", "prediction"))
 
 
-def holdout_metrics(model: PipelineModel, holdout: DataFrame) -> tuple[float, float]:
-    """(mean cross-entropy, accuracy) of ``model`` on labelled rows with ``label_id``."""
+def holdout_metrics(model, holdout: DataFrame) -> tuple[float, float]:
+    """(mean cross-entropy, accuracy) of ``model`` on featurized rows with ``label_id``."""
     scored = model.transform(holdout)
     probs = vector_to_array(F.col("probability"))
     p_true = F.get(probs, F.col("label_id"))
@@ -190,15 +189,26 @@ def holdout_metrics(model: PipelineModel, holdout: DataFrame) -> tuple[float, fl
 
 def train_intent_model(fit: DataFrame, holdout: DataFrame, candidates: Sequence = (1.0, 0.3, 0.1),
                        labels: Sequence[str] = INTENTS) -> tuple[PipelineModel, list[dict]]:
-    """Fit one model per candidate; keep the first with the best hold-out accuracy."""
+    """Fit one classifier per candidate; keep the first with the best hold-out accuracy.
+
+    The featurizer is fitted once on the fit rows and its output persisted, so every candidate
+    trains and scores on the same features without recomputing them.
+    """
     fit = fit.withColumn("label_id", label_id(F.col("label"), labels)).where(F.col("label_id").isNotNull())
     holdout = holdout.withColumn("label_id", label_id(F.col("label"), labels)).where(F.col("label_id").isNotNull())
-    best, best_acc, history = None, -1.0, []
-    for candidate in candidates:
-        model = intent_pipeline(candidate).fit(fit)
-        loss, acc = holdout_metrics(model, holdout)
-        history.append({"candidate": candidate, "holdout_loss": loss, "holdout_accuracy": acc})
-        log.info("candidate %s: hold-out loss %.4f accuracy %.4f", candidate, loss, acc)
-        if acc > best_acc:
-            best, best_acc = model, acc
-    return best, history
+    features = featurizer().fit(fit)
+    fit_x = features.transform(fit).select("features", "label_id").persist()
+    hold_x = features.transform(holdout).select("features", "label_id").persist()
+    try:
+        best, best_acc, history = None, -1.0, []
+        for candidate in candidates:
+            model = classifier(candidate).fit(fit_x)
+            loss, acc = holdout_metrics(model, hold_x)
+            history.append({"candidate": candidate, "holdout_loss": loss, "holdout_accuracy": acc})
+            log.info("candidate %s: hold-out loss %.4f accuracy %.4f", candidate, loss, acc)
+            if acc > best_acc:
+                best, best_acc = model, acc
+    finally:
+        fit_x.unpersist()
+        hold_x.unpersist()
+    return PipelineModel(stages=[*features.stages, best]), history

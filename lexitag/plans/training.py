@@ -96,7 +96,7 @@ def fit_intent_model(spark: SparkSession, tables_dir: str, seed: int = SEED,
     model_path = model_path or new_run_dir(spark, "intent_model")
     model.write().overwrite().save(model_path)
     log.info("intent model saved to %s; candidates %s", model_path, history)
-    return PipelineModel.load(model_path), rows.where(F.col("split") == "validation"), history
+    return model, rows.where(F.col("split") == "validation"), history
 
 
 def train_intent_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -160,3 +160,24 @@ def test_daily_rerun_is_idempotent(spark, sf001, tmp_path):
     second = sorted(map(tuple, P.daily_ingest(spark, sf001, target=target).collect()))
     assert first == second
     assert spark.read.parquet(target).count() == len(first)
+
+
+
+def test_merge_keeps_every_word_in_order(spark):
+    from hypothesis import given, settings, strategies as st
+    from pyspark.sql import functions as F
+    from lexitag.functions.text import merge_fragments
+
+    word = st.text(alphabet="abcxyz", min_size=1, max_size=4)
+    fragment = st.lists(word, min_size=1, max_size=14).map(" ".join)
+
+    @settings(max_examples=25, deadline=None)
+    @given(st.lists(fragment, min_size=0, max_size=8))
+    def check(frags):
+        df = spark.createDataFrame([(frags,)], "f array<string>")
+        out = df.select(merge_fragments(F.col("f")).alias("m")).first()["m"]
+        assert out == py_merge(frags)
+        assert " ".join(out).replace(".", "").split() == " ".join(frags).split()
+        assert all(len(s.split()) >= 11 for s in out[:-1])
+
+    check()
