@@ -7,6 +7,8 @@ that uses a text reads its score from that array, so the dot products never repe
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -126,3 +128,33 @@ def merge_sentence_history(history: DataFrame, batch: DataFrame) -> DataFrame:
     touched = batch.select(*DOC_KEY).distinct()
     old = (history.join(touched, list(DOC_KEY), "left_anti").withColumn("from_batch", F.lit(False)))
     return new.unionByName(old, allowMissingColumns=True)
+
+
+def catalog_fingerprint(topics: Sequence[tuple[str, Mapping]], vectors: Mapping[str, Sequence[float]]) -> str:
+    """Digest of the active topics and the query vectors they use.
+
+    Two runs with the same fingerprint tag every row identically, so tags made under one
+    fingerprint stay valid for the next run with the same one.
+    """
+    payload = {
+        "topics": [[name, tree] for name, tree in sorted(topics, key=lambda t: t[0])],
+        "vectors": {text: [float(x) for x in vec] for text, vec in sorted(vectors.items())},
+    }
+    return hashlib.sha256(json.dumps(payload, sort_keys=True).encode("utf-8")).hexdigest()
+
+
+def refresh_tags(history: DataFrame, batch: DataFrame, topics: Sequence[tuple[str, Mapping]],
+                 vectors: Mapping[str, Sequence[float]], history_is_current: bool = False) -> DataFrame:
+    """Merged history with tags from the given topics.
+
+    ``history_is_current`` says the history's ``topics`` were made by these same topics (equal
+    fingerprints): then only the batch rows are tagged and the kept history rows keep their tags,
+    which gives the same rows as re-tagging everything without evaluating any rule on old rows.
+    """
+    if history_is_current and "topics" in history.columns:
+        touched = batch.select(*DOC_KEY).distinct()
+        old = history.join(touched, list(DOC_KEY), "left_anti")
+        new = tag_topics(batch.distinct(), topics, vectors)
+        return new.unionByName(old.select(*new.columns))
+    merged = merge_sentence_history(history.drop("topics"), batch).drop("from_batch")
+    return tag_topics(merged, topics, vectors)

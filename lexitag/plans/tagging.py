@@ -74,18 +74,54 @@ def refreshed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _refresh(spark, tables_dir)[0]
 
 
-def refresh_topic_tags(spark: SparkSession, tables_dir: str, target: str | None = None,
-                       table_name: str | None = None) -> DataFrame:
-    """Validate topics, merge the batch, re-tag everything, write to a new location and swap it in.
+def fingerprint_path(table_path_: str) -> str:
+    """Where the catalog fingerprint of a tagged table is kept (a sibling folder)."""
+    return f"{table_path_.rstrip('/')}_catalog"
+
+
+def read_fingerprint(spark: SparkSession, table_path_: str) -> str | None:
+    path = fingerprint_path(table_path_)
+    if not path_exists(spark, path):
+        return None
+    row = spark.read.schema("fingerprint string").json(path).first()
+    return row["fingerprint"] if row else None
 
-    The result never overwrites the history being read; ``table_name``, when given, is pointed
-    at the new location once it is complete.
+
+def run_refresh(spark: SparkSession, history_path: str | None, batch: DataFrame, catalog: DataFrame,
+                query_embeddings: DataFrame, target: str, table_name: str | None = None) -> str:
+    """Validate topics, merge the batch into the tagged history and write the result to ``target``.
+
+    When the history was tagged under the same catalog fingerprint, only the batch is tagged.
+    The fingerprint is written next to ``target``; ``table_name``, when given, is pointed at the
+    new location once it is complete. Returns the fingerprint.
     """
-    rows = refreshed_rows(spark, tables_dir)
-    target = target or new_run_dir(spark, "tagged")
+    topics, vectors = T.checked_active_topics(catalog, query_embeddings)
+    fingerprint = T.catalog_fingerprint(topics, vectors)
+    if history_path and path_exists(spark, history_path):
+        history = spark.read.schema(TAGGED_SCHEMA).parquet(history_path)
+        current = read_fingerprint(spark, history_path) == fingerprint
+    else:
+        history, current = empty_table(spark, TAGGED_SCHEMA), False
+    rows = T.refresh_tags(history, batch, topics, vectors, history_is_current=current).select(*TAGGED_COLUMNS)
     write_overwrite(rows, target)
+    spark.createDataFrame([(fingerprint,)], "fingerprint string").coalesce(1).write.mode("overwrite").json(
+        fingerprint_path(target))
     if table_name:
         register_table(spark, table_name, target)
+    log.info("refreshed tags into %s (history tags reused: %s)", target, current)
+    return fingerprint
+
+
+def refresh_topic_tags(spark: SparkSession, tables_dir: str, target: str | None = None,
+                       table_name: str | None = None) -> DataFrame:
+    """Validate topics, merge the batch, re-tag with the active topics, write anew and swap it in.
+
+    The result never overwrites the history being read.
+    """
+    target = target or new_run_dir(spark, "tagged")
+    run_refresh(spark, table_path(tables_dir, "sentence_history"), read_table(spark, tables_dir, "sentence_batch"),
+                read_table(spark, tables_dir, "topic_rulesets"), read_table(spark, tables_dir, "query_embeddings"),
+                target, table_name)
     return spark.read.parquet(target).select(*TAGGED_COLUMNS)
 
 

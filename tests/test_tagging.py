@@ -102,3 +102,21 @@ def test_added_reports(spark, sf001):
     mix = {(r["name"], r["source"]): r["sentences"] for r in P.topic_source_mix(spark, sf001).collect()}
     for (name, source), n in mix.items():
         assert n == sum(1 for r in rows if name in r["topics"] and r["source"] == source)
+
+
+def test_unchanged_catalog_reuses_history_tags(spark, sf001, tmp_path):
+    from lexitag.plans.tagging import run_refresh, read_fingerprint
+    catalog = read_table(spark, sf001, "topic_rulesets")
+    q = read_table(spark, sf001, "query_embeddings")
+    batch = read_table(spark, sf001, "sentence_batch")
+    first, second = str(tmp_path / "v1"), str(tmp_path / "v2")
+    fp = run_refresh(spark, f"{sf001}/sentence_history.parquet", batch, catalog, q, first)
+    assert read_fingerprint(spark, first) == fp
+    # The next day's batch under the same catalog: history tags are reused, result equals a full re-tag.
+    next_batch = batch.limit(40)
+    run_refresh(spark, first, next_batch, catalog, q, second)
+    full = str(tmp_path / "full")
+    spark.read.parquet(first).drop("topics").write.parquet(str(tmp_path / "untagged"))
+    run_refresh(spark, str(tmp_path / "untagged"), next_batch, catalog, q, full)
+    a, b = spark.read.parquet(second), spark.read.parquet(full)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
