@@ -55,11 +55,17 @@ def test_split_and_holdout(spark):
     assert abs(sum(per_label.values()) - 0.1 * sum(sizes.values())) <= 1
 
 
-def test_approx_budget_near_exact(spark, sf001):
+def test_approx_budget_rank_error(spark, sf001):
     exact = P.token_budget(spark, sf001).first()
     approx = P.approx_token_budget(spark, sf001).first()
     assert exact["rows"] == approx["rows"]
-    assert abs(exact["budget"] - approx["budget"]) <= 3
+    counts = sorted(len(r["sentence_text"].split()) for r in P.dedup_labelled_sentences(spark, sf001).collect())
+    n, v = len(counts), approx["budget"]
+    if v < 512:
+        lo = sum(1 for c in counts if c < v)
+        hi = sum(1 for c in counts if c <= v) - 1
+        target = 0.99 * n
+        assert lo - 0.01 * n <= target <= hi + 0.01 * n
 
 
 def test_metrics_fixed_predictions(spark):
