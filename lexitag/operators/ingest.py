@@ -143,3 +143,19 @@ def source_counts(messages: DataFrame, sources: Sequence[str] = SOURCES) -> Data
     counts = messages.groupBy("source").agg(F.count(F.lit(1)).alias("messages"))
     return (names.join(F.broadcast(counts), "source", "left")
             .select("source", F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages")))
+
+
+def conform_types(messages: DataFrame, time_format: str | None = None) -> DataFrame:
+    """Cast a message table whose time or person id arrived as text.
+
+    Unreadable values become NULL instead of failing the job (``try_to_timestamp``, and the
+    whole-number rule of ``parse_person_ref``).
+    """
+    out = messages
+    if dict(messages.dtypes).get("createdatetime") == "string":
+        ts = (F.try_to_timestamp(F.col("createdatetime"), F.lit(time_format)) if time_format
+              else F.try_to_timestamp(F.col("createdatetime")))
+        out = out.withColumn("createdatetime", ts.cast("timestamp_ntz"))
+    if dict(messages.dtypes).get("person_id") == "string":
+        out = out.withColumn("person_id", parse_person_ref(F.col("person_id")))
+    return out

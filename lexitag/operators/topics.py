@@ -111,7 +111,7 @@ def tag_topics(sentences: DataFrame, topics: Sequence[tuple[str, Mapping]],
         return F.get(F.col("__sims"), index[text])
 
     if topics:
-        labels = [F.when(compile_rule(tree, shared, validate=False), F.lit(name)) for name, tree in topics]
+        labels = [topic_label(name, compile_rule(tree, shared, validate=False)) for name, tree in topics]
         tags = F.array_compact(F.array(*labels))
     else:
         tags = F.array().cast("array<string>")
@@ -158,3 +158,8 @@ def refresh_tags(history: DataFrame, batch: DataFrame, topics: Sequence[tuple[st
         return new.unionByName(old.select(*new.columns))
     merged = merge_sentence_history(history.drop("topics"), batch).drop("from_batch")
     return tag_topics(merged, topics, vectors)
+
+
+def topic_label(name: str, rule):
+    """The topic name where ``rule`` is true; NULL where it is false or unknown."""
+    return F.when(rule, F.lit(name))

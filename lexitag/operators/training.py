@@ -37,13 +37,23 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(f"({TOKEN_PATTERN})"), 1)
 
 
+def first_label(col: Column) -> Column:
+    """The first of several labels joined by ';' (the whole value when there is one)."""
+    return F.substring_index(col, ";", 1)
+
+
+def label_name(label_id_col: Column, labels: Sequence[str] = INTENTS) -> Column:
+    """Label for a 0-based id; NULL for an id outside the list."""
+    return F.get(F.array(*[F.lit(x) for x in labels]), label_id_col)
+
+
 def dedup_labelled(df: DataFrame) -> DataFrame:
     """Labelled rows only, one per exact text (smallest id wins), label = first of the ';' list."""
     first = F.min(F.struct("id", "intent_type")).alias("first")
     return (df.where(F.col("intent_type").isNotNull())
             .groupBy("sentence_text").agg(first)
             .select(F.col("first.id").alias("id"), "sentence_text",
-                    F.substring_index(F.col("first.intent_type"), ";", 1).alias("label")))
+                    first_label(F.col("first.intent_type")).alias("label")))
 
 
 def class_counts(df: DataFrame) -> DataFrame:
@@ -171,8 +181,7 @@ def apply_intent_model(model: PipelineModel, df: DataFrame, labels: Sequence[str
     """Add ``intent_type`` (top label) and ``intent_score`` (its probability)."""
     scored = model.transform(df.withColumn("sentence_text", F.col(text_col)) if text_col != "sentence_text" else df)
     probs = vector_to_array(F.col("probability"))
-    names = F.array(*[F.lit(x) for x in labels])
-    return (scored.withColumn("intent_type", F.get(names, F.col("prediction").cast("int")))
+    return (scored.withColumn("intent_type", label_name(F.col("prediction").cast("int"), labels))
             .withColumn("intent_score", F.array_max(probs).cast("float"))
             .drop("words", "tf", "features", "rawPrediction", "probability", "prediction"))
 

@@ -57,3 +57,18 @@ def export_serving_copy(df: DataFrame, target: str, fmt: str = "parquet",
         writer = writer.option(key, value)
     writer.save(target)
     return True
+
+
+def write_batches(batches, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> int:
+    """Empty the target once with the first batch, then append the others in order (by name).
+
+    Returns the number of batches written.
+    """
+    count = 0
+    for df in batches:
+        if count == 0:
+            write_overwrite(df, path, partition_by, fmt)
+        else:
+            write_append(df, path, partition_by, fmt)
+        count += 1
+    return count

@@ -75,3 +75,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty DataFrame of ``schema`` (for a missing history, for instance)."""
     return spark.createDataFrame([], schema)
+
+
+def scan_project(spark: SparkSession, tables_dir: str, name: str, renames: dict[str, str]) -> DataFrame:
+    """Read table ``name`` keeping only the columns in ``renames``, renamed to their values.
+
+    Only the selected columns are read from Parquet.
+    """
+    from pyspark.sql import functions as F
+    return read_table(spark, tables_dir, name).select(*[F.col(src).alias(dst) for src, dst in renames.items()])
