@@ -272,3 +272,20 @@ FROM r LEFT JOIN email_messages e
   ON CAST(e.created_date AS DATE) BETWEEN r.range_start AND r.range_end
 GROUP BY 1, 2, 3
 """
+
+
+def unmatched_address_counts(spark: SparkSession, tables_dir: str, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """Distinct dropped emails per unknown student address (NULL for a missing one), to fix the directory."""
+    addresses = address_person_map(spark, tables_dir)
+    dropped = I.unmatched_emails(read_table(spark, tables_dir, "email_messages"), addresses, start, end)
+    return (dropped.groupBy("address")
+            .agg(F.count(F.lit(1)).alias("emails"), F.min("created_date").alias("first_seen"),
+                 F.max("created_date").alias("last_seen")))
+
+
+UNMATCHED_ADDRESS_COUNTS_SQL = "WITH " + _MAP_CTE + """,
+u AS (SELECT DISTINCT w.id, w.created_date, w.address FROM w
+      WHERE w.address IS NULL OR w.address NOT IN (SELECT address FROM m))
+SELECT address, CAST(count(*) AS BIGINT) AS emails, min(created_date) AS first_seen, max(created_date) AS last_seen
+FROM u GROUP BY address
+"""

@@ -254,3 +254,32 @@ WITH s AS (
 r AS (SELECT *, row_number() OVER (PARTITION BY query_text ORDER BY score DESC, source, source_id, sentence_pos) AS rank FROM s)
 SELECT query_text, CAST(rank AS INTEGER) AS rank, source, source_id, sentence_pos, score FROM r WHERE rank <= 10
 """
+
+
+# The shared records mailbox, which holds the most documents of any person.
+EXAMPLE_PERSON = 7
+
+
+def person_rule_search(spark: SparkSession, tables_dir: str, person_id: int = EXAMPLE_PERSON,
+                       limit: int = 50) -> DataFrame:
+    """The example search limited to one person's documents, oldest first (person filter reaches the scan)."""
+    sentences = _history(spark, tables_dir).where(F.col("person_id") == F.lit(person_id))
+    out = S.rule_search(sentences, S.rule_column(SEARCH_RULE), limit)
+    return out.select("source", "source_id", "sentence_pos", "full_text")
+
+
+PERSON_RULE_SEARCH_SQL = r"""
+WITH p AS (SELECT * FROM sentence_history WHERE person_id = 7),
+hits AS (
+  SELECT source, source_id, min(createdatetime) AS createdatetime, min(sentence_pos) AS sentence_pos
+  FROM p
+  WHERE source IN ('EMAIL', 'MENTOR') AND createdatetime > TIMESTAMP '2023-01-15 00:00:00'
+    AND regexp_matches(sentence_text, '\bwith the\b')
+  GROUP BY source, source_id
+  ORDER BY createdatetime, source, source_id LIMIT 50),
+ctx AS (
+  SELECT source, source_id, list(sentence_text ORDER BY sentence_pos) AS full_text
+  FROM p GROUP BY source, source_id)
+SELECT h.source, h.source_id, h.sentence_pos, c.full_text
+FROM hits h JOIN ctx c USING (source, source_id)
+"""

@@ -16,6 +16,7 @@ CASES = [
     ("bad_person_refs", P.BAD_PERSON_REFS_SQL),
     ("ingest_row_counts", P.INGEST_ROW_COUNTS_SQL),
     ("backfill_ranges", P.BACKFILL_RANGES_SQL),
+    ("unmatched_address_counts", P.UNMATCHED_ADDRESS_COUNTS_SQL),
 ]
 
 

@@ -20,6 +20,7 @@ CASES = [
     ("rule_search", P.RULE_SEARCH_SQL),
     ("highlight_first_match", P.HIGHLIGHT_FIRST_MATCH_SQL),
     ("similarity_search", P.SIMILARITY_SEARCH_SQL),
+    ("person_rule_search", P.PERSON_RULE_SEARCH_SQL),
 ]
 
 
