@@ -120,3 +120,15 @@ def test_unchanged_catalog_reuses_history_tags(spark, sf001, tmp_path):
     run_refresh(spark, str(tmp_path / "untagged"), next_batch, catalog, q, full)
     a, b = spark.read.parquet(second), spark.read.parquet(full)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_validation_reports_and_refuses(spark, sf001):
+    from lexitag.operators.rules import RuleError
+    report = {r["name"]: r for r in P.validate_topic_rulesets(spark, sf001).collect()}
+    assert report["ZUNIPAIMEI"]["is_valid"] is False
+    assert sum(1 for r in report.values() if not r["is_valid"]) == 1
+    bad = spark.createDataFrame(
+        [("1", "o", "BROKEN_TOPIC", None, '{"condition": "AND", "not": false, "rules": []}', "1.0", True)],
+        read_table(spark, sf001, "topic_rulesets").schema)
+    with pytest.raises(RuleError):
+        checked_active_topics(bad, read_table(spark, sf001, "query_embeddings"))
