@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lexitag.operators.rules import RuleError, compile_rule, parse_tree, similarity_texts, vector_scorer
 
 DOC_KEY = ("source", "source_id")
-# Largest number of query vectors pulled to the driver to become literals in a plan.
+# Largest number of query vectors collected to the Spark driver to become literals in a plan.
 MAX_QUERY_VECTORS = 10_000
 
 

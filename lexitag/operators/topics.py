@@ -22,7 +22,7 @@ from lexitag.operators.search import load_query_vectors
 
 SENTENCE_KEY = ("source", "source_id", "sentence_pos")
 DOC_KEY = ("source", "source_id")
-# Largest catalog that is compiled on the driver into one projection.
+# Largest catalog that is compiled on the Spark driver into one projection.
 MAX_TOPICS = 5_000
 
 

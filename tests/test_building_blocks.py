@@ -33,6 +33,7 @@ def test_export_skips_empty_input(spark, tmp_path):
 
 
 def test_conform_types(spark):
+    # timestamps and person references made up for the test
     rows = [("2023-03-01 10:00:00", " 42 "), ("not a time", "N/A"), (None, None)]
     df = conform_types(spark.createDataFrame(rows, "createdatetime string, person_id string"))
     out = df.collect()

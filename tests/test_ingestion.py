@@ -102,6 +102,7 @@ def test_merge_rule_examples(spark):
 def test_clean_html_cases(spark):
     from pyspark.sql import functions as F
     from lexitag.functions.text import clean_html
+    # HTML snippets made up for the test
     rows = [("<p>a&nbsp;&amp; b</p>",), ("&lt;b&gt;x",), (None,), ("   ",), ("&copy 2023",)]
     out = spark.createDataFrame(rows, "t string").select(clean_html(F.col("t")).alias("c")).collect()
     assert [r["c"] for r in out] == ["a & b", "<b>x", None, "", "© 2023"]
@@ -121,6 +122,7 @@ def test_ranges_tile_the_period():
 def test_window_and_lookback_edges(spark):
     import datetime as dt
     from lexitag.operators.ingest import changed_enrollment_notes
+    # notes and person references made up for the test
     rows = [("kept", dt.datetime(2023, 2, 1), dt.datetime(2023, 3, 31, 9, 0), " 12 ", " "),
             ("too_old", dt.datetime(2022, 12, 1), dt.datetime(2023, 3, 2), "5", "x"),
             ("empty", dt.datetime(2023, 3, 1), dt.datetime(2023, 3, 2), "5", ""),
@@ -133,6 +135,7 @@ def test_window_and_lookback_edges(spark):
 
 def test_alias_and_shared_addresses(spark):
     from lexitag.operators.ingest import address_person_map
+    # directory rows and addresses made up for the test
     rows = [(7, "A@My.Campus.Example.Edu", None, None, None, "", None),
             (3, "a@campus.example.edu", None, None, None, None, None),
             (None, "b@campus.example.edu", None, None, None, None, None),

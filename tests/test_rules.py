@@ -15,6 +15,7 @@ COLS = ["source", "source_id", "sentence_pos", "createdatetime", "sentence_text"
 
 @pytest.fixture(scope="module")
 def rows(spark):
+    # sentences made up for the test, with a NULL text, a NULL lemma element and a NULL vector
     data = [
         ("EMAIL", "a", 0, dt.datetime(2023, 1, 15, 0, 0), "We met with the advisor", "neutral", "statement", ["meet"], [1.0, 0.0]),
         ("EMAIL", "a", 1, dt.datetime(2023, 1, 15, 9, 0), "With the form", "positive", "request", ["owe"], [0.0, 1.0]),

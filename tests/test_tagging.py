@@ -41,6 +41,7 @@ def test_no_topics_gives_empty_arrays(spark, sf001):
 
 
 def test_edited_document_replaces_old_sentences(spark):
+    # note sentences made up for the test
     schema = "source string, source_id string, sentence_pos int, sentence_text string"
     history = spark.createDataFrame([("MENTOR", "n1", i, f"old {i}") for i in range(3)] +
                                     [("MENTOR", "n2", 0, "kept")], schema)
