@@ -95,6 +95,9 @@ def fit_intent_model(spark: SparkSession, tables_dir: str, seed: int = SEED,
                                            train.where(F.col("subset") == "holdout"))
     model_path = model_path or new_run_dir(spark, "intent_model")
     model.write().overwrite().save(model_path)
+    candidates = spark.createDataFrame([(str(h["candidate"]), h["holdout_loss"], h["holdout_accuracy"]) for h in history],
+                                       "candidate string, holdout_loss double, holdout_accuracy double")
+    write_overwrite(candidates.coalesce(1), f"{model_path}_candidates")
     log.info("intent model saved to %s; candidates %s", model_path, history)
     return model, rows.where(F.col("split") == "validation"), history
 
