@@ -7,8 +7,8 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitag.functions.vectors import dot_literal
 from lexitag.operators import search as S
+from lexitag.operators.rules import compile_rule, vector_scorer
 from lexitag.sources.tables import read_table
 
 KEY = ["source", "source_id", "sentence_pos"]
@@ -101,10 +101,9 @@ def rule_similarity_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sentences more similar than 0.2 to the first saved query text, with their score."""
     q = read_table(spark, tables_dir, "query_embeddings")
     text = first_query_text(q)
-    vectors = S.load_query_vectors(q, [text])
-    score = dot_literal(F.col("embedding"), vectors[text])
-    rule = S.rule_column(group(similarity_leaf(text)), q)
-    return _history(spark, tables_dir).where(rule).select(*KEY, score.alias("score"))
+    score = vector_scorer(S.load_query_vectors(q, [text]))(text)
+    rule = compile_rule(group(similarity_leaf(text)), lambda _: F.col("score"))
+    return _history(spark, tables_dir).select(*KEY, score.alias("score")).where(rule)
 
 
 def first_match_position(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -138,3 +138,17 @@ def test_rule_plan_has_no_python(spark, sf001):
     from lexitag.plans import search
     plan = search.rule_tree_match(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_similarity_backends_agree(spark, sf001):
+    from lexitag.operators.search import load_query_vectors
+    from lexitag.sources.tables import read_table
+    q = read_table(spark, sf001, "query_embeddings")
+    texts = [r[0] for r in q.select("query_text").collect()]
+    vectors = load_query_vectors(q, texts)
+    hist = read_table(spark, sf001, "sentence_history")
+    for backend in ("arrow", "jvm"):
+        score = vector_scorer(vectors, backend=backend)
+        hist = hist.withColumn(f"s_{backend}", score(texts[0]))
+    rows = hist.select("s_arrow", "s_jvm").collect()
+    assert all((a is None and b is None) or abs(a - b) < 1e-9 for a, b in rows)
