@@ -41,6 +41,7 @@ def _sources(spark, tables_dir):
 
 
 def messages(spark, tables_dir, start, end, mode) -> DataFrame:
+    """Unified messages of a window, the first step shared by the ingestion jobs."""
     s = _sources(spark, tables_dir)
     return I.unified_messages(s["email_messages"], s["contact_directory"], s["mentor_notes"],
                               s["enrollment_notes"], start, end, mode)
