@@ -48,18 +48,32 @@ def _start(df: DataFrame, target: str, checkpoint: str, available_now: bool, nam
 
 
 def tagged_sentence_stream(sentences: DataFrame, topics: Sequence[tuple[str, Mapping]],
-                           vectors: Mapping[str, Sequence[float]]) -> DataFrame:
-    """Distinct sentences of a stream with their topic names."""
-    return tag_topics(sentences.dropDuplicates(KEY), topics, vectors).select(*KEY, "topics")
+                           vectors: Mapping[str, Sequence[float]], repeat_bound: str | None = None) -> DataFrame:
+    """Distinct sentences of a stream with their topic names.
+
+    Without ``repeat_bound`` every key seen is kept in state, so a repeat arriving at any time is
+    dropped. A bound such as ``"7 days"`` (repeats of a sentence arrive within that much event
+    time of each other) lets the state expire, via ``dropDuplicatesWithinWatermark``.
+    """
+    if repeat_bound:
+        # Watermarks need a zone-aware timestamp; the session time zone is UTC, so the instant is kept.
+        timed = sentences.withColumn("__event_time", F.col("createdatetime").cast("timestamp"))
+        distinct = (timed.withWatermark("__event_time", repeat_bound)
+                    .dropDuplicatesWithinWatermark(KEY).drop("__event_time"))
+    else:
+        distinct = sentences.dropDuplicates(KEY)
+    return tag_topics(distinct, topics, vectors).select(*KEY, "topics")
 
 
 def start_topic_tagging(spark: SparkSession, folder: str, topics: Sequence[tuple[str, Mapping]],
                         vectors: Mapping[str, Sequence[float]], target: str, checkpoint: str,
                         file_pattern: str | None = None, max_files_per_trigger: int | None = None,
-                        available_now: bool = True, name: str | None = None) -> StreamingQuery:
+                        available_now: bool = True, name: str | None = None,
+                        repeat_bound: str | None = None) -> StreamingQuery:
     """Tag enriched sentences as their files arrive and append them to ``target``."""
     stream = read_stream(spark, folder, "sentence_batch", file_pattern, max_files_per_trigger)
-    return _start(tagged_sentence_stream(stream, topics, vectors), target, checkpoint, available_now, name)
+    return _start(tagged_sentence_stream(stream, topics, vectors, repeat_bound), target, checkpoint,
+                  available_now, name)
 
 
 def note_sentence_stream(notes: DataFrame, min_words: int = 11) -> DataFrame:

@@ -56,3 +56,17 @@ def test_note_stream_matches_batch(spark, sf001, tmp_path):
     got = spark.read.parquet(target).select(*J.NOTE_SENTENCE_COLUMNS)
     expected = J.note_sentence_stream(notes)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_bounded_repeat_state(spark, sf001, tmp_path):
+    batch = read_table(spark, sf001, "sentence_batch")
+    topics, vectors = checked_active_topics(read_table(spark, sf001, "topic_rulesets"),
+                                            read_table(spark, sf001, "query_embeddings"))
+    inbox = tmp_path / "inbox"
+    _pieces(batch, str(inbox), 2)
+    target, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    q = J.start_topic_tagging(spark, str(inbox) + "/*", topics, vectors, target, ckpt, repeat_bound="3650 days")
+    q.awaitTermination()
+    got = spark.read.parquet(target)
+    expected = P.tag_topics(spark, sf001)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
