@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lexitag.functions.ids import ALIAS_DOMAIN, MAIN_DOMAIN, normalize_address, parse_person_ref
 from lexitag.functions.text import clean_html
-from lexitag.operators.joins import find_hot_keys, hot_key_split_join
+from lexitag.operators.joins import find_hot_keys, salted_join
 from lexitag.operators.window import as_date, in_days, midnight
 
 ADDRESS_COLUMNS = ("email", "school_email", "default_email", "business_email", "home_email", "alt_email")
@@ -62,15 +62,15 @@ def email_person_match(emails: DataFrame, addresses: DataFrame, start, end,
 
     Unmatched emails and NULL addresses drop out of the inner join; repeated email rows stay.
     A shared mailbox can own a large share of the mail; addresses above ``hot_share`` of the
-    window's emails are joined by broadcast (``hot_key_split_join``), the rest by the ordinary
-    join. ``hot_share=None`` skips the detection and leaves skew to adaptive execution.
+    window's emails are salted by email id (``salted_join``) so no task receives all of them.
+    ``hot_share=None`` skips the detection and leaves skew to adaptive execution.
     """
     cols = ["id", "created_date", "person_id", "incoming", email_direction().alias("type")]
     if keep_body:
         cols.append("html_body")
     mail = emails_in_window(emails, start, end).withColumn("address", student_address())
     hot = find_hot_keys(mail.select("address"), "address", hot_share) if hot_share else []
-    return hot_key_split_join(mail, addresses, "address", "inner", hot).select(*cols)
+    return salted_join(mail, addresses, "address", "inner", hot, salt_by=["id"]).select(*cols)
 
 
 def unmatched_emails(emails: DataFrame, addresses: DataFrame, start, end,
@@ -78,7 +78,7 @@ def unmatched_emails(emails: DataFrame, addresses: DataFrame, start, end,
     """Distinct emails of the window whose student address is NULL or unknown to the directory."""
     mail = emails_in_window(emails, start, end).select("id", "created_date", student_address().alias("address"))
     hot = find_hot_keys(mail.select("address"), "address", hot_share) if hot_share else []
-    return (hot_key_split_join(mail, addresses.select("address"), "address", "left_anti", hot)
+    return (salted_join(mail, addresses.select("address"), "address", "left_anti", hot, salt_by=["id"])
             .dropDuplicates(["id"])
             .select("id", "created_date", "address"))
 

@@ -1,10 +1,11 @@
 """Joins that stay balanced when a few keys own a large share of the rows.
 
 A key holding, say, a third of a table would put a third of the join into one task. Such hot
-keys are found with one partially aggregated count; their rows are joined against a broadcast
-of the other side's rows for just those keys (bounded by the number of hot keys when that side
-has one row per key), so they are never shuffled and stay spread over the scan tasks. All other
-rows take the ordinary join, where no key is hot.
+keys are found with one partially aggregated count over the key column alone. Their rows are
+then spread over ``salts`` sub-keys by a hash of a row identifier, and the other side's rows for
+just those keys are repeated once per sub-key (bounded by ``len(hot_keys) * salts`` rows when that
+side has one row per key). Cold keys keep sub-key 0, so the join is one pass over each side with
+no extra scan and no duplicated rows in the result.
 """
 
 from __future__ import annotations
@@ -25,19 +26,24 @@ def find_hot_keys(df: DataFrame, key: str, min_share: float = 0.05, max_keys: in
     return [r[key] for r in top.collect()]
 
 
-def hot_key_split_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                       hot_keys: Sequence = ()) -> DataFrame:
-    """``big.join(small, key, how)`` with the rows of ``hot_keys`` joined by broadcast.
+def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner", hot_keys: Sequence = (),
+                salt_by: Sequence[str] = (), salts: int = 32) -> DataFrame:
+    """``big.join(small, key, how)`` with the rows of ``hot_keys`` spread over ``salts`` tasks.
 
-    ``small`` must have at most one row per key for the broadcast part to stay bounded.
-    Supports ``inner``, ``left``, ``left_semi`` and ``left_anti``; NULL keys take the ordinary path.
+    ``salt_by`` names the columns of ``big`` whose hash picks a hot row's sub-key (an id, so the
+    choice is the same on every retry). Supports ``inner``, ``left``, ``left_semi`` and
+    ``left_anti``; NULL keys never match, as in the plain join.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
     hot = list(hot_keys)
     if not hot:
         return big.join(small, key, how)
+    if not salt_by:
+        raise ValueError("salting hot keys needs the columns that identify a row")
     is_hot = F.col(key).isin(hot)
-    hot_part = big.where(is_hot).join(F.broadcast(small.where(is_hot)), key, how)
-    cold_part = big.where(~is_hot | F.col(key).isNull()).join(small.where(~is_hot), key, how)
-    return hot_part.unionByName(cold_part)
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.lit(salts)).cast("int")
+    big_s = big.withColumn("__salt", F.when(is_hot, spread).otherwise(F.lit(0)))
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    small_s = small.withColumn("__salt", F.explode(copies))
+    return big_s.join(small_s, [key, "__salt"], how).drop("__salt")

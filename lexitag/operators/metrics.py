@@ -37,11 +37,18 @@ def confusion_matrix(pred: DataFrame, labels: Sequence[str] = INTENTS) -> DataFr
 
 
 def class_metrics(confusion: DataFrame) -> DataFrame:
-    """Precision, recall, F1 and support per label; any division by zero gives 0."""
-    tp = confusion.where(F.col("label") == F.col("prediction")).select("label", F.col("rows").alias("tp"))
-    predicted = confusion.groupBy(F.col("prediction").alias("label")).agg(F.sum("rows").alias("predicted"))
-    support = confusion.groupBy("label").agg(F.sum("rows").alias("support"))
-    m = tp.join(predicted, "label").join(support, "label")
+    """Precision, recall, F1 and support per label; any division by zero gives 0.
+
+    Each confusion cell counts once for its true label (support) and once for its predicted
+    label, so one aggregation over the cells gives all three sums per label.
+    """
+    cells = confusion.select(F.explode(F.array(
+        F.struct(F.col("label").alias("k"), F.col("rows").alias("support"), F.lit(0).cast("bigint").alias("predicted"),
+                 F.when(F.col("label") == F.col("prediction"), F.col("rows")).otherwise(F.lit(0)).cast("bigint").alias("tp")),
+        F.struct(F.col("prediction").alias("k"), F.lit(0).cast("bigint").alias("support"), F.col("rows").alias("predicted"),
+                 F.lit(0).cast("bigint").alias("tp")))).alias("c")).select("c.*")
+    m = cells.groupBy(F.col("k").alias("label")).agg(
+        F.sum("tp").alias("tp"), F.sum("predicted").alias("predicted"), F.sum("support").alias("support"))
 
     def ratio(a, b):
         return F.coalesce(F.try_divide(F.col(a).cast("double"), F.col(b).cast("double")), F.lit(0.0))

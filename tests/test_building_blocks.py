@@ -50,14 +50,14 @@ def test_label_helpers(spark):
         ("information-request", 3, "information-request"), ("statement", 0, "statement"), ("Statement", None, None)]
 
 
-def test_hot_key_split_join_equals_plain_join(spark):
-    from lexitag.operators.joins import find_hot_keys, hot_key_split_join
+def test_salted_join_equals_plain_join(spark):
+    from lexitag.operators.joins import find_hot_keys, salted_join
     big = spark.createDataFrame([("hot", i) for i in range(60)] + [("a", 1), ("b", 2), (None, 3), ("zz", 4)],
                                 "k string, v int")
     small = spark.createDataFrame([("hot", 100), ("a", 200), ("c", 300)], "k string, w int")
     hot = find_hot_keys(big, "k", 0.5)
     assert hot == ["hot"]
     for how in ("inner", "left", "left_semi", "left_anti"):
-        split = sorted(map(tuple, hot_key_split_join(big, small, "k", how, hot).collect()), key=str)
+        salted = sorted(map(tuple, salted_join(big, small, "k", how, hot, salt_by=["v"], salts=7).collect()), key=str)
         plain = sorted(map(tuple, big.join(small, "k", how).collect()), key=str)
-        assert split == plain, how
+        assert salted == plain, how
