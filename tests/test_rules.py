@@ -4,10 +4,8 @@ import datetime as dt
 
 import pytest
 from hypothesis import given, settings, strategies as st
-from pyspark.sql import functions as F
 
 from lexitag.operators.rules import RuleError, compile_rule, topic_problem, validate_tree, vector_scorer
-from lexitag.sources.tables import SCHEMAS
 
 COLS = ["source", "source_id", "sentence_pos", "createdatetime", "sentence_text", "sentiment",
         "intent_type", "lemma", "embedding"]

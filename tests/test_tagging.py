@@ -1,7 +1,6 @@
 """Tagging: one projection equals per-topic filters; refresh merging and idempotence."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from lexitag.operators.search import rule_column
 from lexitag.operators.topics import checked_active_topics, merge_sentence_history, tag_topics
