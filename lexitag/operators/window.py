@@ -17,8 +17,11 @@ def as_date(value) -> dt.date:
 
 
 def midnight(day) -> Column:
-    """Zone-less timestamp literal for 00:00:00 of ``day``."""
-    return F.lit(dt.datetime.combine(as_date(day), dt.time())).cast("timestamp_ntz")
+    """Zone-less timestamp literal for 00:00:00 of ``day``.
+
+    Built from text, so neither the session time zone nor the Python process's zone can shift it.
+    """
+    return F.lit(f"{as_date(day).isoformat()} 00:00:00").cast("timestamp_ntz")
 
 
 def in_days(ts: Column, start, end) -> Column:

@@ -150,3 +150,13 @@ def test_similarity_backends_agree(spark, sf001):
         hist = hist.withColumn(f"s_{backend}", score(texts[0]))
     rows = hist.select("s_arrow", "s_jvm").collect()
     assert all((a is None and b is None) or abs(a - b) < 1e-9 for a, b in rows)
+
+
+def test_windows_ignore_session_time_zone(spark, rows):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        after = {"id": "Date", "operator": "after", "value": "2023-01-15"}
+        assert ("a", 0) not in select(rows, group(after)) and ("a", 1) in select(rows, group(after))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
