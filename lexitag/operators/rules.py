@@ -274,3 +274,47 @@ def compile_rule(tree: str | Mapping, similarity: SimilarityScore | None = None,
         return ~combined if node["not"] else combined
 
     return walk(tree)
+
+
+def implied_filter(tree: str | Mapping, month_col: str = "created_month", source_col: str = "source") -> Column | None:
+    """A condition every row matching ``tree`` satisfies, on the source and creation-month columns.
+
+    Filtering a month-partitioned table with it lets Spark skip whole partitions before the rule
+    is evaluated; it never removes a match. Built from Source leaves and Date leaves under AND
+    and OR groups; negated groups and other leaves add no condition. None when nothing is implied.
+    """
+    tree = parse_tree(tree)
+
+    def month_start(value) -> Column:
+        day = dt.date.fromisoformat(str(value))
+        return F.lit(day.replace(day=1))
+
+    def walk(node) -> Column | None:
+        if "id" in node:
+            kind, op = node.get("id"), node.get("operator")
+            if kind == "Source":
+                tags = [SOURCE_TAGS[v] for v in node["value"]]
+                return F.col(source_col).isin(tags) if op == "in" else ~F.col(source_col).isin(tags)
+            if kind == "Date":
+                bound = month_start(node["value"])
+                return F.col(month_col) >= bound if op == "after" else F.col(month_col) <= bound
+            return None
+        if node.get("not"):
+            return None
+        parts = [walk(child) for child in node.get("rules", [])]
+        if node.get("condition") == "AND":
+            known = [p for p in parts if p is not None]
+            if not known:
+                return None
+            out = known[0]
+            for p in known[1:]:
+                out = out & p
+            return out
+        if not parts or any(p is None for p in parts):
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out | p
+        return out
+
+    return walk(tree)

@@ -14,7 +14,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitag.operators.rules import RuleError, compile_rule, parse_tree, similarity_texts, vector_scorer
+from lexitag.operators.rules import (
+    RuleError, compile_rule, implied_filter, parse_tree, similarity_texts, vector_scorer,
+)
 
 DOC_KEY = ("source", "source_id")
 # Largest number of query vectors collected to the Spark driver to become literals in a plan.
@@ -44,6 +46,22 @@ def rule_column(tree, query_embeddings: DataFrame | None = None) -> Column:
     return compile_rule(tree, scorer)
 
 
+MONTH_COLUMN = "created_month"
+
+
+def with_month(df: DataFrame, month_col: str = MONTH_COLUMN) -> DataFrame:
+    """Add the first day of the creation month, the partition column of month-partitioned tables."""
+    return df.withColumn(month_col, F.trunc(F.to_date("createdatetime"), "month"))
+
+
+def prune_for(sentences: DataFrame, tree, month_col: str = MONTH_COLUMN) -> DataFrame:
+    """Restrict a month-partitioned sentence table to the partitions and sources ``tree`` can match."""
+    if month_col not in sentences.columns:
+        return sentences
+    cond = implied_filter(tree, month_col)
+    return sentences if cond is None else sentences.where(cond)
+
+
 def matching_sentences(sentences: DataFrame, rule: Column, keep: Sequence[str] = ()) -> DataFrame:
     """Sentences where ``rule`` is true (unknown counts as not matched)."""
     return sentences.where(rule).select(*keep) if keep else sentences.where(rule)
@@ -85,6 +103,10 @@ def rule_search(sentences: DataFrame, rule: Column, limit: int = 50) -> DataFram
     """
     winners = earliest_matches(first_match_position(sentences, rule), limit).select(
         *DOC_KEY, F.col("sentence_pos").alias("first_pos"), F.col("createdatetime").alias("first_time"))
+    return _with_context(sentences, winners)
+
+
+def _with_context(sentences: DataFrame, winners: DataFrame) -> DataFrame:
     docs = sentences.select(*DOC_KEY, "sentence_pos", "sentence_text").join(
         F.broadcast(winners), list(DOC_KEY), "inner")
     pairs = F.array_sort(F.collect_list(F.struct("sentence_pos", "sentence_text")))
@@ -110,8 +132,23 @@ def highlight_first_match(results: DataFrame, open_mark: str = "[[", close_mark:
 
 def rule_matches(sentences: DataFrame, tree: Mapping | str, query_embeddings: DataFrame | None = None,
                  keep: Sequence[str] = ("source", "source_id", "sentence_pos")) -> DataFrame:
-    """Rows of ``sentences`` selected by ``tree``; the key columns by default."""
-    return matching_sentences(sentences, rule_column(tree, query_embeddings), keep)
+    """Rows of ``sentences`` selected by ``tree``; the key columns by default.
+
+    On a month-partitioned table the partitions the tree cannot match are skipped first.
+    """
+    return matching_sentences(prune_for(sentences, tree), rule_column(tree, query_embeddings), keep)
+
+
+def search_documents(sentences: DataFrame, tree: Mapping | str, query_embeddings: DataFrame | None = None,
+                     limit: int = 50) -> DataFrame:
+    """``rule_search`` for a rule tree, pruning month partitions when the table has them.
+
+    The context of the winners is read from the unpruned table, so ``full_text`` stays whole.
+    """
+    rule = rule_column(tree, query_embeddings)
+    winners = earliest_matches(first_match_position(prune_for(sentences, tree), rule), limit).select(
+        *DOC_KEY, F.col("sentence_pos").alias("first_pos"), F.col("createdatetime").alias("first_time"))
+    return _with_context(sentences, winners)
 
 
 def nearest_sentences(sentences: DataFrame, queries: list[tuple[str, list[float]]], k: int = 10,

@@ -11,7 +11,7 @@ from lexitag.operators import reports as R
 from lexitag.operators import topics as T
 from lexitag.session import new_run_dir, path_exists
 from lexitag.sources.sinks import export_serving_copy as write_serving_copy
-from lexitag.sources.sinks import register_table, write_overwrite
+from lexitag.sources.sinks import SERVING_COLUMNS, register_table, write_overwrite
 from lexitag.sources.tables import SCHEMAS, TAGGED_SCHEMA, empty_table, read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -126,12 +126,15 @@ def refresh_topic_tags(spark: SparkSession, tables_dir: str, target: str | None
 
 
 def export_serving_copy(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Fully refresh the serving copy from the refreshed rows; empty input leaves it untouched."""
+    """Fully refresh the serving copy from the refreshed rows; empty input leaves it untouched.
+
+    The copy is partitioned by creation month so searches can skip partitions.
+    """
     target = target or new_run_dir(spark, "serving")
-    written = write_serving_copy(refreshed_rows(spark, tables_dir), target)
+    written = write_serving_copy(refreshed_rows(spark, tables_dir), target, by_month=True)
     if not written:
         log.info("no rows to export; serving copy left as it was")
-    return spark.read.parquet(target)
+    return spark.read.parquet(target).select(*SERVING_COLUMNS)
 
 
 def topic_document_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,16 +43,23 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
 
 
 def export_serving_copy(df: DataFrame, target: str, fmt: str = "parquet",
-                        options: dict | None = None) -> bool:
+                        options: dict | None = None, by_month: bool = False) -> bool:
     """Fully refresh the serving copy with the 16 serving columns.
 
     Empty input leaves the target as it was and returns False. ``fmt`` and ``options`` select
     the writer, for example ``jdbc`` with ``truncate=true`` to keep the serving table's
-    definition and indexes.
+    definition and indexes. ``by_month`` partitions a file-based copy by creation month
+    (``created_month``), so searches with Source or Date conditions skip whole partitions.
     """
+    from pyspark.sql import functions as F
     if df.isEmpty():
         return False
-    writer = df.select(*SERVING_COLUMNS).write.mode("overwrite").format(fmt)
+    out = df.select(*SERVING_COLUMNS)
+    if by_month:
+        out = out.withColumn("created_month", F.trunc(F.to_date("createdatetime"), "month"))
+    writer = out.write.mode("overwrite").format(fmt)
+    if by_month:
+        writer = writer.partitionBy("created_month")
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
     writer.save(target)

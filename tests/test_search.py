@@ -32,3 +32,22 @@ def test_matches_sql(spark, sf001, name, sql):
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd, name, sql):
     assert_same(getattr(P, name)(spark, odd), odd, sql)
+
+
+def test_month_partitions_are_pruned(spark, sf001, tmp_path):
+    from lexitag.operators import search as S
+    from lexitag.sources.sinks import export_serving_copy
+    from lexitag.sources.tables import read_table
+    history = read_table(spark, sf001, "sentence_history")
+    target = str(tmp_path / "serving")
+    assert export_serving_copy(history, target, by_month=True)
+    served = spark.read.parquet(target)
+    for tree in (P.SEARCH_RULE, P.TREE_RULE, P.group(P.DATE_RULE), P.NEGATED_RULE):
+        pruned = S.rule_matches(served, tree)
+        plain = S.rule_matches(history, tree)
+        assert sorted(map(tuple, pruned.collect())) == sorted(map(tuple, plain.collect()))
+    plan = S.rule_matches(served, P.SEARCH_RULE)._jdf.queryExecution().executedPlan().toString()
+    assert "created_month" in plan.split("PartitionFilters")[1].split("]")[0]
+    got = S.search_documents(served, P.SEARCH_RULE).select("source", "source_id", "sentence_pos", "full_text")
+    want = P.rule_search(spark, sf001)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
