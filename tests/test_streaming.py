@@ -70,3 +70,15 @@ def test_bounded_repeat_state(spark, sf001, tmp_path):
     got = spark.read.parquet(target)
     expected = P.tag_topics(spark, sf001)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_stream_jobs_read_folder_tables(spark, sf001, tmp_path):
+    from lexitag.plans import streams
+    folder = tmp_path / "tables"
+    for name in ("sentence_batch", "topic_rulesets", "query_embeddings", "mentor_notes"):
+        read_table(spark, sf001, name).repartition(3).write.parquet(str(folder / f"{name}.parquet"))
+    got = streams.stream_topic_tagging(spark, str(folder))
+    expected = P.tag_topics(spark, sf001)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    notes = streams.stream_note_sentences(spark, str(folder))
+    assert notes.count() == streams.stream_note_sentences(spark, sf001).count()
