@@ -26,6 +26,39 @@ FROM_STUDENT, TO_STUDENT = "Email from Student", "Email to Student"
 MESSAGE_COLUMNS = ("source_id", "source", "createdatetime", "person_id", "type", "data")
 
 
+def date_window(df: DataFrame, ts_col: str, start, end) -> DataFrame:
+    """Rows whose ``ts_col`` falls on a day from ``start`` to ``end``, both inclusive."""
+    return df.where(in_days(F.col(ts_col), start, end))
+
+
+def changed_since(df: DataFrame, created_col: str, modified_col: str, start, end,
+                  lookback_days: int = 90) -> DataFrame:
+    """Rows modified in the window and created after midnight of ``start - lookback_days``."""
+    cutoff = midnight(as_date(start) - dt.timedelta(days=lookback_days))
+    return df.where(in_days(F.col(modified_col), start, end) & (F.col(created_col) > cutoff))
+
+
+def content_filter(df: DataFrame, text_col: str | None = None, type_col: str | None = None,
+                   exclude: Sequence[str] = ()) -> DataFrame:
+    """Rows with text of at least one character and, when ``type_col`` is given, a type that is
+    present and not in ``exclude``."""
+    cond = F.lit(True)
+    if text_col:
+        cond = cond & (F.length(text_col) >= 1)
+    if type_col:
+        cond = cond & F.col(type_col).isNotNull() & ~F.col(type_col).isin(list(exclude))
+    return df.where(cond)
+
+
+def unpivot_addresses(contacts: DataFrame, id_col: str = "person_id",
+                      address_cols: Sequence[str] = ADDRESS_COLUMNS) -> DataFrame:
+    """One ``(person_id, raw)`` row per non-empty address of every row with a person id."""
+    addresses = F.filter(F.array(*[F.col(c) for c in address_cols]),
+                         lambda a: a.isNotNull() & (a != F.lit("")))
+    return (contacts.where(F.col(id_col).isNotNull())
+            .select(F.col(id_col).alias("person_id"), F.explode(addresses).alias("raw")))
+
+
 def address_person_map(contacts: DataFrame, id_col: str = "person_id",
                        address_cols: Sequence[str] = ADDRESS_COLUMNS,
                        alias: str = ALIAS_DOMAIN, main: str = MAIN_DOMAIN) -> DataFrame:
@@ -34,10 +67,7 @@ def address_person_map(contacts: DataFrame, id_col: str = "person_id",
     Deduplicating here is what keeps the later email join from fanning out. The min is a
     partial aggregate, so repeated or shared addresses are combined before the shuffle.
     """
-    addresses = F.filter(F.array(*[F.col(c) for c in address_cols]),
-                         lambda a: a.isNotNull() & (a != F.lit("")))
-    return (contacts.where(F.col(id_col).isNotNull())
-            .select(F.col(id_col).alias("person_id"), F.explode(addresses).alias("raw"))
+    return (unpivot_addresses(contacts, id_col, address_cols)
             .select(normalize_address(F.col("raw"), alias, main).alias("address"), "person_id")
             .groupBy("address").agg(F.min("person_id").alias("person_id")))
 
@@ -53,7 +83,7 @@ def email_direction():
 
 
 def emails_in_window(emails: DataFrame, start, end) -> DataFrame:
-    return emails.where(in_days(F.col("created_date"), start, end))
+    return date_window(emails, "created_date", start, end)
 
 
 def email_person_match(emails: DataFrame, addresses: DataFrame, start, end,
@@ -85,10 +115,8 @@ def unmatched_emails(emails: DataFrame, addresses: DataFrame, start, end,
 
 def changed_enrollment_notes(notes: DataFrame, start, end, lookback_days: int = 90) -> DataFrame:
     """Notes edited in the window and created after midnight of ``start - lookback_days``."""
-    cutoff = midnight(as_date(start) - dt.timedelta(days=lookback_days))
-    return (notes.where(in_days(F.col("last_modified"), start, end)
-                        & (F.col("created_at") > cutoff)
-                        & (F.length("discuss_notes") >= 1))
+    changed = changed_since(notes, "created_at", "last_modified", start, end, lookback_days)
+    return (content_filter(changed, "discuss_notes")
             .select("id", "created_at", "last_modified",
                     parse_person_ref(F.col("person_ref")).alias("person_id"), "discuss_notes"))
 
@@ -118,8 +146,8 @@ def unified_messages(emails: DataFrame, contacts: DataFrame, mentor: DataFrame,
             .select(F.col("id").alias("source_id"), F.lit("EMAIL").alias("source"),
                     F.col("created_date").alias("createdatetime"), "person_id", "type",
                     F.col("html_body").alias("raw")))
-    notes = (mentor.where(in_days(F.col("created_at"), start, end)
-                          & F.col("note_type").isNotNull() & (F.col("note_type") != BULK_NOTE_TYPE))
+    notes = (content_filter(date_window(mentor, "created_at", start, end), type_col="note_type",
+                            exclude=[BULK_NOTE_TYPE])
              .select(F.col("id").alias("source_id"), F.lit("MENTOR").alias("source"),
                      F.col("created_at").alias("createdatetime"),
                      parse_person_ref(F.col("person_ref")).alias("person_id"),
@@ -127,8 +155,7 @@ def unified_messages(emails: DataFrame, contacts: DataFrame, mentor: DataFrame,
     if mode == "incremental":
         enr = changed_enrollment_notes(enrollment, start, end, lookback_days)
     else:
-        enr = (enrollment.where(in_days(F.col("created_at"), start, end)
-                                & (F.length("discuss_notes") >= 1))
+        enr = (content_filter(date_window(enrollment, "created_at", start, end), "discuss_notes")
                .select("id", "created_at", parse_person_ref(F.col("person_ref")).alias("person_id"),
                        "discuss_notes"))
     enr = enr.select(F.col("id").alias("source_id"), F.lit("ENROLLMENT").alias("source"),

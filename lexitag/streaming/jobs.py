@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lexitag.functions.ids import parse_person_ref
 from lexitag.functions.text import clean_html
-from lexitag.operators.ingest import BULK_NOTE_TYPE
+from lexitag.operators.ingest import BULK_NOTE_TYPE, content_filter
 from lexitag.operators.segment import merged_sentences
 from lexitag.operators.topics import tag_topics
 from lexitag.sources.tables import SCHEMAS
@@ -78,7 +78,7 @@ def start_topic_tagging(spark: SparkSession, folder: str, topics: Sequence[tuple
 
 def note_sentence_stream(notes: DataFrame, min_words: int = 11) -> DataFrame:
     """Merged sentences of every mentor note that is not a bulk mailing."""
-    kept = notes.where(F.col("note_type").isNotNull() & (F.col("note_type") != BULK_NOTE_TYPE))
+    kept = content_filter(notes, type_col="note_type", exclude=[BULK_NOTE_TYPE])
     cleaned = kept.select(F.col("id").alias("source_id"), F.col("created_at").alias("createdatetime"),
                           parse_person_ref(F.col("person_ref")).alias("person_id"),
                           F.col("note_type").alias("type"), clean_html(F.col("note_text")).alias("text"))
