@@ -45,9 +45,7 @@ def work_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        jsc = getattr(spark.sparkContext, "_jsc", None)
-        if jsc is not None and jsc.sc().getCheckpointDir().isDefined():
-            path = jsc.sc().getCheckpointDir().get()
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         master = spark.sparkContext.master
         if not master.startswith("local"):
