@@ -2,7 +2,7 @@
 
 Everything here runs inside the JVM except HTML character-reference decoding, which Spark has no
 built-in for; that one step is an Arrow-batched pandas UDF over the standard library's HTML5
-decoder, called only on values that contain an ampersand.
+decoder, which returns values without an ampersand unchanged.
 """
 
 from __future__ import annotations

@@ -1,9 +1,10 @@
 """Rule trees: validation and compilation to one boolean Column over a sentence row.
 
 A tree is a group ``{"condition": "AND"|"OR", "not": bool, "rules": [...]}`` whose rules are
-groups or leaves told apart by ``id``. Every leaf becomes a built-in Spark expression, so a
-whole tree stays inside whole-stage code generation (only Similarity uses higher-order array
-functions). Values always enter the plan as literals, never as spliced SQL text. Evaluation is
+groups or leaves told apart by ``id``. Every leaf except Similarity becomes a built-in Spark
+expression inside whole-stage code generation; Similarity scores come from the batched vector
+kernel (one matrix product per Arrow batch) or, with ``backend="jvm"``, from higher-order array
+functions. Values always enter the plan as literals, never as spliced SQL text. Evaluation is
 SQL three-valued logic: a leaf on a NULL value is unknown and stays unknown through AND, OR and
 NOT; a filter keeps only rows where the root is true.
 """

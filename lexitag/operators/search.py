@@ -3,8 +3,8 @@
 A document is ``(source, source_id)`` and is rebuilt from its sentences. Search filters
 sentences with the compiled rule, keeps the lowest matching position per document, takes the
 oldest ``limit`` documents with a top-k (no global sort), and only then fetches the context of
-those few winners with a semi-join, so the whole-document aggregation never runs over the
-full table.
+those few winners through a broadcast join, so the whole-document aggregation never runs over
+the full table. On a month-partitioned table, partitions the rule cannot match are skipped.
 """
 
 from __future__ import annotations
