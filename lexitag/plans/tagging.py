@@ -64,9 +64,9 @@ def merge_sentence_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _refresh(spark, tables_dir) -> tuple[DataFrame, list[str]]:
     topics, vectors = _catalog(spark, tables_dir)
-    merged = T.merge_sentence_history(_history_or_empty(spark, tables_dir).drop("topics"),
-                                      read_table(spark, tables_dir, "sentence_batch")).drop("from_batch")
-    return T.tag_topics(merged, topics, vectors).select(*TAGGED_COLUMNS), [name for name, _ in topics]
+    rows = T.refresh_tags(_history_or_empty(spark, tables_dir), read_table(spark, tables_dir, "sentence_batch"),
+                          topics, vectors)
+    return rows.select(*TAGGED_COLUMNS), [name for name, _ in topics]
 
 
 def refreshed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,6 +95,8 @@ def run_refresh(spark: SparkSession, history_path: str | None, batch: DataFrame,
     The fingerprint is written next to ``target``; ``table_name``, when given, is pointed at the
     new location once it is complete. Returns the fingerprint.
     """
+    if history_path and history_path.rstrip("/") == target.rstrip("/"):
+        raise ValueError("the refreshed table must go to a new location, not over the history it reads")
     topics, vectors = T.checked_active_topics(catalog, query_embeddings)
     fingerprint = T.catalog_fingerprint(topics, vectors)
     if history_path and path_exists(spark, history_path):
