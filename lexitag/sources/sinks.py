@@ -38,8 +38,10 @@ def write_append(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt
 
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
     """Point catalog table ``name`` at ``path``; the data files of the old location stay."""
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    spark.sql(f"CREATE TABLE `{name}` USING {fmt} LOCATION '{path}'")
+    quoted_name = "`" + name.replace("`", "``") + "`"
+    quoted_path = "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    spark.sql(f"DROP TABLE IF EXISTS {quoted_name}")
+    spark.sql(f"CREATE TABLE {quoted_name} USING {fmt} LOCATION {quoted_path}")
 
 
 def export_serving_copy(df: DataFrame, target: str, fmt: str = "parquet",
@@ -52,6 +54,8 @@ def export_serving_copy(df: DataFrame, target: str, fmt: str = "parquet",
     (``created_month``), so searches with Source or Date conditions skip whole partitions.
     """
     from pyspark.sql import functions as F
+    if by_month and fmt == "jdbc":
+        raise ValueError("a JDBC serving table cannot be partitioned by month from here")
     if df.isEmpty():
         return False
     out = df.select(*SERVING_COLUMNS)

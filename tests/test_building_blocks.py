@@ -61,3 +61,16 @@ def test_salted_join_equals_plain_join(spark):
         salted = sorted(map(tuple, salted_join(big, small, "k", how, hot, salt_by=["v"], salts=7).collect()), key=str)
         plain = sorted(map(tuple, big.join(small, "k", how).collect()), key=str)
         assert salted == plain, how
+
+
+def test_register_table_points_at_new_location(spark, tmp_path):
+    from lexitag.sources.sinks import register_table
+    first, second = str(tmp_path / "it's v1"), str(tmp_path / "v2")
+    spark.range(2).write.parquet(first)
+    spark.range(5).write.parquet(second)
+    register_table(spark, "lexitag_test_table", first)
+    assert spark.table("lexitag_test_table").count() == 2
+    register_table(spark, "lexitag_test_table", second)
+    assert spark.table("lexitag_test_table").count() == 5
+    assert spark.read.parquet(first).count() == 2
+    spark.sql("DROP TABLE lexitag_test_table")
