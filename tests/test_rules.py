@@ -160,3 +160,36 @@ def test_windows_ignore_session_time_zone(spark, rows):
         assert ("a", 0) not in select(rows, group(after)) and ("a", 1) in select(rows, group(after))
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+PRUNE_LEAVES = [
+    {"id": "Source", "operator": "in", "value": ["email"]},
+    {"id": "Source", "operator": "not_in", "value": ["mentor note"]},
+    {"id": "Date", "operator": "after", "value": "2023-01-20"},
+    {"id": "Date", "operator": "before", "value": "2023-02-01"},
+    {"id": "Regex", "operator": "match", "value": "the"},
+    {"id": "Sentiment", "operator": "in", "value": ["neutral", "negative"]},
+]
+
+
+def _tree(draw_ids, conditions, negations):
+    it = iter(draw_ids)
+    children = [PRUNE_LEAVES[next(it)] for _ in range(2)]
+    inner = {"condition": conditions[0], "not": negations[0], "rules": children}
+    rest = [PRUNE_LEAVES[i] for i in it]
+    return {"condition": conditions[1], "not": negations[1], "rules": [inner, *rest]}
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.integers(0, len(PRUNE_LEAVES) - 1), min_size=2, max_size=4),
+       st.lists(st.sampled_from(["AND", "OR"]), min_size=2, max_size=2),
+       st.lists(st.booleans(), min_size=2, max_size=2))
+def test_implied_filter_never_drops_a_match(rows, ids, conditions, negations):
+    from pyspark.sql import functions as F
+    from lexitag.operators.rules import implied_filter
+    tree = _tree(ids, conditions, negations)
+    dated = rows.withColumn("created_month", F.trunc(F.to_date("createdatetime"), "month"))
+    implied = implied_filter(tree)
+    matched = dated.where(compile_rule(tree))
+    if implied is not None:
+        assert matched.where(~F.coalesce(implied, F.lit(False))).count() == 0
