@@ -74,3 +74,16 @@ def test_register_table_points_at_new_location(spark, tmp_path):
     assert spark.table("lexitag_test_table").count() == 5
     assert spark.read.parquet(first).count() == 2
     spark.sql("DROP TABLE lexitag_test_table")
+
+
+def test_command_line_runs_a_job(sf0001, tmp_path):
+    import subprocess
+    import sys
+    from pathlib import Path
+    root = Path(__file__).resolve().parents[1]
+    out = tmp_path / "out"
+    done = subprocess.run([sys.executable, "-m", "lexitag", "active_topics", sf0001, "--output", str(out),
+                           "--master", "local[2]"], cwd=root, capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "written to" in done.stdout
+    assert any(out.glob("*.parquet"))
