@@ -165,6 +165,12 @@ def nearest_sentences(sentences: DataFrame, queries: list[tuple[str, list[float]
     from lexitag.functions.vectors import batch_dot
 
     base = sentences.where(F.col("embedding").isNotNull()).select("source", "source_id", "sentence_pos", "embedding")
+    if len(queries) > chunk:
+        # Several chunks would each rescan and decode the table; write the narrowed rows once to
+        # the shared checkpoint folder and score every chunk from there.
+        from lexitag.session import work_dir
+        work_dir(sentences.sparkSession)
+        base = base.checkpoint(eager=True)
     parts = []
     for start in range(0, len(queries), chunk):
         group = queries[start:start + chunk]

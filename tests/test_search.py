@@ -51,3 +51,15 @@ def test_month_partitions_are_pruned(spark, sf001, tmp_path):
     got = S.search_documents(served, P.SEARCH_RULE).select("source", "source_id", "sentence_pos", "full_text")
     want = P.rule_search(spark, sf001)
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_nearest_in_chunks_equals_one_pass(spark, sf001):
+    from lexitag.operators import search as S
+    from lexitag.sources.tables import read_table
+    q = read_table(spark, sf001, "query_embeddings")
+    texts = [r[0] for r in q.select("query_text").collect()]
+    queries = sorted(S.load_query_vectors(q, texts).items())
+    history = read_table(spark, sf001, "sentence_history")
+    one = S.nearest_sentences(history, queries, 10)
+    chunked = S.nearest_sentences(history, queries, 10, chunk=3)
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, chunked.collect()))
