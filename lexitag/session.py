@@ -39,20 +39,18 @@ def get_session(app_name: str = "lexitag", master: str | None = None,
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written tables, checkpoints and saved models.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only a local session without one gets a
-    fresh private folder; a cluster session without one is an error, because a
-    machine-local folder is not visible to other executors.
+    It is the cluster's ``spark.checkpoint.dir``. A session that runs on one machine and has no
+    such setting gets a private folder for its lifetime. On a cluster the setting is required,
+    because other machines would not see a local folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        path = tempfile.mkdtemp(prefix="lexitag-")
-        spark.conf.set("spark.checkpoint.dir", path)
-        spark.sparkContext.setCheckpointDir(path)
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share, "
+                               "or give the job an explicit target")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lexitag-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
