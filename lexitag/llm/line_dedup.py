@@ -48,8 +48,9 @@ def drop_repeated_lines(df: DataFrame, text: str = "text", doc_id: str = "doc_id
     hashes = F.array_distinct(F.transform(long_keys(df[text]), key_hash))
     keys = stored(df.select(df[doc_id].alias("doc"), F.explode(hashes).alias("key"))
                   .select("doc", "key.a", "key.b"), "line-keys")
-    repeated = (keys.groupBy("a", "b").agg(F.count(F.lit(1)).alias("documents"), F.max("doc").alias("owner"))
-                .where(F.col("documents") >= min_documents).drop("documents"))
+    # stored, so that the join below can split the rows of a very common line
+    repeated = stored(keys.groupBy("a", "b").agg(F.count(F.lit(1)).alias("documents"), F.max("doc").alias("owner"))
+                      .where(F.col("documents") >= min_documents).drop("documents"), "repeated-lines")
     lost = (keys.join(repeated, ["a", "b"]).where(~F.col("doc").eqNullSafe(F.col("owner")))
             .groupBy(F.col("doc").alias("__doc")).agg(F.collect_set(F.struct("a", "b")).alias("__lost")))
 

@@ -109,6 +109,19 @@ def quality_weights(df: DataFrame, labels: DataFrame, good: float = 2.0, bad: fl
             .drop("__labelled", "__quality"))
 
 
+def mixed_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that the mix takes, each as often as it takes them, with all their columns.
+
+    Rows that share an id are taken equally often.
+    """
+    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    mixed = mix_sources(stored(quality_weights(sizes, labels), "document-sizes"), "size", weight="quality_weight")
+    taken = mixed.groupBy(F.col("doc_id").alias("__id")).agg(F.max("times").alias("__times")).where("__times > 0")
+    copies = F.explode(F.sequence(F.lit(1), F.col("__times")))
+    return (docs.join(taken, docs["doc_id"].eqNullSafe(taken["__id"])).select(*[docs[c] for c in docs.columns], copies)
+            .select(*docs.columns))
+
+
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the mix of all sources takes."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
