@@ -18,8 +18,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CACHE_SIZE = 1_000_000
 
 
-class Neighbours:
-    """Tells whether merging leaves two adjacent pieces as they are.
+class Neighbours(dict):
+    """Tells by ``[left, right]`` whether merging leaves two adjacent pieces as they are.
+
+    ``left`` is empty at the start of a word: then ``right`` alone must come out whole.
 
     In a vocabulary built by merging, a piece ranks after the pieces it is made of. So a merge across
     the border happens exactly when some pair of parts that lie at the border ranks before the merges
@@ -27,8 +29,8 @@ class Neighbours:
     """
 
     def __init__(self, rank: Callable[[str, str], float | None], symbols: Callable[[str], list[str]]):
+        super().__init__()
         self.rank, self.symbols = rank, symbols
-        self.known: dict[tuple[str, str], bool] = {}
         self.edges: dict[tuple[str, int], list[tuple[str, float]] | None] = {}
 
     def _edge(self, piece: str, side: int) -> list[tuple[str, float]] | None:
@@ -58,13 +60,10 @@ class Neighbours:
             self.edges[piece, side] = found
         return found
 
-    def fit(self, left: str, right: str) -> bool:
-        """``left`` is empty at the start of a word: then ``right`` alone must come out whole."""
-        answer = self.known.get((left, right))
-        if answer is None:
-            if len(self.known) >= CACHE_SIZE:
-                self.known.clear()
-            answer = self.known[left, right] = self._fit(left, right)
+    def __missing__(self, pair: tuple[str, str]) -> bool:
+        if len(self) >= CACHE_SIZE:
+            self.clear()
+        answer = self[pair] = self._fit(*pair)
         return answer
 
     def _fit(self, left: str, right: str) -> bool:
@@ -78,3 +77,21 @@ class Neighbours:
                 if r is not None and r < a_ends and r <= b_ends:
                     return False
         return True
+
+
+class Recent(dict):
+    """Solutions by question, solved on first use. Beyond twice ``size`` of them, those not asked for lately go."""
+
+    def __init__(self, solve: Callable, size: int):
+        super().__init__()
+        self.solve, self.size, self.older = solve, size, {}
+
+    def __missing__(self, question):
+        answer = self.older.pop(question, None)
+        if answer is None:
+            answer = self.solve(question)
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        self[question] = answer
+        return answer

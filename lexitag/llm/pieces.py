@@ -29,7 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 #: Characters that are indexed together, and remembered words per task.
-INDEX_CHARACTERS, CACHE_SIZE = 400_000, 600_000
+INDEX_CHARACTERS, CACHE_SIZE = 400_000, 500_000
 WORDS = regex.compile(" +[^ ]+| +")
 
 
@@ -85,13 +85,14 @@ class PieceEncoder:
         self.texts = [bytes([int(own.id_to_piece(i)[3:5], 16)]) if own.is_byte(i) else b"" if own.is_control(i) else
                       own.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
         ranks = {piece: -own.get_score(i) for piece, i in self.ids.items()}
-        self.fit = Neighbours(lambda a, b: ranks.get(a + b), list).fit
+        self.fits = Neighbours(lambda a, b: ranks.get(a + b), list)
         self.pieces = list(self.ids)
         self.lengths = np.array([len(p) for p in self.pieces])
         self.codes = np.zeros((len(self.pieces), self.lengths.max()), dtype=np.int64)
         for row, piece in zip(self.codes, self.pieces):
             row[:len(piece)] = [ord(c) for c in piece]
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _solve(self, words: list[str]) -> None:
         """Encode new words, given without their first space, and remember them."""
@@ -112,14 +113,14 @@ class PieceEncoder:
         last_piece: list[str] = [""] * (len(codes) + 1)
         edges = iter(zip(piece.tolist(), start.tolist(), end.tolist()))
         edge = next(edges, None)
-        pieces, fit = self.pieces, self.fit
+        pieces, fits = self.pieces, self.fits
         at = 0
         for word in words:
             begin, stop = at, at + len(word) + 1
             for position in range(begin + 1, stop + 1):
                 found = False
                 while edge is not None and edge[2] <= position:
-                    if not found and edge[2] == position and fit(last_piece[edge[1]], pieces[edge[0]]):
+                    if not found and edge[2] == position and fits[last_piece[edge[1]], pieces[edge[0]]]:
                         before[position], last_piece[position] = edge[1], pieces[edge[0]]
                         found = True
                     edge = next(edges, None)
@@ -147,9 +148,12 @@ class PieceEncoder:
             words = text.split(" ") if text else []
             split.append([w[1:] for w in WORDS.findall(" " + text)] if "" in words else words)
         if len(self.known) > CACHE_SIZE:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         new, size = [], 0
         for word in {w for words in split for w in words} - self.known.keys():
+            if word in self.older:
+                self.known[word] = self.older[word]
+                continue
             new.append(word)
             size += len(word) + 2
             if size > INDEX_CHARACTERS:

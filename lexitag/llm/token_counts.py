@@ -29,13 +29,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lexitag.llm.batches import with_columns
-from lexitag.llm.merges import Neighbours
+from lexitag.llm.merges import Neighbours, Recent
 from lexitag.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 END = "</w>"
-#: Remembered words and space-free stretches of text per task; beyond this many the memory starts afresh.
+#: Space-free stretches of text whose counts a task remembers at least.
 CACHE_SIZE = 400_000
 
 
@@ -67,11 +67,12 @@ class PrefixCounter:
         self.inner_length = max(map(len, self.inner))
         self.final_length = max(map(len, self.final))
         ranks = {tuple(pair): i for i, pair in enumerate(model["merges"])}
-        self.fit = Neighbours(lambda a, b: ranks.get((a, b)), self._symbols).fit
+        self.fits = Neighbours(lambda a, b: ranks.get((a, b)), self._symbols)
         self.letters = _byte_letters()
-        self.of_prefix: dict[str, tuple[str, int, int]] = {}
-        self.of_word: dict[str, tuple[int, ...]] = {}
-        self.of_stretch: dict[str, bytes] = {}
+        self.of_prefix: dict = {}  # a tree by letter; "" holds the solution
+        self.prefixes_known = 0
+        self.of_word = Recent(self.word, CACHE_SIZE // 2)
+        self.of_stretch = Recent(self.stretch, CACHE_SIZE)
 
     @staticmethod
     def _symbols(piece: str) -> list[str]:
@@ -90,46 +91,44 @@ class PrefixCounter:
         else:
             text = "".join([self.letters[b] for b in word.encode()])
             cuts = [*accumulate(len(c.encode()) for c in word)]
-        known = self.of_prefix
+        node = self.of_prefix
         states = [("", 0, 0)]
-        for end in range(1, len(text) + 1):
-            state = known.get(text[:end]) if end <= 64 else None
-            if state is None:
-                state = self._next(text, end, states)
-                if end <= 64:
-                    known[text[:end]] = state
-            states.append(state)
-        if len(known) > CACHE_SIZE:
-            known.clear()
+        for end, letter in enumerate(text, 1):
+            after = node.get(letter)
+            if after is None:
+                if end > 64:  # a long run of letters is solved without being remembered
+                    states.append(self._next(text, end, states))
+                    continue
+                after = node[letter] = {"": self._next(text, end, states)}
+                self.prefixes_known += 1
+            states.append(after[""])
+            node = after
+        if self.prefixes_known > CACHE_SIZE:
+            self.of_prefix, self.prefixes_known = {}, 0
         return tuple([s[2] for s in states[1:]] if cuts is None else [states[c][2] for c in cuts])
 
     def _next(self, text: str, end: int, states: list[tuple[str, int, int]]) -> tuple[str, int, int]:
         """Last piece and count of text[:end] inside a word, and its count when the word ends there."""
-        inner, final, fit = self.inner, self.final, self.fit
+        inner, final, fits = self.inner, self.final, self.fits
         ended = 0
         for start in range(max(0, end - self.inner_length), end):
             piece = text[start:end]
-            if not ended and piece in final and fit(states[start][0], piece + END):
+            if not ended and piece in final and fits[states[start][0], piece + END]:
                 ended = states[start][1] + 1
-            if piece in inner and fit(states[start][0], piece):
+            if piece in inner and fits[states[start][0], piece]:
                 count = states[start][1] + 1
                 break
         while not ended:
             start += 1
-            if text[start:end] in final and fit(states[start][0], text[start:end] + END):
+            if text[start:end] in final and fits[states[start][0], text[start:end] + END]:
                 ended = states[start][1] + 1
         return piece, count, ended
 
     def word(self, word: str) -> tuple[int, ...]:
         """Counts after each character of one word of the split pattern."""
-        counts = self.of_word.get(word)
-        if counts is None:
-            counts = self._encode_prefixes(word)
-            if word[0] == "'" and word[1:].isalpha():  # a contraction that is cut short is a quote and letters
-                counts = (1, *(1 + c for c in self._encode_prefixes(word[1:])[:-1]), counts[-1])
-            if len(self.of_word) >= CACHE_SIZE:
-                self.of_word.clear()
-            self.of_word[word] = counts
+        counts = self._encode_prefixes(word)
+        if word[0] == "'" and word[1:].isalpha():  # a contraction that is cut short is a quote and letters
+            return (1, *(1 + c for c in self._encode_prefixes(word[1:])[:-1]), counts[-1])
         return counts
 
     @staticmethod
@@ -141,7 +140,8 @@ class PrefixCounter:
         counts, total, at = [], 0, 0
         for m in self.words.finditer(normal):
             counts += [total] * (m.start() - at)
-            inside = self.word(m.group())
+            word = m.group()
+            inside = self.of_word[word] if len(word) < 200 else self.word(word)
             counts += [total + c for c in inside]
             total, at = total + inside[-1], m.end()
         counts += [total] * (len(normal) - at)
@@ -171,23 +171,15 @@ class PrefixCounter:
 
     def stretch(self, text: str) -> bytes:
         """Growth of the count at each character of a space-free stretch, as 32-bit integers."""
-        growth = self.of_stretch.get(text)
-        if growth is None:
-            counts = self.prefixes(text)
-            growth = struct.pack(f"<{len(counts)}i", *map(sub, counts, [0, *counts]))
-            if len(text) > 200:
-                return growth
-            if len(self.of_stretch) >= CACHE_SIZE:
-                self.of_stretch.clear()
-            self.of_stretch[text] = growth
-        return growth
+        counts = self.prefixes(text)
+        return struct.pack(f"<{len(counts)}i", *map(sub, counts, [0, *counts]))
 
     def document(self, text: str | None) -> np.ndarray:
         """Counts after each character of a whole text (an empty array for an empty or missing one)."""
         if not text:
             return np.empty(0, dtype=np.int32)
-        known = self.of_stretch.get
-        parts = [known(s) or self.stretch(s) for s in text.split(" ")]
+        known = self.of_stretch
+        parts = [known[s] if len(s) < 200 else self.stretch(s) for s in text.split(" ")]
         return np.cumsum(np.frombuffer(b"\0\0\0\0".join(parts), dtype="<i4"), dtype=np.int32)
 
 
