@@ -29,7 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 #: Characters that are indexed together, and remembered words per task.
-INDEX_CHARACTERS, CACHE_SIZE = 400_000, 500_000
+INDEX_CHARACTERS, CACHE_SIZE = 250_000, 250_000
 WORDS = regex.compile(" +[^ ]+| +")
 
 

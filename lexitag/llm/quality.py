@@ -1,9 +1,9 @@
 """Quality filter: how well a language model of trusted text predicts each document.
 
 The model is an interpolated, modified Kneser-Ney model over runs of ``ORDER`` characters. All trusted text
-is counted, and the counts stay in tables that are sharded by run. Documents are scored in blocks of
-bounded size: each block asks once for every distinct run it holds, joins with the counts answer, and the
-answers return to the block. Nothing is sampled, and neither the model nor the corpus passes through one machine.
+is counted, and the counts stay in tables that are sharded by run. The documents' distinct runs are joined with
+these tables once, which gives each run's probability; documents then add up the probabilities of their runs.
+Nothing is sampled, and no table has a row per document and run.
 
 Perplexities of different languages are not comparable, so each language has its own threshold: a quantile
 of the perplexities of its trusted documents.
@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lexitag.llm.batches import slices
+from lexitag.llm.batches import slices, with_columns
 from lexitag.llm.stored import stored
 from lexitag.sources.tables import read_table
 
@@ -32,6 +33,8 @@ ORDER = 5
 #: Bytes of text in a block, unless a single document is longer.
 BLOCK_BYTES = 8_000_000
 START = "\x02"
+#: Answers (some 25 bytes each) that may be sent to every executor instead of being joined.
+SHARED_RUNS = 3_000_000
 
 
 def _compact(ids: np.ndarray, size: int) -> tuple[np.ndarray, int]:
@@ -113,34 +116,66 @@ def log_probabilities(counts: DataFrame, asked: DataFrame) -> DataFrame:
     return answer.select("run", F.log("p").alias("logp"))
 
 
+def _perplexity(logp: np.ndarray, numbers: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Perplexity of each text from the log probability of each distinct run; none for an empty text."""
+    sums = np.r_[0, np.cumsum(logp[numbers])]
+    ends = np.cumsum(lengths)
+    mean = (sums[ends] - sums[ends - lengths]) / np.maximum(lengths, 1)
+    return pa.array(np.exp(-mean), pa.float64(), mask=lengths == 0)
+
+
 def perplexities(df: DataFrame, trusted: DataFrame) -> DataFrame:
     """``doc_id, lang, perplexity`` for every row of ``df`` (``doc_id, lang, text``), by a model of ``trusted.text``.
 
-    A missing or empty text has no perplexity. Repeated rows give repeated results.
+    A missing or empty text has no perplexity. Repeated rows give repeated results. Up to ``SHARED_RUNS`` answers
+    are sent to all executors; more stay sharded and are joined to blocks of documents. Both give the same result.
     """
+    df = df.select("doc_id", "lang", "text")
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, ["text"], BLOCK_BYTES):
+                yield pa.RecordBatch.from_arrays([pa.array(runs_of(part.column("text").to_pylist())[0], pa.string())], names=["run"])
+
+    asked = df.select("text").mapInArrow(ask, "run string").distinct()
+    answers = stored(log_probabilities(count_runs(trusted), asked), "run-probabilities")
+    if answers.count() > SHARED_RUNS:
+        return _scored_in_blocks(df, answers)
+    table = answers.toArrow()
+    names = np.array(table["run"].to_pylist(), dtype=f"<U{ORDER}")
+    order = np.argsort(names)
+    shared = df.sparkSession.sparkContext.broadcast((names[order], table["logp"].to_numpy()[order]))
+
+    def make():
+        known, logp = shared.value
+
+        def score(texts: pa.Array):
+            runs, numbers, lengths = runs_of(texts.to_pylist())
+            found = logp[np.searchsorted(known, np.array(runs, dtype=known.dtype))] if runs else np.empty(0)
+            return [_perplexity(found, numbers, lengths)]
+        return score
+
+    return with_columns(df, ["text"], [T.StructField("perplexity", T.DoubleType())], make).drop("text")
+
+
+def _scored_in_blocks(df: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each block of documents asks once for each of its runs and gets only these answers."""
     size = df.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = math.ceil(size / BLOCK_BYTES) + 1
-    placed = df.select(F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 50)), F.lit(blocks)).cast("int").alias("block"),
-                       "doc_id", "lang", "text")
+    block = F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 50)), F.lit(math.ceil(size / BLOCK_BYTES) + 1))
+    placed = df.select(block.cast("int").alias("block"), "doc_id", "lang", "text")
 
     def ask(block: pa.Table) -> pa.Table:
         runs = runs_of(block["text"].to_pylist())[0]
-        number = block["block"][0].as_py()
-        return pa.table({"block": pa.array([number] * len(runs), pa.int32()), "run": pa.array(runs, pa.string())})
-
-    asked = stored(placed.groupBy("block").applyInArrow(ask, "block int, run string"), "asked-runs")
-    answers = asked.join(log_probabilities(count_runs(trusted), asked.select("run").distinct()), "run")
+        return pa.table({"block": pa.array([block["block"][0].as_py()] * len(runs), pa.int32()), "run": pa.array(runs, pa.string())})
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         runs, numbers, lengths = runs_of(block["text"].to_pylist())
         known = dict(zip(answers["run"].to_pylist(), answers["logp"].to_pylist()))
-        sums = np.r_[0, np.cumsum(np.array([known[r] for r in runs], dtype=float)[numbers])] if runs else np.zeros(1)
-        ends = np.cumsum(lengths)
-        mean = (sums[ends] - sums[ends - lengths]) / np.maximum(lengths, 1)
         return pa.table({"doc_id": block["doc_id"], "lang": block["lang"],
-                         "perplexity": pa.array(np.exp(-mean), pa.float64(), mask=lengths == 0)})
+                         "perplexity": _perplexity(np.array([known[r] for r in runs], dtype=float), numbers, lengths)})
 
-    return (placed.groupBy("block").cogroup(answers.select("block", "run", "logp").groupBy("block"))
+    asked = placed.groupBy("block").applyInArrow(ask, "block int, run string").join(answers, "run")
+    return (placed.groupBy("block").cogroup(asked.select("block", "run", "logp").groupBy("block"))
             .applyInArrow(score, "doc_id long, lang string, perplexity double"))
 
 

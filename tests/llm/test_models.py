@@ -74,7 +74,9 @@ def test_quality_keeps_clean_documents(spark, sf001):
     assert got.count() == 1000 and rate[1] > 0.97 and rate[0] < 0.2
 
 
-def test_quality_on_odd_rows(spark):
+@pytest.mark.parametrize("shared", [10**6, 0])
+def test_quality_on_odd_rows(spark, monkeypatch, shared):
+    monkeypatch.setattr(quality, "SHARED_RUNS", shared)
     docs = spark.createDataFrame([(1, "en", "good words here"), (2, None, "good words"), (3, "en", None), (4, "fr", ""),
                                   (None, "en", "###"), (1, "en", "good words here")], "doc_id long, lang string, text string")
     got = quality.judge_quality(docs, docs.where("doc_id = 1")).collect()
