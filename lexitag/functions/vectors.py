@@ -97,3 +97,38 @@ def batch_dot(vec: Column, queries: Sequence[Sequence[float]]) -> Column:
         return pd.Series(out, dtype=object)
 
     return F.pandas_udf(score, T.ArrayType(T.DoubleType()))(vec)
+
+
+def best_of_batch(shared, k: int):
+    """A ``mapInArrow`` function: the ``k`` rows of each batch with the highest dot product for each query.
+
+    ``shared`` broadcasts the queries' texts and their matrix. Queries are scored in blocks, so memory does
+    not grow with their number.
+    """
+    def run(batches):
+        import pyarrow as pa
+        texts, matrix = shared.value
+        for batch in batches:
+            vectors = batch.column("embedding")
+            sizes = np.diff(vectors.offsets.to_numpy())
+            flat = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+            rows = np.flatnonzero(sizes == matrix.shape[1])
+            block = flat.reshape(len(rows), -1) if len(rows) == len(sizes) else np.array(
+                [flat[o:o + matrix.shape[1]] for o in (np.cumsum(sizes) - sizes)[rows]]).reshape(len(rows), matrix.shape[1])
+            sound = ~np.isnan(block).any(axis=1)
+            rows, block = rows[sound], block[sound]
+            if not len(rows):
+                continue
+            keys = [batch.column(c).to_pylist() for c in ("source", "source_id", "sentence_pos")]
+            order = np.array(sorted(rows.tolist(), key=lambda i: tuple((v is not None, v) for v in (c[i] for c in keys))))
+            block = block[np.searchsorted(rows, order)]
+            for start in range(0, len(texts), 256):
+                scores = matrix[start:start + 256] @ block.T
+                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]  # stable: ties keep the order of keys
+                query = np.repeat(np.arange(start, start + len(best)), best.shape[1])
+                at = order[best.ravel()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([texts[q] for q in query], pa.string()), *(batch.column(c).take(pa.array(at)) for c in range(3)),
+                     pa.array(np.take_along_axis(scores, best, 1).ravel())],
+                    names=["query_text", "source", "source_id", "sentence_pos", "score"])
+    return run

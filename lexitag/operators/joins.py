@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def find_hot_keys(df: DataFrame, key: str, min_share: float = 0.05, max_keys: int = 64) -> list:
-    """Keys of ``df`` holding at least ``min_share`` of its rows (at most ``max_keys``, largest first)."""
+def find_hot_keys(df: DataFrame, key: str, min_share: float = 0.05) -> list:
+    """Keys of ``df`` holding at least ``min_share`` of its rows (largest first); there are at most ``1 / min_share``."""
     total = df.count()
     if total == 0:
         return []
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    top = counts.where(F.col("rows") >= F.lit(min_share * total)).orderBy(F.desc("rows")).limit(max_keys)
+    top = counts.where(F.col("rows") >= F.lit(min_share * total)).orderBy(F.desc("rows"))
     return [r[key] for r in top.collect()]
 
 

@@ -100,7 +100,8 @@ def similarity_texts(tree: Mapping) -> set[str]:
                 out.add(similarity_params(node)[0])
             except RuleError:
                 pass
-        for child in node.get("rules", []) or []:
+        children = node.get("rules")
+        for child in children if isinstance(children, list) else []:
             walk(child)
 
     walk(tree)
@@ -157,7 +158,7 @@ def validate_tree(tree: Any, known_texts: set[str] | None = None) -> None:
                 walk(child, f"{path}.rules[{i}]")
             return
         kind = node.get("id")
-        if kind not in LEAF_OPERATORS:
+        if not isinstance(kind, str) or kind not in LEAF_OPERATORS:
             raise RuleError(f"{path}: unknown rule id {kind!r}")
         if node.get("operator") not in LEAF_OPERATORS[kind]:
             raise RuleError(f"{path}: operator {node.get('operator')!r} not allowed for {kind}")
@@ -199,6 +200,8 @@ def topic_problem(name: Any, expression: Any, known_texts: set[str] | None = Non
         validate_tree(parse_tree(expression), known_texts)
     except RuleError as exc:
         return str(exc)
+    except (TypeError, ValueError, AttributeError, RecursionError) as exc:
+        return f"rule tree has an unexpected form: {exc}"
     return None
 
 

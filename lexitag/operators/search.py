@@ -11,16 +11,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexitag.functions.vectors import best_of_batch
 from lexitag.operators.rules import (
     RuleError, compile_rule, implied_filter, parse_tree, similarity_texts, vector_scorer,
 )
 
 DOC_KEY = ("source", "source_id")
-# Largest number of query vectors collected to the Spark driver to become literals in a plan.
-MAX_QUERY_VECTORS = 10_000
 
 
 def load_query_vectors(query_embeddings: DataFrame, texts: Iterable[str]) -> dict[str, list[float]]:
@@ -28,8 +28,6 @@ def load_query_vectors(query_embeddings: DataFrame, texts: Iterable[str]) -> dic
     wanted = sorted(set(texts))
     if not wanted:
         return {}
-    if len(wanted) > MAX_QUERY_VECTORS:
-        raise RuleError("too many distinct Similarity texts for one plan")
     rows = query_embeddings.where(F.col("query_text").isin(wanted)).select("query_text", "embedding").collect()
     return {r["query_text"]: list(r["embedding"]) for r in rows if r["embedding"] is not None}
 
@@ -151,42 +149,24 @@ def search_documents(sentences: DataFrame, tree: Mapping | str, query_embeddings
     return _with_context(sentences, winners)
 
 
-def nearest_sentences(sentences: DataFrame, queries: list[tuple[str, list[float]]], k: int = 10,
-                      chunk: int = 256) -> DataFrame:
+def nearest_sentences(sentences: DataFrame, queries: list[tuple[str, list[float]]], k: int = 10) -> DataFrame:
     """For each query vector, the ``k`` sentences with the highest dot product (exact).
 
-    Each chunk of queries is scored against every sentence in one pass with no join: one matrix
-    product per Arrow batch. The per-query top-k is a ``row_number() <= k`` filter, which Spark
-    runs as a partial group limit before the shuffle: each task sends at most ``k`` rows per
-    query, so the exchange stays small however large the table is. Ties go to the smaller
-    ``(source, source_id, sentence_pos)``.
+    One pass scores every sentence against all queries, with one matrix product per Arrow batch. A batch
+    hands on only its own ``k`` best sentences per query, so neither a sort nor the shuffle sees a row per sentence and
+    query. Ties go to the smaller ``(source, source_id, sentence_pos)``. Sentences whose embedding is missing,
+    of another length or has missing numbers take no part.
     """
     from pyspark.sql import Window
-    from lexitag.functions.vectors import batch_dot
 
+    out = "query_text string, rank int, source string, source_id string, sentence_pos int, score double"
+    if not queries:
+        return sentences.sparkSession.createDataFrame([], out)
+    shared = sentences.sparkSession.sparkContext.broadcast(
+        ([t for t, _ in queries], np.array([v for _, v in queries], dtype=np.float64)))
     base = sentences.where(F.col("embedding").isNotNull()).select("source", "source_id", "sentence_pos", "embedding")
-    if len(queries) > chunk:
-        # Several chunks would each rescan and decode the table; write the narrowed rows once to
-        # the shared checkpoint folder and score every chunk from there.
-        from lexitag.session import work_dir
-        work_dir(sentences.sparkSession)
-        base = base.checkpoint(eager=True)
-    parts = []
-    for start in range(0, len(queries), chunk):
-        group = queries[start:start + chunk]
-        texts = F.array(*[F.lit(t) for t, _ in group])
-        scores = batch_dot(F.col("embedding"), [v for _, v in group])
-        scored = base.select("source", "source_id", "sentence_pos",
-                             F.posexplode(scores).alias("q", "score"))
-        order = Window.partitionBy("q").orderBy(F.desc("score"), "source", "source_id", "sentence_pos")
-        top = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-        parts.append(top.select(F.get(texts, F.col("q")).alias("query_text"), F.col("rank").cast("int"),
-                                "source", "source_id", "sentence_pos", "score"))
-    if not parts:
-        spark = sentences.sparkSession
-        return spark.createDataFrame([], "query_text string, rank int, source string, source_id string, "
-                                         "sentence_pos int, score double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    found = base.mapInArrow(best_of_batch(shared, k), "query_text string, source string, source_id string, "
+                                                      "sentence_pos int, score double")
+    order = Window.partitionBy("query_text").orderBy(F.desc("score"), "source", "source_id", "sentence_pos")
+    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("query_text", "rank", "source", "source_id", "sentence_pos", "score"))

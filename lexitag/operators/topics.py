@@ -22,8 +22,8 @@ from lexitag.operators.search import load_query_vectors
 
 SENTENCE_KEY = ("source", "source_id", "sentence_pos")
 DOC_KEY = ("source", "source_id")
-# Largest catalog that is compiled on the Spark driver into one projection.
-MAX_TOPICS = 5_000
+# Topics whose labels are computed in one array expression; larger catalogs join several such arrays.
+TOPIC_BLOCK = 500
 
 
 def active_topics(catalog: DataFrame) -> DataFrame:
@@ -34,9 +34,7 @@ def active_topics(catalog: DataFrame) -> DataFrame:
 def collect_topics(catalog: DataFrame, only_active: bool = True) -> list[tuple[str, str, bool]]:
     """The catalog's (name, expression, is_active) rows. The catalog is a small settings table."""
     df = catalog.where(F.col("is_active")) if only_active else catalog
-    rows = df.select("name", "expression", "is_active").limit(MAX_TOPICS + 1).collect()
-    if len(rows) > MAX_TOPICS:
-        raise RuleError(f"more than {MAX_TOPICS} topics in one catalog")
+    rows = df.select("name", "expression", "is_active").collect()
     return [(r["name"], r["expression"], bool(r["is_active"])) for r in rows]
 
 
@@ -45,7 +43,7 @@ def referenced_texts(topics: Sequence[tuple[str, str, bool]]) -> set[str]:
     for _, expression, _ in topics:
         try:
             texts |= similarity_texts(parse_tree(expression))
-        except RuleError:
+        except (RuleError, RecursionError):
             pass
     return texts
 
@@ -112,7 +110,8 @@ def tag_topics(sentences: DataFrame, topics: Sequence[tuple[str, Mapping]],
 
     if topics:
         labels = [topic_label(name, compile_rule(tree, shared, validate=False)) for name, tree in topics]
-        tags = F.array_compact(F.array(*labels))
+        blocks = [F.array_compact(F.array(*labels[i:i + TOPIC_BLOCK])) for i in range(0, len(labels), TOPIC_BLOCK)]
+        tags = F.concat(*blocks) if len(blocks) > 1 else blocks[0]
     else:
         tags = F.array().cast("array<string>")
     return base.select(*sentences.columns, tags.alias("topics"))

@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 
 TOKEN_PATTERN = r"(?U)\S+"
 SEED = 42
+# Ranges of a draw within a label that are ranked apart.
+DRAW_RANGES = 1024
 
 
 def seeded_uniform(seed: int, purpose: str, id_col: str = "id") -> Column:
@@ -68,32 +70,29 @@ def _label_counts(df: DataFrame) -> dict[str, int]:
     return {r["label"]: r["rows"] for r in df.groupBy("label").agg(F.count(F.lit(1)).alias("rows")).collect()}
 
 
-def balance_classes(df: DataFrame, seed: int = SEED, counts: dict[str, int] | None = None) -> DataFrame:
-    """Exactly ``m`` rows per label, ``m`` the smallest class size, chosen by seeded rank.
+def ranked_in_label(df: DataFrame, draw: Column) -> DataFrame:
+    """Add ``rank``: each row's place, from 1, among its label's rows by ``draw`` (0 to 1), then ``id``.
 
-    A dominant class would put most rows into one ranking task, so each class is first cut to a
-    seeded fraction a little above ``m / count`` (five standard deviations of slack). The cut
-    keeps the lowest-ranked rows, so the result is the same as ranking the whole class; should a
-    class fall short after the cut (practically never) that class is ranked in full.
+    Rows are counted per label and narrow range of the draw, which gives each range's first place. Only
+    rows of one range are sorted together, so a dominant label is no single task.
     """
+    drawn = df.withColumn("__draw", draw).withColumn("__range", F.floor(F.col("__draw") * DRAW_RANGES).cast("int"))
+    earlier = Window.partitionBy("__label").orderBy("__of").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (drawn.groupBy(F.col("label").alias("__label"), F.col("__range").alias("__of")).agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("__before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n"))
+    # at most DRAW_RANGES rows for each of the few labels
+    joined = drawn.join(F.broadcast(starts), F.col("label").eqNullSafe(F.col("__label")) & (F.col("__range") == F.col("__of")))
+    within = F.row_number().over(Window.partitionBy("label", "__range").orderBy("__draw", "id"))
+    return joined.withColumn("rank", F.col("__before") + within).select(*df.columns, "rank")
+
+
+def balance_classes(df: DataFrame, seed: int = SEED, counts: dict[str, int] | None = None) -> DataFrame:
+    """Exactly ``m`` rows per label, ``m`` the smallest class size, chosen by seeded rank."""
     counts = counts or _label_counts(df)
     if not counts:
         return df.select("id", "label", "sentence_text")
-    m = min(counts.values())
-    u = seeded_uniform(seed, "balance")
-    keep = {}
-    for label, n in counts.items():
-        keep[label] = 1.0 if n <= m else min(1.0, (m + 5 * math.sqrt(m) + 20) / n)
-    cut_expr = F.lit(1.0)
-    for label, frac in keep.items():
-        cut_expr = F.when(F.col("label") == label, F.lit(frac)).otherwise(cut_expr)
-    scored = df.withColumn("u", u).withColumn("cut", cut_expr)
-    cut = scored.where(F.col("u") < F.col("cut"))
-    short = [r["label"] for r in cut.groupBy("label").count().where(F.col("count") < m).collect()]
-    if short:
-        cut = scored.where((F.col("u") < F.col("cut")) | F.col("label").isin(short))
-    rank = F.row_number().over(Window.partitionBy("label").orderBy("u", "id"))
-    return cut.withColumn("rank", rank).where(F.col("rank") <= m).select("id", "label", "sentence_text")
+    ranked = ranked_in_label(df.select("id", "label", "sentence_text"), seeded_uniform(seed, "balance"))
+    return ranked.where(F.col("rank") <= min(counts.values())).drop("rank")
 
 
 def train_validation_split(df: DataFrame, train_share: float = 0.8, seed: int = SEED) -> DataFrame:
@@ -118,8 +117,7 @@ def stratified_holdout(df: DataFrame, share: float = 0.1, seed: int = SEED) -> D
     q = F.lit(0)
     for label, k in quota.items():
         q = F.when(F.col("label") == label, F.lit(k)).otherwise(q)
-    rank = F.row_number().over(Window.partitionBy("label").orderBy(seeded_uniform(seed, "holdout"), "id"))
-    return (df.withColumn("rank", rank)
+    return (ranked_in_label(df, seeded_uniform(seed, "holdout"))
             .withColumn("subset", F.when(F.col("rank") <= q, F.lit("holdout")).otherwise(F.lit("fit")))
             .drop("rank"))
 

@@ -20,8 +20,8 @@ from lexitag.operators import ingest as I
 from lexitag.operators import segment as G
 from lexitag.operators.window import as_date, backfill_ranges as cut_ranges, range_number, ranges_frame, yesterday_utc
 from lexitag.session import new_run_dir, path_exists
-from lexitag.sources.sinks import write_append, write_overwrite, write_partitions
-from lexitag.sources.tables import SENTENCES_SCHEMA, read_table
+from lexitag.sources.sinks import write_append, write_overwrite, write_partition
+from lexitag.sources.tables import SENTENCES_SCHEMA, empty_table, read_table
 
 log = logging.getLogger(__name__)
 
@@ -139,8 +139,7 @@ def run_daily_ingest(spark: SparkSession, tables_dir: str, target: str, day=None
     """Ingest day ``day`` (yesterday in UTC by default) and replace that day's partition of ``target``."""
     day = as_date(day) if day is not None else yesterday_utc()
     msgs, obs = _count_by_source(messages(spark, tables_dir, day, day, "incremental"), "daily_messages")
-    out = G.message_sentences(msgs).withColumn("ingest_day", F.lit(day))
-    write_partitions(out, target, ["ingest_day"])
+    write_partition(G.message_sentences(msgs), target, "ingest_day", day)
     log.info("daily ingest %s: messages per source %s", day, obs.get)
     return day
 
@@ -154,6 +153,10 @@ def daily_ingest(spark: SparkSession, tables_dir: str, day=EXAMPLE_DAY, target:
             .select(*SENTENCE_COLUMNS))
 
 
+PROGRESS = ("start date, `end` date, n int, range_no int, range_start date, range_end date, "
+            "finished_at timestamp_ntz")
+
+
 def _completed_ranges(spark, progress: str, start, end, n) -> set[int]:
     if not path_exists(spark, progress):
         return set()
@@ -169,12 +172,17 @@ def run_backfill(spark: SparkSession, tables_dir: str, target: str, start=BACKFI
     """Backfill ``start..end`` into ``target`` one range at a time; returns the ranges run now.
 
     Finished ranges are recorded in ``progress`` (``target + '_ranges'`` by default). A fresh
-    backfill empties the target with its first write; a resumed one keeps finished ranges and
-    replaces the partition of the first unfinished range, dropping any partial output.
+    backfill empties this record and then the target; a resumed one keeps finished ranges and
+    replaces the partition of the first unfinished range, dropping any partial output. A backfill
+    whose ranges are all finished starts afresh.
     ``max_ranges`` bounds how many ranges this call runs.
     """
     progress = progress or f"{target.rstrip('/')}_ranges"
     done = _completed_ranges(spark, progress, start, end, n)
+    if not done or len(done) == n:
+        done = set()
+        write_overwrite(spark.createDataFrame([], PROGRESS), progress)
+        write_overwrite(empty_table(spark, SENTENCES_SCHEMA).withColumn("range_no", F.lit(0)), target, ["range_no"])
     ran = []
     for k, lo, hi in cut_ranges(start, end, n):
         if k in done:
@@ -182,14 +190,10 @@ def run_backfill(spark: SparkSession, tables_dir: str, target: str, start=BACKFI
         if max_ranges is not None and len(ran) >= max_ranges:
             break
         msgs, obs = _count_by_source(messages(spark, tables_dir, lo, hi, "backfill"), f"backfill_{k}")
-        out = G.message_sentences(msgs).withColumn("range_no", F.lit(k))
-        if not done and not ran:
-            write_overwrite(out, target, ["range_no"])
-        else:
-            write_partitions(out, target, ["range_no"])
+        write_partition(G.message_sentences(msgs), target, "range_no", k)
         record = spark.createDataFrame(
             [(as_date(start), as_date(end), n, k, lo, hi, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            "start date, `end` date, n int, range_no int, range_start date, range_end date, finished_at timestamp_ntz")
+            PROGRESS)
         write_append(record, progress)
         log.info("backfill range %d (%s..%s): messages per source %s", k, lo, hi, obs.get)
         ran.append(k)

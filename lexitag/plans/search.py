@@ -238,11 +238,8 @@ FROM hits h JOIN ctx c USING (source, source_id)
 def nearest_sentences(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ten history sentences most similar to each saved query text."""
     q = read_table(spark, tables_dir, "query_embeddings")
-    texts = [r[0] for r in q.select("query_text").limit(S.MAX_QUERY_VECTORS + 1).collect()]
-    if len(texts) > S.MAX_QUERY_VECTORS:
-        raise ValueError("too many saved query texts for one pass")
-    vectors = S.load_query_vectors(q, texts)
-    return S.nearest_sentences(_history(spark, tables_dir), sorted(vectors.items()), k)
+    saved = q.where("query_text is not null and embedding is not null").select("query_text", "embedding").collect()
+    return S.nearest_sentences(_history(spark, tables_dir), sorted((r[0], list(r[1])) for r in saved), k)
 
 
 NEAREST_SENTENCES_SQL = """

@@ -115,10 +115,10 @@ def run_refresh(spark: SparkSession, history_path: str | None, batch: DataFrame,
 
 
 def refresh_topic_tags(spark: SparkSession, tables_dir: str, target: str | None = None,
-                       table_name: str | None = None) -> DataFrame:
+                       table_name: str | None = "tagged_sentences") -> DataFrame:
     """Validate topics, merge the batch, re-tag with the active topics, write anew and swap it in.
 
-    The result never overwrites the history being read.
+    The result never overwrites the history being read. Catalog table ``table_name`` then points at it.
     """
     target = target or new_run_dir(spark, "tagged")
     run_refresh(spark, table_path(tables_dir, "sentence_history"), read_table(spark, tables_dir, "sentence_batch"),

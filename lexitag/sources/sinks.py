@@ -23,10 +23,13 @@ def write_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     writer.save(path)
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
-    """Replace only the partitions present in ``df``; a rerun of the same partition is idempotent."""
-    (df.write.mode("overwrite").format(fmt).option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).save(path))
+def write_partition(df: DataFrame, path: str, column: str, value, fmt: str = "parquet") -> None:
+    """Replace the partition ``column=value`` of the table at ``path`` by exactly the rows of ``df``, also by none.
+
+    ``df`` comes without the partition column. Other partitions stay, and a rerun is idempotent.
+    """
+    (df.write.mode("overwrite").format(fmt).option("partitionOverwriteMode", "static")
+     .save(f"{path.rstrip('/')}/{column}={value}"))
 
 
 def write_append(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
@@ -37,11 +40,17 @@ def write_append(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt
 
 
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
-    """Point catalog table ``name`` at ``path``; the data files of the old location stay."""
-    quoted_name = "`" + name.replace("`", "``") + "`"
+    """Point catalog table ``name`` (``table`` or ``database.table``) at ``path``; old data files stay.
+
+    An existing table moves in one catalog step, so readers never meet a missing table.
+    """
+    quoted_name = ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
     quoted_path = "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    spark.sql(f"DROP TABLE IF EXISTS {quoted_name}")
-    spark.sql(f"CREATE TABLE {quoted_name} USING {fmt} LOCATION {quoted_path}")
+    if spark.catalog.tableExists(quoted_name):
+        spark.sql(f"ALTER TABLE {quoted_name} SET LOCATION {quoted_path}")
+        spark.sql(f"REFRESH TABLE {quoted_name}")
+    else:
+        spark.sql(f"CREATE TABLE {quoted_name} USING {fmt} LOCATION {quoted_path}")
 
 
 def export_serving_copy(df: DataFrame, target: str, fmt: str = "parquet",
@@ -62,6 +71,8 @@ def export_serving_copy(df: DataFrame, target: str, fmt: str = "parquet",
     if by_month:
         out = out.withColumn("created_month", F.trunc(F.to_date("createdatetime"), "month"))
     writer = out.write.mode("overwrite").format(fmt)
+    if fmt != "jdbc":
+        writer = writer.option("partitionOverwriteMode", "static")
     if by_month:
         writer = writer.partitionBy("created_month")
     for key, value in (options or {}).items():

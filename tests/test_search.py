@@ -53,7 +53,7 @@ def test_month_partitions_are_pruned(spark, sf001, tmp_path):
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
 
 
-def test_nearest_in_chunks_equals_one_pass(spark, sf001):
+def test_nearest_does_not_depend_on_batches(spark, sf001):
     from lexitag.operators import search as S
     from lexitag.sources.tables import read_table
     q = read_table(spark, sf001, "query_embeddings")
@@ -61,5 +61,17 @@ def test_nearest_in_chunks_equals_one_pass(spark, sf001):
     queries = sorted(S.load_query_vectors(q, texts).items())
     history = read_table(spark, sf001, "sentence_history")
     one = S.nearest_sentences(history, queries, 10)
-    chunked = S.nearest_sentences(history, queries, 10, chunk=3)
-    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, chunked.collect()))
+    other = S.nearest_sentences(history.repartition(7), queries * 1, 10)
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, other.collect()))
+    assert "Generate" not in one._jdf.queryExecution().toString()
+
+
+def test_nearest_with_many_queries_and_odd_vectors(spark):
+    from lexitag.operators import search as S
+    rows = [("a", str(i), 0, [float(i), 1.0]) for i in range(5)] + [("b", "0", 0, [4.0, 1.0]), (None, "0", 0, [4.0, 1.0]),
+            ("x", "0", 0, None), ("x", "1", 0, [1.0]), ("x", "2", 0, [9.0, None]), ("x", "3", 0, [])]
+    df = spark.createDataFrame(rows, "source string, source_id string, sentence_pos int, embedding array<float>")
+    queries = [(f"q{i:04}", [1.0, float(i)]) for i in range(600)]
+    got = S.nearest_sentences(df.coalesce(1), queries, 3).where("query_text = 'q0599'").orderBy("rank").collect()
+    assert [(r.source, r.source_id) for r in got] == [(None, "0"), ("a", "4"), ("b", "0")]
+    assert S.nearest_sentences(df, queries, 3).count() == 1800
