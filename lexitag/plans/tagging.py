@@ -127,6 +127,29 @@ def refresh_topic_tags(spark: SparkSession, tables_dir: str, target: str | None
     return spark.read.parquet(target).select(*TAGGED_COLUMNS)
 
 
+def topic_tag_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What re-tagging the history with the active topics changes: sentences per topic that keep, gain or lose its tag.
+
+    Lists every active topic and every name among the old tags, also with counts of 0.
+    """
+    topics, vectors = _catalog(spark, tables_dir)
+    history = read_table(spark, tables_dir, "sentence_history").withColumnRenamed("topics", "old")
+    tagged = T.tag_topics(history, topics, vectors).select(
+        F.array_compact(F.array_distinct(F.coalesce("old", F.array().cast("array<string>")))).alias("old"), "topics")
+
+    def marked(names, mark: str):
+        return F.transform(names, lambda name: F.struct(name.alias("name"), F.lit(mark).alias("mark")))
+
+    marks = F.concat(marked(F.array_intersect("old", "topics"), "kept"), marked(F.array_except("topics", "old"), "added"),
+                     marked(F.array_except("old", "topics"), "removed"))
+    counts = tagged.select(F.explode(marks).alias("m")).groupBy("m.name").agg(
+        *[F.count_if(F.col("m.mark") == mark).alias(mark) for mark in ("kept", "added", "removed")])
+    active = spark.createDataFrame([(name, True) for name, _ in topics], "name string, is_active boolean")
+    return (active.join(counts, "name", "full").select(
+        "name", F.coalesce("is_active", F.lit(False)).alias("is_active"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("kept", "added", "removed")]))
+
+
 def export_serving_copy(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Fully refresh the serving copy from the refreshed rows; empty input leaves it untouched.
 

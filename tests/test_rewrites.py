@@ -84,3 +84,21 @@ def test_ranks_within_labels_are_exact(spark):
     for label in ("big", "small"):
         own = sorted((r for r in rows if r.label == label), key=lambda r: (r.u, r.id))
         assert [r["rank"] for r in own] == list(range(1, len(own) + 1))
+
+
+def test_tag_changes_equal_a_count_by_hand(spark, sf0001):
+    from collections import Counter
+    from lexitag.sources.tables import read_table
+    catalog, vectors = topics.checked_active_topics(read_table(spark, sf0001, "topic_rulesets"),
+                                                    read_table(spark, sf0001, "query_embeddings"))
+    history = read_table(spark, sf0001, "sentence_history").withColumnRenamed("topics", "old")
+    kept, added, removed = Counter(), Counter(), Counter()
+    for row in topics.tag_topics(history, catalog, vectors).select("old", "topics").collect():
+        old, new = set(row.old) - {None}, set(row.topics)
+        kept.update(old & new)
+        added.update(new - old)
+        removed.update(old - new)
+    active = {name for name, _ in catalog}
+    want = {(n, n in active, kept[n], added[n], removed[n]) for n in active | set(kept) | set(removed)}
+    got = tagging.topic_tag_changes(spark, sf0001).collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
