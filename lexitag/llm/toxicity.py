@@ -34,8 +34,8 @@ HOMOGLYPHS = str.maketrans("абеорсухіјѕԁһкмтгпνοραικτυ
 #: Digits and signs written for letters.
 DIGITS = str.maketrans("013457@$", "oieastas")
 #: Zero-width characters and soft hyphens, which split a word invisibly.
-INVISIBLE = re.compile("[­​-‍⁠﻿]")
-FOREIGN = re.compile("[ıͰ-ԯ]")
+INVISIBLE = re.compile("[\u00ad\u200b-\u200d\u2060\ufeff]")
+FOREIGN = re.compile("[\u0131\u0370-\u052f]")
 SIGNS = re.compile(r"[@$](?=[^\W_])")
 WITH_DIGIT = re.compile(r"[^\W\d_]*\d[^\W_]*")
 WORD = re.compile(r"[^\W\d_]+")

@@ -98,7 +98,7 @@ def test_toxicity_on_held_out_labels(spark, data_root):
 def test_lexicon_matching():
     own = toxicity.Lexicon({"idiot": 2.0, "clown": 1.0, "scum*": 3.0}, exceptions=["clown fish"])
     # disguised insults made up for this test
-    for text in ("an idiot.", "1D10T", "іdіоt", "id­iot", "sCum", "$cumbag", "c1own"):
+    for text in ("an idiot.", "1D10T", "іdіоt", "id\u00adiot", "sCum", "$cumbag", "c1own"):
         assert own.density(text) > 0, text
     for text in ("idiotic", "viscum", "a clown fish", "", None, "10107 $5 a@b"):
         assert own.density(text) == 0, text
