@@ -63,10 +63,11 @@ class Neighbours(dict):
     def __missing__(self, pair: tuple[str, str]) -> bool:
         if len(self) >= CACHE_SIZE:
             self.clear()
-        answer = self[pair] = self._fit(*pair)
+        answer = self[pair] = self.fit(*pair)
         return answer
 
-    def _fit(self, left: str, right: str) -> bool:
+    def fit(self, left: str, right: str) -> bool:
+        """The answer for two pieces, worked out anew."""
         after = self._edge(right, 0)
         if not left or after is None:
             return after is not None

@@ -30,6 +30,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 #: Characters that are indexed together, and remembered words per task.
 INDEX_CHARACTERS, CACHE_SIZE = 250_000, 250_000
+#: Two to this power answers about neighbouring pieces are kept per task.
+ANSWER_BITS = 21
 WORDS = regex.compile(" +[^ ]+| +")
 
 
@@ -86,59 +88,87 @@ class PieceEncoder:
                       own.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
         ranks = {piece: -own.get_score(i) for piece, i in self.ids.items()}
         self.fits = Neighbours(lambda a, b: ranks.get(a + b), list)
-        self.pieces = list(self.ids)
+        self.pieces = [*self.ids, *sorted({c for p in self.ids for c in p} - self.ids.keys())]
+        self.id_of = np.array([self.ids.get(p, -1) for p in self.pieces] + [-1], dtype="<i4")
         self.lengths = np.array([len(p) for p in self.pieces])
         self.codes = np.zeros((len(self.pieces), self.lengths.max()), dtype=np.int64)
         for row, piece in zip(self.codes, self.pieces):
             row[:len(piece)] = [ord(c) for c in piece]
+        self.asked = np.full(1 << ANSWER_BITS, -1, dtype=np.int64)
+        self.answers = np.zeros(1 << ANSWER_BITS, dtype=bool)
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
+    def _fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether merging leaves each two neighbours as they are; the number after the last piece is no piece.
+
+        An answer is kept in the one place that its pair's hash names, until another pair needs that place.
+        """
+        pair = left * len(self.id_of) + right
+        place = (pair.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - ANSWER_BITS)).astype(np.int64)
+        answer = self.answers[place]
+        new = np.flatnonzero(self.asked[place] != pair)
+        if len(new):
+            names = [*self.pieces, ""]
+            pairs, first, where = np.unique(pair[new], return_index=True, return_inverse=True)
+            solved = np.array([self.fits.fit(names[a], names[b]) for a, b in zip(*(x.tolist() for x in divmod(pairs, len(names))))])
+            answer[new] = solved[where]
+            # of several pairs with one place, the last is kept in both arrays
+            place, last = np.unique(place[new[first]][::-1], return_index=True)
+            self.asked[place], self.answers[place] = pairs[::-1][last], solved[::-1][last]
+        return answer
+
     def _solve(self, words: list[str]) -> None:
-        """Encode new words, given without their first space, and remember them."""
+        """Encode new words, given without their first space, and remember them.
+
+        Where no piece crosses a position, what follows does not depend on what comes before. All stretches
+        between such positions are relaxed side by side, one character further at each step.
+        """
         text = "\0".join([SPACE + w.replace(" ", SPACE) for w in words]) + "\0"
-        codes = np.frombuffer(text.encode("utf-32-le"), dtype="<u4").astype(np.int64)
+        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.int64)
         index = SuffixIndex(codes, self.codes.shape[1])
         first, last = index.ranges(self.codes, self.lengths)
         count = last - first
         piece = np.repeat(np.arange(len(count)), count)
         start = index.order[np.repeat(first - np.r_[0, np.cumsum(count)[:-1]], count) + np.arange(count.sum())]
         end = start + self.lengths[piece]
-        order = np.argsort(end * 1024 + (1023 - self.lengths[piece]), kind="stable")  # by end, longest first
+
+        positions = np.arange(len(codes) + 1)
+        crossing = np.cumsum(np.bincount(start + 1, minlength=len(codes) + 2) - np.bincount(end, minlength=len(codes) + 2))
+        free = crossing[:-1] == 0
+        begin = np.maximum.accumulate(np.where(free, positions, 0))
+        step = end - begin[end - 1]
+        order = np.argsort(step.astype(np.uint16) if step.max(initial=0) < 1 << 16 else step, kind="stable")
         piece, start, end = piece[order], start[order], end[order]
-        alone = np.ones(len(codes), dtype=bool)  # characters outside the vocabulary
-        alone[start[end - start == 1]] = False
-
-        before: list[int] = [-1] * (len(codes) + 1)
-        last_piece: list[str] = [""] * (len(codes) + 1)
-        edges = iter(zip(piece.tolist(), start.tolist(), end.tolist()))
-        edge = next(edges, None)
-        pieces, fits = self.pieces, self.fits
-        at = 0
-        for word in words:
-            begin, stop = at, at + len(word) + 1
-            for position in range(begin + 1, stop + 1):
-                found = False
-                while edge is not None and edge[2] <= position:
-                    if not found and edge[2] == position and fits[last_piece[edge[1]], pieces[edge[0]]]:
-                        before[position], last_piece[position] = edge[1], pieces[edge[0]]
-                        found = True
-                    edge = next(edges, None)
-                if not found:
-                    before[position], last_piece[position] = position - 1, text[position - 1]
-            out: list[int] = []
-            position = stop
-            while position > begin:
-                name = last_piece[position]
-                if name in self.ids:
-                    out.append(self.ids[name])
-                else:
-                    out += [self.bytes.get(b, self.unknown) for b in reversed(name.encode())] if self.bytes else [self.unknown]
-                position = before[position]
-            self.known[word] = np.array(out[::-1], dtype="<i4").tobytes()
-            last_piece[stop] = ""
-            at = stop + 1
-            last_piece[at:at + 1] = [""]
+        bounds = np.r_[0, np.cumsum(np.bincount(step))]
+        before, last_piece = positions - 1, np.full(len(positions), len(self.pieces))
+        for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            if low < high:
+                found = low + np.flatnonzero(self._fit(last_piece[start[low:high]], piece[low:high]))
+                before[end[found]], last_piece[end[found]] = start[found], piece[found]
+
+        used = np.zeros(len(positions), dtype=bool)
+        at = np.flatnonzero(free)
+        while len(at):
+            used[at] = True
+            at = before[at[at > 0]]
+            at = at[~used[at]]
+        ends = np.flatnonzero(used)[1:]
+        ids = self.id_of[last_piece[ends]]
+        stops = np.cumsum([len(w) + 2 for w in words])  # behind the mark that ends each word
+        sizes = np.ones(len(ends), dtype=np.int64)
+        sizes[np.searchsorted(ends, stops)] = 0
+        parts = {}
+        for i in np.flatnonzero((ids < 0) & (sizes > 0)).tolist():  # characters outside the vocabulary
+            parts[i] = [self.bytes.get(b, self.unknown) for b in text[ends[i] - 1].encode()] if self.bytes else [self.unknown]
+            sizes[i] = len(parts[i])
+        places = np.r_[0, np.cumsum(sizes)]
+        ids = np.repeat(ids, sizes)
+        for i, part in parts.items():
+            ids[places[i]:places[i + 1]] = part
+        data = ids.tobytes()
+        cuts = (4 * places[np.searchsorted(ends, stops) + 1]).tolist()
+        self.known.update(zip(words, [data[a:b] for a, b in zip([0, *cuts], cuts)]))
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Piece ids of each text; none for a missing or empty one."""
