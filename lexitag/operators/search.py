@@ -3,8 +3,7 @@
 A document is ``(source, source_id)`` and is rebuilt from its sentences. Search filters
 sentences with the compiled rule, keeps the lowest matching position per document, takes the
 oldest ``limit`` documents with a top-k (no global sort), and only then fetches the context of
-those few winners through a broadcast join, so the whole-document aggregation never runs over
-the full table. On a month-partitioned table, partitions the rule cannot match are skipped.
+those few winners by their ids, so the whole-document aggregation never runs over the full table. On a month-partitioned table, partitions the rule cannot match are skipped.
 """
 
 from __future__ import annotations
@@ -92,27 +91,22 @@ def earliest_matches(hits: DataFrame, limit: int = 50) -> DataFrame:
     return hits.orderBy("createdatetime", *DOC_KEY).limit(limit)
 
 
-def rule_search(sentences: DataFrame, rule: Column, limit: int = 50) -> DataFrame:
-    """The ``limit`` oldest documents with a matching sentence, with first match and full text.
+def rule_search(sentences: DataFrame, tree: Mapping | str, query_embeddings: DataFrame | None = None,
+                limit: int = 50) -> DataFrame:
+    """The ``limit`` oldest documents with a sentence that ``tree`` selects, with first match and full text.
 
-    The winners are computed once and broadcast (at most ``limit`` rows, bounded by
-    construction); joining them to the sentences both keeps only the winners' sentences and
-    carries each winner's first match into the per-document aggregation.
+    On a month-partitioned table the partitions the tree cannot match are skipped. The winners, at most
+    ``limit`` rows, are found when this is called. Their ids then become a filter of the second scan, so Parquet
+    skips row groups without them; ``full_text`` is always whole.
     """
-    winners = earliest_matches(first_match_position(sentences, rule), limit).select(
-        *DOC_KEY, F.col("sentence_pos").alias("first_pos"), F.col("createdatetime").alias("first_time"))
-    return _with_context(sentences, winners)
-
-
-def _with_context(sentences: DataFrame, winners: DataFrame) -> DataFrame:
-    docs = sentences.select(*DOC_KEY, "sentence_pos", "sentence_text").join(
-        F.broadcast(winners), list(DOC_KEY), "inner")
-    pairs = F.array_sort(F.collect_list(F.struct("sentence_pos", "sentence_text")))
-    return (docs.groupBy(*DOC_KEY)
-            .agg(F.first("first_pos").alias("sentence_pos"), F.first("first_time").alias("createdatetime"),
-                 pairs.alias("pairs"))
-            .select(*DOC_KEY, "sentence_pos", F.transform("pairs", lambda p: p["sentence_text"]).alias("full_text"),
-                    "createdatetime"))
+    hits = first_match_position(prune_for(sentences, tree), rule_column(tree, query_embeddings))
+    winners = earliest_matches(hits, limit).select(*DOC_KEY, "sentence_pos", "createdatetime")
+    rows = winners.collect()
+    found = sentences.sparkSession.createDataFrame(rows, winners.schema)
+    ids = sorted({r["source_id"] for r in rows if r["source_id"] is not None})
+    texts = document_context(sentences.where(F.col("source_id").isin(ids))).drop("createdatetime")
+    return (texts.join(F.broadcast(found), list(DOC_KEY))
+            .select(*DOC_KEY, "sentence_pos", "full_text", "createdatetime"))
 
 
 def highlight(full_text: Column, position: Column, open_mark: str = "[[", close_mark: str = "]]") -> Column:
@@ -137,18 +131,6 @@ def rule_matches(sentences: DataFrame, tree: Mapping | str, query_embeddings: Da
     return matching_sentences(prune_for(sentences, tree), rule_column(tree, query_embeddings), keep)
 
 
-def search_documents(sentences: DataFrame, tree: Mapping | str, query_embeddings: DataFrame | None = None,
-                     limit: int = 50) -> DataFrame:
-    """``rule_search`` for a rule tree, pruning month partitions when the table has them.
-
-    The context of the winners is read from the unpruned table, so ``full_text`` stays whole.
-    """
-    rule = rule_column(tree, query_embeddings)
-    winners = earliest_matches(first_match_position(prune_for(sentences, tree), rule), limit).select(
-        *DOC_KEY, F.col("sentence_pos").alias("first_pos"), F.col("createdatetime").alias("first_time"))
-    return _with_context(sentences, winners)
-
-
 def nearest_sentences(sentences: DataFrame, queries: list[tuple[str, list[float]]], k: int = 10) -> DataFrame:
     """For each query vector, the ``k`` sentences with the highest dot product (exact).
 

@@ -24,6 +24,8 @@ SENTENCE_KEY = ("source", "source_id", "sentence_pos")
 DOC_KEY = ("source", "source_id")
 # Topics whose labels are computed in one array expression; larger catalogs join several such arrays.
 TOPIC_BLOCK = 500
+# Part of every catalog fingerprint. Raise it whenever a rule's meaning changes, so that old tags are made anew.
+RULES_VERSION = 1
 
 
 def active_topics(catalog: DataFrame) -> DataFrame:
@@ -136,6 +138,7 @@ def catalog_fingerprint(topics: Sequence[tuple[str, Mapping]], vectors: Mapping[
     fingerprint stay valid for the next run with the same one.
     """
     payload = {
+        "rules": RULES_VERSION,
         "topics": [[name, tree] for name, tree in sorted(topics, key=lambda t: t[0])],
         "vectors": {text: [float(x) for x in vec] for text, vec in sorted(vectors.items())},
     }

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -168,21 +169,23 @@ def _completed_ranges(spark, progress: str, start, end, n) -> set[int]:
 
 
 def run_backfill(spark: SparkSession, tables_dir: str, target: str, start=BACKFILL_START, end=BACKFILL_END,
-                 n: int = BACKFILL_RANGES, max_ranges: int | None = None, progress: str | None = None) -> list[int]:
+                 n: int = BACKFILL_RANGES, max_ranges: int | None = None, progress: str | None = None,
+                 prepare: Callable[[DataFrame], DataFrame] = lambda sentences: sentences) -> list[int]:
     """Backfill ``start..end`` into ``target`` one range at a time; returns the ranges run now.
 
     Finished ranges are recorded in ``progress`` (``target + '_ranges'`` by default). A fresh
     backfill empties this record and then the target; a resumed one keeps finished ranges and
     replaces the partition of the first unfinished range, dropping any partial output. A backfill
     whose ranges are all finished starts afresh.
-    ``max_ranges`` bounds how many ranges this call runs.
+    ``max_ranges`` bounds how many ranges this call runs. ``prepare`` turns each range's sentences into the rows
+    to write, for example by enriching them.
     """
     progress = progress or f"{target.rstrip('/')}_ranges"
     done = _completed_ranges(spark, progress, start, end, n)
     if not done or len(done) == n:
         done = set()
         write_overwrite(spark.createDataFrame([], PROGRESS), progress)
-        write_overwrite(empty_table(spark, SENTENCES_SCHEMA).withColumn("range_no", F.lit(0)), target, ["range_no"])
+        write_overwrite(prepare(empty_table(spark, SENTENCES_SCHEMA)).withColumn("range_no", F.lit(0)), target, ["range_no"])
     ran = []
     for k, lo, hi in cut_ranges(start, end, n):
         if k in done:
@@ -190,7 +193,7 @@ def run_backfill(spark: SparkSession, tables_dir: str, target: str, start=BACKFI
         if max_ranges is not None and len(ran) >= max_ranges:
             break
         msgs, obs = _count_by_source(messages(spark, tables_dir, lo, hi, "backfill"), f"backfill_{k}")
-        write_partition(G.message_sentences(msgs), target, "range_no", k)
+        write_partition(prepare(G.message_sentences(msgs)), target, "range_no", k)
         record = spark.createDataFrame(
             [(as_date(start), as_date(end), n, k, lo, hi, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
             PROGRESS)

@@ -118,7 +118,7 @@ def document_context(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rule_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 oldest documents matching the example search rule, with first match and full text."""
-    out = S.rule_search(_history(spark, tables_dir), S.rule_column(SEARCH_RULE), 50)
+    out = S.rule_search(_history(spark, tables_dir), SEARCH_RULE)
     return out.select("source", "source_id", "sentence_pos", "full_text")
 
 
@@ -132,7 +132,7 @@ def similarity_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = read_table(spark, tables_dir, "query_embeddings")
     tree = group(similarity_leaf(first_query_text(q), packed=True),
                  {"id": "Intent", "operator": "not_in", "value": ["statement"]})
-    out = S.rule_search(_history(spark, tables_dir), S.rule_column(tree, q), 50)
+    out = S.rule_search(_history(spark, tables_dir), tree, q)
     return out.select("source", "source_id", "sentence_pos", "full_text")
 
 
@@ -260,7 +260,7 @@ def person_rule_search(spark: SparkSession, tables_dir: str, person_id: int = EX
                        limit: int = 50) -> DataFrame:
     """The example search limited to one person's documents, oldest first (person filter reaches the scan)."""
     sentences = _history(spark, tables_dir).where(F.col("person_id") == F.lit(person_id))
-    out = S.rule_search(sentences, S.rule_column(SEARCH_RULE), limit)
+    out = S.rule_search(sentences, SEARCH_RULE, limit=limit)
     return out.select("source", "source_id", "sentence_pos", "full_text")
 
 

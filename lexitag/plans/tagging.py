@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,16 +63,21 @@ def merge_sentence_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged.select(*KEY, "createdatetime", "sentence_text", "from_batch")
 
 
-def _refresh(spark, tables_dir) -> tuple[DataFrame, list[str]]:
+def _refresh(spark, tables_dir, tagged: str | None = None) -> tuple[DataFrame, list[str]]:
+    """Rows with tags, and the names of the active topics. ``tagged`` is the path of a table that ``run_refresh``
+    wrote; without it, the merged history is tagged now."""
+    if tagged:
+        names = sorted(r["name"] for r in active_topics(spark, tables_dir).select("name").collect())
+        return spark.read.schema(TAGGED_SCHEMA).parquet(tagged), names
     topics, vectors = _catalog(spark, tables_dir)
     rows = T.refresh_tags(_history_or_empty(spark, tables_dir), read_table(spark, tables_dir, "sentence_batch"),
                           topics, vectors)
     return rows.select(*TAGGED_COLUMNS), [name for name, _ in topics]
 
 
-def refreshed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merged history re-tagged with the active topics (lazy; nothing is written)."""
-    return _refresh(spark, tables_dir)[0]
+def refreshed_rows(spark: SparkSession, tables_dir: str, tagged: str | None = None) -> DataFrame:
+    """Merged history re-tagged with the active topics (lazy; nothing is written), or the table at ``tagged``."""
+    return _refresh(spark, tables_dir, tagged)[0]
 
 
 def fingerprint_path(table_path_: str) -> str:
@@ -87,11 +93,25 @@ def read_fingerprint(spark: SparkSession, table_path_: str) -> str | None:
     return row["fingerprint"] if row else None
 
 
+def files_digest(spark: SparkSession, path: str) -> str:
+    """Digest of the names of a table's files. Spark names files anew, so any later write changes it."""
+    names = sorted(f.rsplit("/", 1)[-1] for f in spark.read.schema(TAGGED_SCHEMA).parquet(path).inputFiles())
+    return hashlib.sha256("\n".join(names).encode()).hexdigest()
+
+
+def tags_are_current(spark: SparkSession, path: str, fingerprint: str) -> bool:
+    """True when the tagged table at ``path`` was made with this catalog and nothing has written to it since."""
+    if read_fingerprint(spark, path) != fingerprint:
+        return False
+    row = spark.read.schema("files string").json(fingerprint_path(path)).first()
+    return row["files"] == files_digest(spark, path)
+
+
 def run_refresh(spark: SparkSession, history_path: str | None, batch: DataFrame, catalog: DataFrame,
                 query_embeddings: DataFrame, target: str, table_name: str | None = None) -> str:
     """Validate topics, merge the batch into the tagged history and write the result to ``target``.
 
-    When the history was tagged under the same catalog fingerprint, only the batch is tagged.
+    When the history was tagged under the same catalog fingerprint and not written to since, only the batch is tagged.
     The fingerprint is written next to ``target``; ``table_name``, when given, is pointed at the
     new location once it is complete. Returns the fingerprint.
     """
@@ -101,12 +121,13 @@ def run_refresh(spark: SparkSession, history_path: str | None, batch: DataFrame,
     fingerprint = T.catalog_fingerprint(topics, vectors)
     if history_path and path_exists(spark, history_path):
         history = spark.read.schema(TAGGED_SCHEMA).parquet(history_path)
-        current = read_fingerprint(spark, history_path) == fingerprint
+        current = tags_are_current(spark, history_path, fingerprint)
     else:
         history, current = empty_table(spark, TAGGED_SCHEMA), False
     rows = T.refresh_tags(history, batch, topics, vectors, history_is_current=current).select(*TAGGED_COLUMNS)
     write_overwrite(rows, target)
-    spark.createDataFrame([(fingerprint,)], "fingerprint string").coalesce(1).write.mode("overwrite").json(
+    state = [(fingerprint, files_digest(spark, target))]
+    spark.createDataFrame(state, "fingerprint string, files string").coalesce(1).write.mode("overwrite").json(
         fingerprint_path(target))
     if table_name:
         register_table(spark, table_name, target)
@@ -150,41 +171,42 @@ def topic_tag_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("kept", "added", "removed")]))
 
 
-def export_serving_copy(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+def export_serving_copy(spark: SparkSession, tables_dir: str, target: str | None = None,
+                        tagged: str | None = None) -> DataFrame:
     """Fully refresh the serving copy from the refreshed rows; empty input leaves it untouched.
 
     The copy is partitioned by creation month so searches can skip partitions.
     """
     target = target or new_run_dir(spark, "serving")
-    written = write_serving_copy(refreshed_rows(spark, tables_dir), target, by_month=True)
+    written = write_serving_copy(refreshed_rows(spark, tables_dir, tagged), target, by_month=True)
     if not written:
         log.info("no rows to export; serving copy left as it was")
     return spark.read.parquet(target).select(*SERVING_COLUMNS)
 
 
-def topic_document_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def topic_document_counts(spark: SparkSession, tables_dir: str, tagged: str | None = None) -> DataFrame:
     """Sentences, documents and people each active topic reaches after the refresh."""
-    return R.topic_document_counts(*_refresh(spark, tables_dir))
+    return R.topic_document_counts(*_refresh(spark, tables_dir, tagged))
 
 
-def approx_topic_person_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_topic_person_counts(spark: SparkSession, tables_dir: str, tagged: str | None = None) -> DataFrame:
     """Estimated distinct people per active topic, with fixed memory per topic."""
-    return R.approx_topic_person_counts(*_refresh(spark, tables_dir))
+    return R.approx_topic_person_counts(*_refresh(spark, tables_dir, tagged))
 
 
-def topic_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def topic_daily_counts(spark: SparkSession, tables_dir: str, tagged: str | None = None) -> DataFrame:
     """Tagged sentences and documents per active topic and creation day."""
-    return R.topic_daily_counts(refreshed_rows(spark, tables_dir))
+    return R.topic_daily_counts(refreshed_rows(spark, tables_dir, tagged))
 
 
-def topic_hits_per_person(spark: SparkSession, tables_dir: str) -> DataFrame:
+def topic_hits_per_person(spark: SparkSession, tables_dir: str, tagged: str | None = None) -> DataFrame:
     """Documents per person and topic, with the first time the person raised it."""
-    return R.topic_hits_per_person(refreshed_rows(spark, tables_dir))
+    return R.topic_hits_per_person(refreshed_rows(spark, tables_dir, tagged))
 
 
-def sentiment_mix_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sentiment_mix_per_topic(spark: SparkSession, tables_dir: str, tagged: str | None = None) -> DataFrame:
     """Sentiment distribution inside each active topic."""
-    return R.sentiment_mix_per_topic(*_refresh(spark, tables_dir))
+    return R.sentiment_mix_per_topic(*_refresh(spark, tables_dir, tagged))
 
 
 ACTIVE_TOPICS_SQL = "SELECT name, expression FROM topic_rulesets WHERE is_active"
@@ -221,9 +243,9 @@ FROM c ORDER BY sentences DESC, lemma LIMIT 20
 """
 
 
-def topic_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+def topic_source_mix(spark: SparkSession, tables_dir: str, tagged: str | None = None) -> DataFrame:
     """How each active topic's tagged sentences divide over emails, mentor notes and enrollment notes."""
-    return R.topic_source_mix(*_refresh(spark, tables_dir))
+    return R.topic_source_mix(*_refresh(spark, tables_dir, tagged))
 
 
 def intent_mix_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def test_month_partitions_are_pruned(spark, sf001, tmp_path):
         assert sorted(map(tuple, pruned.collect())) == sorted(map(tuple, plain.collect()))
     plan = S.rule_matches(served, P.SEARCH_RULE)._jdf.queryExecution().executedPlan().toString()
     assert "created_month" in plan.split("PartitionFilters")[1].split("]")[0]
-    got = S.search_documents(served, P.SEARCH_RULE).select("source", "source_id", "sentence_pos", "full_text")
+    got = S.rule_search(served, P.SEARCH_RULE).select("source", "source_id", "sentence_pos", "full_text")
     want = P.rule_search(spark, sf001)
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
 
@@ -75,3 +75,11 @@ def test_nearest_with_many_queries_and_odd_vectors(spark):
     got = S.nearest_sentences(df.coalesce(1), queries, 3).where("query_text = 'q0599'").orderBy("rank").collect()
     assert [(r.source, r.source_id) for r in got] == [(None, "0"), ("a", "4"), ("b", "0")]
     assert S.nearest_sentences(df, queries, 3).count() == 1800
+
+
+def test_context_scan_is_filtered_by_the_winners(spark, sf001):
+    plan = P.rule_search(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "In(source_id" in plan.split("PushedFilters")[1]
+    from lexitag.operators import search as S
+    none = S.rule_search(P._history(spark, sf001), P.group({"id": "Date", "operator": "after", "value": "2999-01-01"}))
+    assert none.collect() == []

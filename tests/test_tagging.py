@@ -62,10 +62,10 @@ def test_refresh_is_idempotent(spark, sf001, tmp_path):
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
 
 
-def test_tagging_is_one_scan_without_python(spark, sf001):
+def test_tagging_is_one_scan_with_one_python_step(spark, sf001):
     plan = P.tag_topics(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1 or plan.count("Scan parquet") <= 1
-    assert "BatchEvalPython" not in plan
+    assert plan.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in plan
 
 
 def test_topic_reports_match_python(spark, sf001):
@@ -120,6 +120,20 @@ def test_unchanged_catalog_reuses_history_tags(spark, sf001, tmp_path):
     run_refresh(spark, str(tmp_path / "untagged"), next_batch, catalog, q, full)
     a, b = spark.read.parquet(second), spark.read.parquet(full)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    # Rows that another job appends without tags end the reuse.
+    assert P.tags_are_current(spark, first, fp) and not P.tags_are_current(spark, first, "other")
+    spark.read.parquet(first).limit(3).write.mode("append").parquet(first)
+    assert not P.tags_are_current(spark, first, fp)
+
+
+def test_reports_read_a_tagged_table(spark, sf001, tmp_path):
+    target = str(tmp_path / "tagged")
+    P.refresh_topic_tags(spark, sf001, target=target, table_name=None)
+    for report in (P.topic_document_counts, P.topic_daily_counts, P.topic_hits_per_person, P.sentiment_mix_per_topic,
+                   P.topic_source_mix):
+        read = report(spark, sf001, tagged=target)
+        assert "ArrowEvalPython" not in read._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(str, read.collect())) == sorted(map(str, report(spark, sf001).collect()))
 
 
 def test_validation_reports_and_refuses(spark, sf001):
