@@ -13,6 +13,7 @@ import sys
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark import cloudpickle
@@ -39,15 +40,25 @@ class SuffixIndex:
     """Suffixes of a text in the order of their first ``depth`` characters."""
 
     def __init__(self, codes: np.ndarray, depth: int):
-        rank = np.unique(codes, return_inverse=True)[1].astype(np.int64) + 1
-        step = 1
+        seen = np.zeros(int(codes.max(initial=0)) + 2, dtype=bool)
+        seen[codes] = True
+        letters = np.cumsum(seen)[codes]  # numbered from 1 in the order of their codes
+        width = int(letters.max(initial=1)).bit_length()
+        step = min(depth, 62 // width)  # so many letters fit into one number
+        key = np.zeros(len(codes), dtype=np.int64)
+        for i in range(step):
+            key <<= width
+            key[:len(codes) - i] |= letters[i:]
+        self.order = np.argsort(key)
         while step < depth:
-            after = np.zeros_like(rank)
-            after[:-step] = rank[step:]
-            rank = np.unique(rank * (len(codes) + 2) + after, return_inverse=True)[1].astype(np.int64) + 1
+            ordered = key[self.order]
+            rank = np.empty_like(key)
+            rank[self.order] = np.cumsum(np.r_[True, ordered[1:] != ordered[:-1]])
+            key = rank * (len(codes) + 1)
+            key[:-step] += rank[step:]
+            self.order = np.argsort(key)
             step *= 2
-        self.order = np.argsort(rank, kind="stable")
-        self.codes = np.r_[codes, np.full(step, -1, codes.dtype)]
+        self.codes = np.r_[codes, np.full(depth, -1, codes.dtype)]
 
     def ranges(self, patterns: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First and last + 1 place in the order of the suffixes that start with each pattern (a row of codes)."""
@@ -180,7 +191,7 @@ class PieceEncoder:
         if len(self.known) > CACHE_SIZE:
             self.known, self.older = {}, self.known
         new, size = [], 0
-        for word in {w for words in split for w in words} - self.known.keys():
+        for word in set().union(*split) - self.known.keys():
             if word in self.older:
                 self.known[word] = self.older[word]
                 continue
@@ -191,13 +202,15 @@ class PieceEncoder:
                 new, size = [], 0
         if new:
             self._solve(new)
-        known = self.known
-        return [np.frombuffer(b"".join([known[w] for w in words]), dtype="<i4") for words in split]
+        known = self.known.__getitem__
+        return [np.frombuffer(b"".join(map(known, words)), dtype="<i4") for words in split]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of some ids; bytes that are no UTF-8 become replacement characters."""
-        texts = self.texts
-        return b"".join([texts[i] for i in ids]).removeprefix(b" ").decode(errors="replace")
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The text of each list of ids; bytes that are no UTF-8 become replacement characters."""
+        lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        parts = list(map([*self.texts, b""].__getitem__, pc.fill_null(ids.flatten(), -1).to_numpy().tolist()))
+        ends = np.cumsum(lengths).tolist()
+        return [b"".join(parts[a:b]).removeprefix(b" ").decode(errors="replace") for a, b in zip([0, *ends], ends)]
 
 
 def encode_pieces(df: DataFrame, model: str, text: str = "text", output: str = "piece_ids") -> DataFrame:
@@ -224,12 +237,12 @@ def encode_pieces(df: DataFrame, model: str, text: str = "text", output: str = "
 
 
 def decode_pieces(df: DataFrame, model: str, ids: str = "piece_ids", output: str = "decoded") -> DataFrame:
-    """Add the text that ``ids`` stand for; missing ids give an empty text."""
+    """Add the text that ``ids`` stand for; a missing list gives an empty text, a missing id nothing."""
     content = df.sparkSession.sparkContext.broadcast(read_small_file(df.sparkSession, model))
 
     def make():
         encoder = PieceEncoder(content.value)
-        return lambda column: [pa.array([encoder.decode(i or []) for i in column.to_pylist()], pa.string())]
+        return lambda column: [pa.array(encoder.decode(column), pa.string())]
 
     return with_columns(df, [ids], [T.StructField(output, T.StringType())], make)
 
