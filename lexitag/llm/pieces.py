@@ -48,7 +48,7 @@ class SuffixIndex:
         key = np.zeros(len(codes), dtype=np.int64)
         for i in range(step):
             key <<= width
-            key[:len(codes) - i] |= letters[i:]
+            key[:max(0, len(codes) - i)] |= letters[i:]
         self.order = np.argsort(key)
         while step < depth:
             ordered = key[self.order]
