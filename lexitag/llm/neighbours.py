@@ -125,7 +125,8 @@ def nearest_neighbours(df: DataFrame, is_query, k: int = 20, vec_id: str = "vec_
     inner products of the original vectors in double precision, ties go to the smaller id. Vectors that
     are missing, zero, of another length than most, or hold missing or non-finite numbers take no part, nor do
     rows without an id. A query with fewer than ``k`` candidates gets them all. ``relax`` is the factor by
-    which trees skip more than the triangle inequality allows; 1 is exact.
+    which trees skip more than the triangle inequality allows; 1 is exact. Larger factors suit vectors of equal
+    length only: a single long vector moves all queries away from all others, and most neighbours are missed.
     """
     numbers = df[vector].cast("array<double>")
     sound = F.forall(numbers, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
@@ -155,7 +156,7 @@ def nearest_neighbours(df: DataFrame, is_query, k: int = 20, vec_id: str = "vec_
     return found.distinct().withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def embedding_neighbours(spark: SparkSession, tables_dir: str, relax: float = 2.0) -> DataFrame:
-    """The 20 nearest vectors found for every twentieth embedding."""
+def embedding_neighbours(spark: SparkSession, tables_dir: str, relax: float = 1.0) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, relax=relax)

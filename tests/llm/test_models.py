@@ -145,6 +145,21 @@ def test_relaxed_search_finds_most(spark, data_root):
     assert len(exact & relaxed) >= 0.95 * len(exact)
 
 
+def test_one_long_vector_hides_no_neighbours(spark, data_root, tmp_path):
+    df = spark.read.parquet(str(data_root / "sf0.1" / "embeddings.parquet"))
+    longer = F.when(F.col("vec_id") == 7, F.transform("embedding", lambda x: x * 3)).otherwise(F.col("embedding"))
+    df.withColumn("embedding", longer.cast("array<float>")).write.parquet(str(tmp_path / "embeddings.parquet"))
+    rows = spark.read.parquet(str(tmp_path / "embeddings.parquet")).orderBy("vec_id").collect()
+    ids, vectors = np.array([r.vec_id for r in rows]), np.array([r.embedding for r in rows], dtype=float)
+    got = defaultdict(list)
+    for row in neighbours.embedding_neighbours(spark, str(tmp_path)).collect():
+        got[row.query_id].append(row.score)
+    assert set(got) == set(ids[ids % 20 == 0].tolist())
+    for query, scores in got.items():
+        want = np.sort((vectors[ids != query] @ vectors[ids == query][0]))[::-1][:20]
+        assert sorted(scores, reverse=True) == pytest.approx(want)
+
+
 def test_pieces_equal_the_library_and_decode(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     own = sentencepiece.SentencePieceProcessor(model_file=path)
