@@ -6,7 +6,9 @@ these tables once, which gives each run's probability; documents then add up the
 Nothing is sampled, and no table has a row per document and run.
 
 Perplexities of different languages are not comparable, so each language has its own threshold: a quantile
-of the perplexities of its trusted documents.
+of the perplexities of its trusted documents. A model predicts the text it has learned better than new text of the same
+kind, so for the quantile each trusted document is judged by a model that has not seen it. The trusted text is dealt into
+folds for this, and one model leaves out each fold. These models differ in their counts only and are worked out side by side.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,8 +35,10 @@ ORDER = 5
 #: Bytes of text in a block, unless a single document is longer.
 BLOCK_BYTES = 8_000_000
 START = "\x02"
-#: Answers (some 25 bytes each) that may be sent to every executor instead of being joined.
-SHARED_RUNS = 3_000_000
+#: Parts of the trusted text, each judged by a model of the others. Equal texts are in the same part.
+FOLDS = 5
+#: Answers (some 50 bytes each) that may be sent to every executor instead of being joined.
+SHARED_RUNS = 2_000_000
 
 
 def _compact(ids: np.ndarray, size: int) -> tuple[np.ndarray, int]:
@@ -70,65 +74,95 @@ def runs_of(texts: Sequence[str | None]) -> tuple[list[str], np.ndarray, np.ndar
     return [text[i:i + ORDER] for i in range(0, len(text), ORDER)], numbers, lengths
 
 
+def _fold() -> Column:
+    return F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int").alias("fold")
+
+
 def count_runs(trusted: DataFrame) -> DataFrame:
-    """``run, n``: how often each character run occurs in the column ``text``."""
+    """``run, n, n0, n1, ...``: how often each character run occurs in the column ``text``, in all and without each fold."""
+    parts = [f"n{fold}" for fold in range(FOLDS)]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, ["text"], BLOCK_BYTES):
-                runs, numbers, _ = runs_of(part.column("text").to_pylist())
-                yield pa.RecordBatch.from_arrays([pa.array(runs, pa.string()),
-                                                  pa.array(np.bincount(numbers, minlength=len(runs)))], names=["run", "n"])
-    return trusted.select("text").mapInArrow(count, "run string, n long").groupBy("run").agg(F.sum("n").alias("n"))
+                runs, numbers, lengths = runs_of(part.column("text").to_pylist())
+                place = np.repeat(part.column("fold").to_numpy(), lengths) * len(runs) + numbers
+                counts = np.bincount(place, minlength=FOLDS * len(runs)).reshape(FOLDS, len(runs))
+                yield pa.RecordBatch.from_arrays([pa.array(runs, pa.string()), *map(pa.array, counts)], names=["run", *parts])
+
+    counted = (trusted.select("text", _fold()).mapInArrow(count, "run string, " + ", ".join(f"{c} long" for c in parts))
+               .groupBy("run").agg(*[F.sum(c).alias(c) for c in parts]))
+    total = sum((F.col(c) for c in parts[1:]), F.col(parts[0]))
+    return counted.select("run", total.alias("n"), *[(total - F.col(c)).alias(c) for c in parts])
 
 
 def log_probabilities(counts: DataFrame, asked: DataFrame) -> DataFrame:
     """``run, logp``: natural log probability of each asked run's last character after the others.
 
     ``counts`` has ``run, n`` of the trusted text, ``asked`` the distinct runs to answer. Lower orders use
-    continuation counts: in how many contexts a shorter run occurs.
+    continuation counts: in how many contexts a shorter run occurs. Each further column of counts (``n0``) is a model
+    of its own and gives another column (``logp0``).
     """
-    levels = {ORDER: stored(counts.select("run", "n").union(asked.select("run", F.lit(0).cast("long")))
-                            .groupBy("run").agg(F.sum("n").alias("n")), "runs")}
+    models = [c for c in counts.columns if c != "run"]
+    levels = {ORDER: stored(counts.union(asked.select("run", *[F.lit(0).cast("long") for _ in models]))
+                            .groupBy("run").agg(*[F.sum(n).alias(n) for n in models]), "runs")}
     for order in range(ORDER - 1, 0, -1):
         longer = levels[order + 1]
         levels[order] = stored(longer.groupBy(F.substring("run", 2, order).alias("run"))
-                               .agg(F.count_if(F.col("n") > 0).alias("n")), "runs")
+                               .agg(*[F.count_if(F.col(n) > 0).alias(n) for n in models]), "runs")
     answer = None
     for order, level in sorted(levels.items()):
-        seen = level.agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)], F.count(F.lit(1))).first()
-        one, two, three, four, distinct = (max(1, x) for x in seen)
-        base = one / (one + 2 * two)
-        cut = [min(max(d, 0.05), k) for k, d in ((1, 1 - 2 * base * two / one), (2, 2 - 3 * base * three / two),
-                                                 (3, 3 - 4 * base * four / three))]
-        contexts = level.groupBy(F.substring("run", 1, order - 1).alias("context")).agg(
-            F.sum("n").alias("total"),
-            sum(F.count_if(c) * d for c, d in zip((F.col("n") == 1, F.col("n") == 2, F.col("n") >= 3), cut)).alias("freed"))
-        discount = F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
-        rows = level.withColumn("context", F.substring("run", 1, order - 1)).join(contexts, "context")
+        distinct, *seen = level.agg(F.count(F.lit(1)), *[F.count_if(F.col(n) == k) for n in models for k in (1, 2, 3, 4)]).first()
+        cuts = {n: _discounts(*seen[4 * i:4 * i + 4]) for i, n in enumerate(models)}
+        context = F.substring("run", 1, order - 1).alias("context")
+        contexts = level.groupBy(context).agg(*[x for n in models for x in (
+            F.sum(n).alias(f"total_{n}"),
+            sum(F.count_if(c) * d for c, d in zip((F.col(n) == 1, F.col(n) == 2, F.col(n) >= 3), cuts[n])).alias(f"freed_{n}"))])
+        rows = level.select("*", context).join(contexts, "context")
         if answer is None:
-            rows = rows.withColumn("lower", F.lit(1.0 / (distinct + 1)))
+            rows = rows.select("*", *[F.lit(1.0 / (max(1, distinct) + 1)).alias(f"lower_{n}") for n in models])
         else:
-            lower = answer.select(F.col("run").alias("end"), F.col("p").alias("lower"))
+            lower = answer.select(F.col("run").alias("end"), *[F.col(n).alias(f"lower_{n}") for n in models])
             rows = rows.withColumn("end", F.substring("run", 2, order - 1)).join(lower, "end")
-        p = (F.when(F.col("total") > 0, (F.col("n") - discount + F.col("freed") * F.col("lower")) / F.col("total"))
-             .otherwise(F.col("lower")))
-        answer = rows.select("run", p.alias("p"))
-    return answer.select("run", F.log("p").alias("logp"))
+        answer = rows.select("run", *[_probability(n, cuts[n]).alias(n) for n in models])
+    return answer.select("run", *[F.log(n).alias(n.replace("n", "logp")) for n in models])
+
+
+def _discounts(*seen: int) -> list[float]:
+    """What is taken off counts of 1, 2 and more, from how many runs occur once, twice, three and four times."""
+    one, two, three, four = (max(1, x) for x in seen)
+    base = one / (one + 2 * two)
+    return [min(max(d, 0.05), k) for k, d in ((1, 1 - 2 * base * two / one), (2, 2 - 3 * base * three / two),
+                                             (3, 3 - 4 * base * four / three))]
 
 
-def _perplexity(logp: np.ndarray, numbers: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """Perplexity of each text from the log probability of each distinct run; none for an empty text."""
-    sums = np.r_[0, np.cumsum(logp[numbers])]
+def _probability(n: str, cut: Sequence[float]) -> Column:
+    count, total, freed, lower = (F.col(c) for c in (n, f"total_{n}", f"freed_{n}", f"lower_{n}"))
+    discount = F.when(count == 0, 0.0).when(count == 1, cut[0]).when(count == 2, cut[1]).otherwise(cut[2])
+    return F.when(total > 0, (count - discount + freed * lower) / total).otherwise(lower)
+
+
+def _perplexity(logp: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Perplexity of each text from the log probability of each character; none for an empty text."""
+    sums = np.r_[0, np.cumsum(logp, dtype=np.float64)]
     ends = np.cumsum(lengths)
     mean = (sums[ends] - sums[ends - lengths]) / np.maximum(lengths, 1)
     return pa.array(np.exp(-mean), pa.float64(), mask=lengths == 0)
 
 
+def _both_perplexities(logp: np.ndarray, apart: np.ndarray, numbers: np.ndarray, lengths: np.ndarray,
+                       folds: np.ndarray) -> list[pa.Array]:
+    """Perplexities by the whole model and by the one without each text's fold (``apart``: a row per run, a column per fold)."""
+    own = numbers * FOLDS + np.repeat(folds, lengths)
+    return [_perplexity(logp[numbers], lengths), _perplexity(apart.ravel()[own], lengths)]
+
+
 def perplexities(df: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``doc_id, lang, perplexity`` for every row of ``df`` (``doc_id, lang, text``), by a model of ``trusted.text``.
+    """``doc_id, lang, perplexity, unseen`` for every row of ``df`` (``doc_id, lang, text``), by a model of ``trusted.text``.
 
-    A missing or empty text has no perplexity. Repeated rows give repeated results. Up to ``SHARED_RUNS`` answers
-    are sent to all executors; more stay sharded and are joined to blocks of documents. Both give the same result.
+    ``unseen`` is the perplexity by the model without the text's fold, which can't have learned this text. A missing or
+    empty text has neither. Repeated rows give repeated results. Up to ``SHARED_RUNS`` answers are sent to all
+    executors; more stay sharded and are joined to blocks of documents. Both give the same result.
     """
     df = df.select("doc_id", "lang", "text")
 
@@ -138,31 +172,37 @@ def perplexities(df: DataFrame, trusted: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(runs_of(part.column("text").to_pylist())[0], pa.string())], names=["run"])
 
     asked = df.select("text").mapInArrow(ask, "run string").distinct()
-    answers = stored(log_probabilities(count_runs(trusted), asked), "run-probabilities")
+    apart = F.array(*[F.col(f"logp{fold}").cast("float") for fold in range(FOLDS)]).alias("apart")
+    answers = stored(log_probabilities(count_runs(trusted), asked).select("run", "logp", apart), "run-probabilities")
     if answers.count() > SHARED_RUNS:
         return _scored_in_blocks(df, answers)
     table = answers.toArrow()
     names = np.array(table["run"].to_pylist(), dtype=f"<U{ORDER}")
     order = np.argsort(names)
-    shared = df.sparkSession.sparkContext.broadcast((names[order], table["logp"].to_numpy()[order]))
+    shared = df.sparkSession.sparkContext.broadcast((names[order], table["logp"].to_numpy()[order], _by_fold(table)[order]))
 
     def make():
-        known, logp = shared.value
+        known, logp, apart = shared.value
 
-        def score(texts: pa.Array):
+        def score(texts: pa.Array, folds: pa.Array):
             runs, numbers, lengths = runs_of(texts.to_pylist())
-            found = logp[np.searchsorted(known, np.array(runs, dtype=known.dtype))] if runs else np.empty(0)
-            return [_perplexity(found, numbers, lengths)]
+            at = np.searchsorted(known, np.array(runs, dtype=known.dtype))
+            return _both_perplexities(logp[at], apart[at], numbers, lengths, folds.to_numpy())
         return score
 
-    return with_columns(df, ["text"], [T.StructField("perplexity", T.DoubleType())], make).drop("text")
+    made = [T.StructField("perplexity", T.DoubleType()), T.StructField("unseen", T.DoubleType())]
+    return with_columns(df.select("*", _fold()), ["text", "fold"], made, make).drop("text", "fold")
+
+
+def _by_fold(answers: pa.Table) -> np.ndarray:
+    return answers["apart"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, FOLDS)
 
 
 def _scored_in_blocks(df: DataFrame, answers: DataFrame) -> DataFrame:
     """Each block of documents asks once for each of its runs and gets only these answers."""
     size = df.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     block = F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 50)), F.lit(math.ceil(size / BLOCK_BYTES) + 1))
-    placed = df.select(block.cast("int").alias("block"), "doc_id", "lang", "text")
+    placed = df.select(block.cast("int").alias("block"), "doc_id", "lang", "text", _fold())
 
     def ask(block: pa.Table) -> pa.Table:
         runs = runs_of(block["text"].to_pylist())[0]
@@ -170,21 +210,23 @@ def _scored_in_blocks(df: DataFrame, answers: DataFrame) -> DataFrame:
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         runs, numbers, lengths = runs_of(block["text"].to_pylist())
-        known = dict(zip(answers["run"].to_pylist(), answers["logp"].to_pylist()))
-        return pa.table({"doc_id": block["doc_id"], "lang": block["lang"],
-                         "perplexity": _perplexity(np.array([known[r] for r in runs], dtype=float), numbers, lengths)})
+        known = {run: row for row, run in enumerate(answers["run"].to_pylist())}
+        at = np.array([known[r] for r in runs], dtype=np.int64)
+        whole, unseen = _both_perplexities(answers["logp"].to_numpy()[at], _by_fold(answers)[at], numbers, lengths,
+                                           block["fold"].to_numpy())
+        return pa.table({"doc_id": block["doc_id"], "lang": block["lang"], "perplexity": whole, "unseen": unseen})
 
     asked = placed.groupBy("block").applyInArrow(ask, "block int, run string").join(answers, "run")
-    return (placed.groupBy("block").cogroup(asked.select("block", "run", "logp").groupBy("block"))
-            .applyInArrow(score, "doc_id long, lang string, perplexity double"))
+    return (placed.groupBy("block").cogroup(asked.select("block", "run", "logp", "apart").groupBy("block"))
+            .applyInArrow(score, "doc_id long, lang string, perplexity double, unseen double"))
 
 
 def judge_quality(df: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995) -> DataFrame:
     """``doc_id, lang, perplexity, threshold, kept`` for every row of ``df`` (``doc_id, lang, text`` and others).
 
     ``trusted_ids`` (``doc_id``) names the documents the model learns from. A document stays when its
-    perplexity is at most that of ``quantile`` of its language's trusted documents; a language without any, or a
-    missing one, uses the quantile over all. Empty and missing texts have nothing to learn from and don't stay.
+    perplexity is at most that of ``quantile`` of its language's trusted documents, each judged by a model that has not
+    seen it; a language without any, or a missing one, uses the quantile over all. Empty and missing texts have nothing to learn from and don't stay.
     Without trusted documents there is no threshold, and every other text stays.
     """
     docs = df.select(F.col("doc_id").cast("long"), "lang", "text")
@@ -192,9 +234,9 @@ def judge_quality(df: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995
     trusted = docs.join(trusted_ids, "doc_id", "left_semi")
     scored = stored(perplexities(docs, trusted), "perplexities")
     known = scored.join(trusted_ids, "doc_id", "left_semi")
-    limits = (known.groupBy(F.col("lang").alias("of")).agg(F.percentile_approx("perplexity", quantile, 10_000).alias("own"))
+    limits = (known.groupBy(F.col("lang").alias("of")).agg(F.percentile_approx("unseen", quantile, 10_000).alias("own"))
               .where("of is not null"))
-    overall = known.agg(F.percentile_approx("perplexity", quantile, 10_000)).first()[0]
+    overall = known.agg(F.percentile_approx("unseen", quantile, 10_000)).first()[0]
     threshold = F.coalesce("own", F.lit(overall).cast("double"))
     return (scored.join(F.broadcast(limits), F.col("lang") == F.col("of"), "left")
             .select("doc_id", "lang", "perplexity", threshold.alias("threshold"),

@@ -74,6 +74,13 @@ def test_quality_keeps_clean_documents(spark, sf001):
     assert got.count() == 1000 and rate[1] > 0.97 and rate[0] < 0.2
 
 
+def test_quality_keeps_good_documents_it_has_not_seen(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
+    good = labels.where("quality = 1").withColumn("seen", F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0)
+    new = quality.judge_quality(docs, good.where("seen")).join(good.where("not seen"), "doc_id")
+    assert new.agg(F.avg(F.col("kept").cast("int"))).first()[0] > 0.9
+
+
 @pytest.mark.parametrize("shared", [10**6, 0])
 def test_quality_on_odd_rows(spark, monkeypatch, shared):
     monkeypatch.setattr(quality, "SHARED_RUNS", shared)
