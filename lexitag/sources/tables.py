@@ -46,6 +46,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "topic_rulesets": _struct(("id", _S), ("owner_id", _S), ("name", _S), ("last_update", _TS),
                               ("expression", _S), ("schema_version", _S), ("is_active", T.BooleanType())),
     "query_embeddings": _struct(("query_text", _S), ("embedding", _VEC)),
+    "word_embeddings": _struct(("word", _S), ("embedding", _VEC)),
     "sentence_history": _struct(*TAGGED_FIELDS),
     "sentence_batch": _struct(*ENRICHED_FIELDS),
     "parsed_tokens": _struct(("source_id", _S), ("source", _S), ("sentence_pos", T.IntegerType()),
