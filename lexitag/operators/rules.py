@@ -14,15 +14,19 @@ from __future__ import annotations
 import datetime as dt
 import json
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lexitag.functions.shipping import ship_by_value
 from lexitag.functions.vectors import batch_dot, dot_literal
 from lexitag.operators.window import midnight
 
+ship_by_value(__name__)
+
 # Display label of each source as written in rules, and the tag stored in the sentence tables.
 SOURCE_TAGS = {"mentor note": "MENTOR", "enrollment note": "ENROLLMENT", "email": "EMAIL"}
 # Sentiment labels, from most negative to most positive.
@@ -62,20 +66,26 @@ def lemma_terms(value: Any) -> list[str]:
     return [t for t in terms if t]
 
 
+def _similarity_fields(leaf: Mapping) -> Mapping:
+    """The object with a Similarity leaf's text and threshold: packed as JSON in ``value``, else the leaf itself."""
+    packed = leaf.get("value")
+    try:
+        packed = json.loads(packed) if isinstance(packed, str) else packed
+    except (ValueError, RecursionError):
+        packed = None
+    return packed if isinstance(packed, Mapping) and isinstance(packed.get("text"), str) else leaf
+
+
+def similarity_text(leaf: Mapping) -> str | None:
+    """The text of a Similarity leaf, whatever its threshold."""
+    text = _similarity_fields(leaf).get("text")
+    return text if isinstance(text, str) else None
+
+
 def similarity_params(leaf: Mapping) -> tuple[str, float]:
-    """(text, threshold) from either the flat form or the JSON text packed in ``value``."""
-    if "text" in leaf:
-        text, threshold = leaf.get("text"), leaf.get("threshold")
-    else:
-        packed = leaf.get("value")
-        try:
-            inner = json.loads(packed) if isinstance(packed, str) else packed
-        except ValueError:
-            raise RuleError("Similarity value is not JSON") from None
-        if not isinstance(inner, Mapping):
-            raise RuleError("Similarity value must hold text and threshold")
-        text, threshold = inner.get("text"), inner.get("threshold")
-    if not isinstance(text, str) or not text:
+    """(text, threshold) from the JSON text packed in ``value``, which wins, or from the flat form."""
+    text, threshold = similarity_text(leaf), _similarity_fields(leaf).get("threshold")
+    if not text:
         raise RuleError("Similarity needs a text")
     if isinstance(threshold, bool):
         raise RuleError("Similarity threshold must be a number")
@@ -95,11 +105,8 @@ def similarity_texts(tree: Mapping) -> set[str]:
     def walk(node):
         if not isinstance(node, Mapping):
             return
-        if node.get("id") == "Similarity":
-            try:
-                out.add(similarity_params(node)[0])
-            except RuleError:
-                pass
+        if node.get("id") == "Similarity" and similarity_text(node) is not None:
+            out.add(similarity_text(node))
         children = node.get("rules")
         for child in children if isinstance(children, list) else []:
             walk(child)
@@ -108,6 +115,21 @@ def similarity_texts(tree: Mapping) -> set[str]:
     return out
 
 
+def rule_texts(expression: Column | str) -> Column:
+    """All Similarity texts in a column of saved rule trees. What is no JSON, or has no text, gives none."""
+    def texts(values: pd.Series) -> pd.Series:
+        found = []
+        for value in values:
+            try:
+                # half of a surrogate pair is no text that a table could hold
+                found.append(sorted({t.encode(errors="replace").decode() for t in similarity_texts(json.loads(value))}))
+            except (TypeError, ValueError, RecursionError):
+                found.append([])
+        return pd.Series(found, dtype=object)
+
+    return F.pandas_udf(texts, "array<string>")(expression)
+
+
 def _check_list(leaf: Mapping, vocabulary: Sequence[str]) -> list[str]:
     values = leaf.get("value")
     if not isinstance(values, list) or not values:
@@ -236,37 +258,52 @@ def vector_scorer(vectors: Mapping[str, Sequence[float]], column: str = "embeddi
     return score
 
 
-def compile_rule(tree: str | Mapping, similarity: SimilarityScore | None = None,
-                 validate: bool = True) -> Column:
-    """Compile a rule tree into a boolean Column over one enriched sentence row."""
+def compile_leaf(node: Mapping, similarity: SimilarityScore | None = None) -> Column:
+    """The condition of one valid leaf, with its own operator."""
+    kind, op = node["id"], node["operator"]
+    if kind == "Source":
+        cond = F.col("source").isin([SOURCE_TAGS[v] for v in node["value"]])
+    elif kind == "Sentiment":
+        cond = F.col("sentiment").isin(list(node["value"]))
+    elif kind == "Intent":
+        cond = F.col("intent_type").isin(list(node["value"]))
+    elif kind == "Lemma":
+        terms = F.array(*[F.lit(t) for t in lemma_terms(node["value"])])
+        cond = F.exists(F.col("lemma"), lambda x: F.coalesce(F.array_contains(terms, x), F.lit(False)))
+    elif kind == "Regex":
+        cond = F.col("sentence_text").rlike(node["value"])
+    elif kind == "Date":
+        day = dt.date.fromisoformat(str(node["value"]))
+        ts = midnight(day)
+        return F.col("createdatetime") > ts if op == "after" else F.col("createdatetime") < ts
+    else:
+        if similarity is None:
+            raise RuleError("a Similarity rule needs query vectors")
+        text, threshold = similarity_params(node)
+        score = similarity(text)
+        return score > F.lit(threshold) if op == "greater" else score < F.lit(threshold)
+    return ~cond if op in ("not_in", "not_match") else cond
+
+
+def leaves_of(tree: Mapping, path: tuple[int, ...] = ()) -> Iterator[tuple[tuple[int, ...], Mapping]]:
+    """Every leaf of a valid tree, with the positions in ``rules`` that lead to it."""
+    for place, node in enumerate(tree["rules"]):
+        if "id" in node:
+            yield (*path, place), node
+        else:
+            yield from leaves_of(node, (*path, place))
+
+
+def compile_rule(tree: str | Mapping, similarity: SimilarityScore | None = None, validate: bool = True,
+                 leaf: Callable[[Mapping], Column] | None = None) -> Column:
+    """Compile a rule tree into a boolean Column over one enriched sentence row.
+
+    ``leaf`` gives the condition of a leaf; by default it is compiled here.
+    """
     tree = parse_tree(tree)
     if validate:
         validate_tree(tree)
-
-    def leaf(node) -> Column:
-        kind, op = node["id"], node["operator"]
-        if kind == "Source":
-            cond = F.col("source").isin([SOURCE_TAGS[v] for v in node["value"]])
-        elif kind == "Sentiment":
-            cond = F.col("sentiment").isin(list(node["value"]))
-        elif kind == "Intent":
-            cond = F.col("intent_type").isin(list(node["value"]))
-        elif kind == "Lemma":
-            terms = F.array(*[F.lit(t) for t in lemma_terms(node["value"])])
-            cond = F.exists(F.col("lemma"), lambda x: F.coalesce(F.array_contains(terms, x), F.lit(False)))
-        elif kind == "Regex":
-            cond = F.col("sentence_text").rlike(node["value"])
-        elif kind == "Date":
-            day = dt.date.fromisoformat(str(node["value"]))
-            ts = midnight(day)
-            return F.col("createdatetime") > ts if op == "after" else F.col("createdatetime") < ts
-        else:
-            if similarity is None:
-                raise RuleError("a Similarity rule needs query vectors")
-            text, threshold = similarity_params(node)
-            score = similarity(text)
-            return score > F.lit(threshold) if op == "greater" else score < F.lit(threshold)
-        return ~cond if op in ("not_in", "not_match") else cond
+    leaf = leaf or (lambda node: compile_leaf(node, similarity))
 
     def walk(node) -> Column:
         if "id" in node:

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitag.functions.vectors import batch_dot
 from lexitag.operators.rules import (
-    RuleError, compile_rule, parse_tree, similarity_texts, topic_problem, vector_scorer,
+    RuleError, compile_leaf, compile_rule, leaves_of, parse_tree, similarity_texts, topic_problem, vector_scorer,
 )
 from lexitag.operators.search import load_query_vectors
 
@@ -93,25 +93,44 @@ def checked_active_topics(catalog: DataFrame, query_embeddings: DataFrame
     return parsed, vectors
 
 
+def _with_scores(sentences: DataFrame, trees: Sequence[Mapping], vectors: Mapping[str, Sequence[float]]
+                 ) -> tuple[DataFrame, Callable[[str], Column]]:
+    """Sentences with their scores for all Similarity texts of ``trees``, and a function that gives the score of a text."""
+    texts = sorted(set().union(*[similarity_texts(tree) for tree in trees]))
+    if texts:
+        sentences = sentences.select("*", batch_dot(F.col("embedding"), [vectors[t] for t in texts]).alias("__sims"))
+    return sentences, lambda text: F.get(F.col("__sims"), texts.index(text))
+
+
+def _leaf_key(leaf: Mapping) -> str:
+    return json.dumps(leaf, sort_keys=True)
+
+
+def with_conditions(sentences: DataFrame, trees: Sequence[Mapping], vectors: Mapping[str, Sequence[float]]
+                    ) -> tuple[DataFrame, Callable[[Mapping], Column]]:
+    """Sentences with the value of every distinct leaf of valid ``trees``, each evaluated once per row.
+
+    The values are in one array column, ``__conditions``; the returned function gives a leaf's place in it.
+    """
+    scored, score = _with_scores(sentences, trees, vectors)
+    leaves = {_leaf_key(leaf): leaf for tree in trees for _, leaf in leaves_of(tree)}
+    place = {key: i for i, key in enumerate(leaves)}
+    values = F.array(*[compile_leaf(leaf, score) for leaf in leaves.values()]).cast("array<boolean>")
+    return scored.select(*sentences.columns, values.alias("__conditions")), lambda leaf: F.get("__conditions", place[_leaf_key(leaf)])
+
+
 def tag_topics(sentences: DataFrame, topics: Sequence[tuple[str, Mapping]],
                vectors: Mapping[str, Sequence[float]] | None = None) -> DataFrame:
     """Add ``topics``: the names (ascending) of all topics whose rule is true for the row.
 
-    All rows are kept; no match, or no topics, gives an empty array.
+    All rows are kept; no match, or no topics, gives an empty array. Each tree stops at the first condition that
+    settles it, which takes half the time of evaluating every distinct condition first.
     """
     topics = sorted(topics, key=lambda t: t[0])
-    texts = sorted(set().union(*[similarity_texts(tree) for _, tree in topics])) if topics else []
-    index = {text: i for i, text in enumerate(texts)}
-    base = sentences
-    if texts:
-        vector_scorer(vectors or {})  # validates dimensions and rejects zero query vectors
-        base = sentences.select("*", batch_dot(F.col("embedding"), [vectors[t] for t in texts]).alias("__sims"))
-
-    def shared(text: str):
-        return F.get(F.col("__sims"), index[text])
-
+    vector_scorer(vectors or {})  # validates dimensions and rejects zero query vectors
+    base, score = _with_scores(sentences, [tree for _, tree in topics], vectors or {})
     if topics:
-        labels = [topic_label(name, compile_rule(tree, shared, validate=False)) for name, tree in topics]
+        labels = [topic_label(name, compile_rule(tree, score, validate=False)) for name, tree in topics]
         blocks = [F.array_compact(F.array(*labels[i:i + TOPIC_BLOCK])) for i in range(0, len(labels), TOPIC_BLOCK)]
         tags = F.concat(*blocks) if len(blocks) > 1 else blocks[0]
     else:
@@ -119,6 +138,51 @@ def tag_topics(sentences: DataFrame, topics: Sequence[tuple[str, Mapping]],
     return base.select(*sentences.columns, tags.alias("topics"))
 
 
+def condition_hits(sentences: DataFrame, catalog: DataFrame, query_embeddings: DataFrame) -> DataFrame:
+    """``topic_id, name, path, condition, condition_rows, topic_rows`` for each leaf of every valid topic of the catalog.
+
+    ``condition_rows`` counts the sentences for which the leaf alone is true, ``topic_rows`` those for which its whole
+    tree is. ``path`` has the positions that lead to the leaf. One scan serves all topics: a sentence gives the numbers of
+    the conditions and topics that are true for it, which are counted in each task before the shuffle.
+    """
+    rows = catalog.select("id", "name", "expression").collect()  # a settings table
+    vectors = load_query_vectors(query_embeddings, referenced_texts([(r["name"], r["expression"], True) for r in rows]))
+    topics = [(r["id"], r["name"], parse_tree(r["expression"])) for r in rows
+              if topic_problem(r["name"], r["expression"], set(vectors)) is None]
+    base, value = with_conditions(sentences, [tree for *_, tree in topics], vectors)
+    conditions, listed = {}, []
+    for number, (topic_id, name, tree) in enumerate(topics):
+        for path, leaf in leaves_of(tree):
+            place = conditions.setdefault(_leaf_key(leaf), (len(conditions), leaf))[0]
+            listed.append((topic_id, name, ".".join(map(str, path)), leaf["id"], f"c{place}", f"t{number}"))
+    spark = sentences.sparkSession
+    listing = spark.createDataFrame(listed, "topic_id string, name string, path string, condition string, c string, t string")
+    if not listed:
+        return listing.select("topic_id", "name", "path", "condition", *[F.lit(0).cast("long").alias(c) for c in ("condition_rows", "topic_rows")])
+    true = [topic_label(f"c{place}", value(leaf)) for place, leaf in conditions.values()]
+    true += [topic_label(f"t{i}", compile_rule(tree, validate=False, leaf=value)) for i, (*_, tree) in enumerate(topics)]
+    blocks = [F.array_compact(F.array(*true[i:i + TOPIC_BLOCK])) for i in range(0, len(true), TOPIC_BLOCK)]
+    counts = base.select(F.explode(F.concat(*blocks)).alias("what")).groupBy("what").agg(F.count(F.lit(1)).alias("n"))
+    found = {r["what"]: r["n"] for r in counts.collect()}  # one number for each condition and topic
+    return spark.createDataFrame([(*row[:4], found.get(row[4], 0), found.get(row[5], 0)) for row in listed],
+                                 "topic_id string, name string, path string, condition string, condition_rows long, topic_rows long")
+
+
+def new_hits(history: DataFrame, batch: DataFrame, topics: Sequence[tuple[str, Mapping]],
+             vectors: Mapping[str, Sequence[float]]) -> DataFrame:
+    """``name`` of each topic that a document of ``batch`` raises and no ``history`` row of that document does.
+
+    The other columns are those of the raising sentence with the lowest position. Of the history, only documents of the
+    batch are tagged. Tagged rows are narrow, and each task keeps one sentence per topic and document before the shuffle.
+    """
+    shown = ["sentence_pos", "createdatetime", "person_id", "sentence_text"]
+    first = (tag_topics(batch, topics, vectors).select(F.explode("topics").alias("name"), *DOC_KEY, *shown)
+             .groupBy("name", *DOC_KEY).agg(F.min(F.struct(*shown)).alias("first")))
+    old = history.join(batch.select(*DOC_KEY).distinct(), list(DOC_KEY), "left_semi")
+    raised = tag_topics(old.drop("topics"), topics, vectors).select(F.explode("topics").alias("name"), *DOC_KEY).distinct()
+    return first.join(raised, ["name", *DOC_KEY], "left_anti").select("name", *DOC_KEY, "first.*")
+
+
 def merge_sentence_history(history: DataFrame, batch: DataFrame) -> DataFrame:
     """Distinct batch rows plus history rows of documents the batch does not touch.
 

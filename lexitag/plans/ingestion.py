@@ -155,22 +155,22 @@ def daily_ingest(spark: SparkSession, tables_dir: str, day=EXAMPLE_DAY, target:
 
 
 PROGRESS = ("start date, `end` date, n int, range_no int, range_start date, range_end date, "
-            "finished_at timestamp_ntz")
+            "finished_at timestamp_ntz, version string")
 
 
-def _completed_ranges(spark, progress: str, start, end, n) -> set[int]:
+def _completed_ranges(spark, progress: str, start, end, n, version: str) -> set[int]:
     if not path_exists(spark, progress):
         return set()
-    done = (spark.read.parquet(progress)
+    done = (spark.read.schema(PROGRESS).parquet(progress)
             .where((F.col("start") == F.lit(as_date(start))) & (F.col("end") == F.lit(as_date(end)))
-                   & (F.col("n") == n))
+                   & (F.col("n") == n) & (F.coalesce("version", F.lit("")) == version))
             .select("range_no").distinct().collect())
     return {r[0] for r in done}
 
 
 def run_backfill(spark: SparkSession, tables_dir: str, target: str, start=BACKFILL_START, end=BACKFILL_END,
                  n: int = BACKFILL_RANGES, max_ranges: int | None = None, progress: str | None = None,
-                 prepare: Callable[[DataFrame], DataFrame] = lambda sentences: sentences) -> list[int]:
+                 prepare: Callable[[DataFrame], DataFrame] = lambda sentences: sentences, version: str = "") -> list[int]:
     """Backfill ``start..end`` into ``target`` one range at a time; returns the ranges run now.
 
     Finished ranges are recorded in ``progress`` (``target + '_ranges'`` by default). A fresh
@@ -178,10 +178,11 @@ def run_backfill(spark: SparkSession, tables_dir: str, target: str, start=BACKFI
     replaces the partition of the first unfinished range, dropping any partial output. A backfill
     whose ranges are all finished starts afresh.
     ``max_ranges`` bounds how many ranges this call runs. ``prepare`` turns each range's sentences into the rows
-    to write, for example by enriching them.
+    to write, for example by enriching them. ``version`` names what ``prepare`` uses, such as a model: ranges that were
+    finished under another version are not kept, so versions never mix.
     """
     progress = progress or f"{target.rstrip('/')}_ranges"
-    done = _completed_ranges(spark, progress, start, end, n)
+    done = _completed_ranges(spark, progress, start, end, n, version)
     if not done or len(done) == n:
         done = set()
         write_overwrite(spark.createDataFrame([], PROGRESS), progress)
@@ -195,7 +196,7 @@ def run_backfill(spark: SparkSession, tables_dir: str, target: str, start=BACKFI
         msgs, obs = _count_by_source(messages(spark, tables_dir, lo, hi, "backfill"), f"backfill_{k}")
         write_partition(prepare(G.message_sentences(msgs)), target, "range_no", k)
         record = spark.createDataFrame(
-            [(as_date(start), as_date(end), n, k, lo, hi, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+            [(as_date(start), as_date(end), n, k, lo, hi, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), version)],
             PROGRESS)
         write_append(record, progress)
         log.info("backfill range %d (%s..%s): messages per source %s", k, lo, hi, obs.get)

@@ -171,6 +171,26 @@ def topic_tag_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("kept", "added", "removed")]))
 
 
+def topic_condition_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History sentences that each single condition of every valid topic selects, beside those of the whole topic."""
+    return T.condition_hits(*[read_table(spark, tables_dir, name) for name in ("sentence_history", "topic_rulesets", "query_embeddings")])
+
+
+def new_topic_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents of the batch that raise an active topic which their stored version did not, with the first sentence that does."""
+    catalog = read_table(spark, tables_dir, "topic_rulesets")
+    topics, vectors = T.checked_active_topics(catalog, read_table(spark, tables_dir, "query_embeddings"))
+    owners = active_owners(catalog)
+    return T.new_hits(_history_or_empty(spark, tables_dir), read_table(spark, tables_dir, "sentence_batch"), topics, vectors).join(
+        F.broadcast(owners), "name").select("name", "owner_id", "source", "source_id", "sentence_pos", "createdatetime", "person_id",
+                                            "sentence_text")
+
+
+def active_owners(catalog: DataFrame) -> DataFrame:
+    """Name and owner of each active topic."""
+    return catalog.where("is_active").select("name", "owner_id")
+
+
 def export_serving_copy(spark: SparkSession, tables_dir: str, target: str | None = None,
                         tagged: str | None = None) -> DataFrame:
     """Fully refresh the serving copy from the refreshed rows; empty input leaves it untouched.

@@ -39,6 +39,17 @@ def write_append(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt
     writer.save(path)
 
 
+def write_bucketed(df: DataFrame, name: str, path: str, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Write ``df`` to ``path`` as catalog table ``name``, in ``buckets`` by ``keys`` and sorted in each.
+
+    Tables with the same keys and number of buckets join on these keys without a shuffle. Rows are brought together by
+    bucket first, so that every bucket is one file. Both the name and the path must be new.
+    """
+    placed = df.repartition(buckets, *keys)
+    placed.write.format("parquet").option("path", path).bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
     """Point catalog table ``name`` (``table`` or ``database.table``) at ``path``; old data files stay.
 

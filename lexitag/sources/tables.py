@@ -51,6 +51,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "sentence_batch": _struct(*ENRICHED_FIELDS),
     "parsed_tokens": _struct(("source_id", _S), ("source", _S), ("sentence_pos", T.IntegerType()),
                              ("tokens", T.ArrayType(TOKEN))),
+    "history_tokens": _struct(("source_id", _S), ("source", _S), ("sentence_pos", T.IntegerType()),
+                              ("tokens", T.ArrayType(TOKEN))),
     "labelled_sentences": _struct(("id", _S), ("intent_type", _S), ("sentence_text", _S)),
     "intent_scores": _struct(("id", _S), ("label", _S), ("logits", T.ArrayType(T.DoubleType()))),
 }
