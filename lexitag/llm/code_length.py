@@ -38,7 +38,7 @@ SHARED_ORDER = 2
 #: Marks the end of a text, and fills the context of its first bytes. No word holds it.
 END = b"\n"
 #: Bytes of text in a block, and those looked at together.
-BLOCK_BYTES, SLICE_BYTES = 50_000_000, 4_000_000
+BLOCK_BYTES, SLICE_BYTES = 30_000_000, 2_000_000
 #: Distinct grams or words that a counting task holds before it passes them on.
 HELD = 4_000_000
 #: Blocks whose questions meet in one task per shard.
@@ -107,6 +107,12 @@ class Contexts:
         if lower is not None and len(first):
             self.excluded = np.add.reduceat(lower[1][np.searchsorted(lower[0], shorter(grams))], first)
 
+    @classmethod
+    def restored(cls, fields: dict[str, np.ndarray]) -> Contexts:
+        level = cls.__new__(cls)
+        vars(level).update(fields)
+        return level
+
     @staticmethod
     def place(names: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the asked names are in an ordered array, and which of them it has."""
@@ -285,7 +291,8 @@ def code_lengths(df: DataFrame, learned: Column) -> DataFrame:
                                                                             lambda a, n: a + n))).first()
     near = model.select("grams").mapInArrow(_near_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     near = near.toArrow().sort_by("gram")  # at most 256 ** 3 rows
-    shared = spark.sparkContext.broadcast(context_trie(near["gram"].to_numpy(), near["n"].to_numpy(), SHARED_ORDER, []))
+    shared = context_trie(near["gram"].to_numpy(), near["n"].to_numpy(), SHARED_ORDER, [])
+    shared = spark.sparkContext.broadcast([vars(level) for level in shared])  # plain values, for executors without this package
     n_words, n_tokens, n_ends = n_words or 0, n_tokens or 0, docs.where("learned").count()
 
     placed = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block"), "*")
@@ -299,7 +306,7 @@ def code_lengths(df: DataFrame, learned: Column) -> DataFrame:
 
     def answer(model: pa.Table, asked: pa.Table) -> pa.Table:
         grams, counts = (model[c].combine_chunks().flatten().to_numpy() for c in ("grams", "counts"))
-        trie = context_trie(grams, counts, ORDER, shared.value)
+        trie = context_trie(grams, counts, ORDER, [Contexts.restored(level) for level in shared.value])
         known = dict(zip(model["words"].combine_chunks().flatten().to_pylist(),
                          model["word_counts"].combine_chunks().flatten().to_pylist()))
         logs, seen = [], []
