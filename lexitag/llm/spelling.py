@@ -80,20 +80,24 @@ def near_words(words: DataFrame) -> DataFrame:
 
     def make():
         def choose(column: pa.Array):
-            prefixes, chosen = [], []
+            prefixes, chosen, letters = [], [], []
             for word in column.to_pylist():
+                letters.append(sum({1 << ord(c) % 61 for c in word}))
                 ordered = grams_by_rarity(word, ranks.value)
                 prefixes.append(prefix_places(ordered))
                 inside = set(prefixes[-1])
                 chosen.append(pivots(g for g in ordered if g[1] in inside))
-            return [pa.array(prefixes, pa.list_(pa.int32())), pa.array(chosen, pa.list_(pa.int32()))]
+            return [pa.array(prefixes, pa.list_(pa.int32())), pa.array(chosen, pa.list_(pa.int32())), pa.array(letters, pa.int64())]
         return choose
 
     numbers = T.ArrayType(T.IntegerType())
-    signed = stored(with_columns(words, ["word"], [T.StructField("prefix", numbers), T.StructField("pivots", numbers)], make), "grams")
-    asked = signed.select("word", F.explode(_sides(F.col("word"), "pivots")).alias("part"))
-    index = signed.select(F.col("word").alias("near"), F.explode(_sides(F.col("word"), "prefix")).alias("part"))
-    found = (asked.join(index, "part").where(F.abs(F.length("word") - F.length("near")) <= 1)
+    made = [T.StructField("prefix", numbers), T.StructField("pivots", numbers), T.StructField("letters", T.LongType())]
+    signed = stored(with_columns(words, ["word"], made, make), "grams")
+    asked = signed.select("word", "letters", F.explode(_sides(F.col("word"), "pivots")).alias("part"))
+    index = signed.select(F.col("word").alias("near"), F.col("letters").alias("near_letters"),
+                          F.explode(_sides(F.col("word"), "prefix")).alias("part"))
+    # one edit takes one letter away and brings one, so a cheap look at the sets of letters spares most comparisons
+    found = (asked.join(index, "part").where(F.bit_count(F.col("letters").bitwiseXOR(F.col("near_letters"))) <= 2)
              .where(F.levenshtein("word", "near", 1) == 1).select("word", "near"))
     return found.union(found.select("near", "word")).distinct()
 
