@@ -38,7 +38,7 @@ SHARED_ORDER = 2
 #: Marks the end of a text, and fills the context of its first bytes. No word holds it.
 END = b"\n"
 #: Bytes of text in a block, and those looked at together.
-BLOCK_BYTES, SLICE_BYTES = 30_000_000, 2_000_000
+BLOCK_BYTES, SLICE_BYTES = 24_000_000, 2_000_000
 #: Distinct grams or words that a counting task holds before it passes them on.
 HELD = 4_000_000
 #: Blocks whose questions meet in one task per shard.
