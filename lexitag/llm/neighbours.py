@@ -47,33 +47,41 @@ class VantageTree:
         return (far, distance[near].max(), distance[rest].min(), self._build(rows[near], leaf),
                 self._build(rows[rest], leaf))
 
-    def search(self, queries: np.ndarray, k: int, relax: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and distances of the ``k`` nearest points found for each query (-1 and inf where there are fewer)."""
-        best = np.full((len(queries), k), np.inf)
+    def search(self, queries: np.ndarray, k: int, relax: float = 1.0) -> np.ndarray:
+        """Rows of the ``k`` points with the largest inner product for each query; ties go to the earlier row.
+
+        All points must have the same length. Where there are fewer than ``k``, the rest is -1.
+        """
+        best = np.full((len(queries), k), -np.inf)
         rows = np.full((len(queries), k), -1)
+        length = np.linalg.norm(self.points[:1])
+        squares = (queries * queries).sum(axis=1) + length ** 2
+        slack = 1e-7 + 1e-12 * length  # for rounding
 
         def visit(node, asked: np.ndarray) -> None:
             if not len(asked):
                 return
             if isinstance(node, np.ndarray):
-                q, p = queries[asked], self.points[node]
-                squares = (q * q).sum(1)[:, None] + (p * p).sum(1)[None, :] - 2 * q @ p.T
-                all_d = np.concatenate([best[asked], np.sqrt(np.maximum(squares, 0))], axis=1)
-                all_r = np.concatenate([rows[asked], np.broadcast_to(node, squares.shape)], axis=1)
-                top = np.argpartition(all_d, k - 1, axis=1)[:, :k]
-                best[asked], rows[asked] = np.take_along_axis(all_d, top, 1), np.take_along_axis(all_r, top, 1)
+                scores = np.concatenate([best[asked], queries[asked] @ self.points[node].T], axis=1)
+                found = np.concatenate([rows[asked], np.broadcast_to(node, (len(asked), len(node)))], axis=1)
+                top = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+                least = np.take_along_axis(scores, top, 1).min(axis=1)
+                tied = np.flatnonzero((scores >= least[:, None]).sum(axis=1) > k)
+                top[tied] = np.lexsort((found[tied], -scores[tied]), axis=1)[:, :k]
+                best[asked], rows[asked] = np.take_along_axis(scores, top, 1), np.take_along_axis(found, top, 1)
                 return
             point, inner_end, outer_start, inner, outer = node
             distance = np.linalg.norm(queries[asked] - self.points[point], axis=1)
             inside = distance < (inner_end + outer_start) / 2
             visit(inner, asked[inside])
             visit(outer, asked[~inside])
-            reach = best[asked].max(axis=1) / relax + 1e-7  # the least distance beyond which a half is skipped
+            # the distance of a point with the least score that still counts: beyond it, a half is skipped
+            reach = np.sqrt(np.maximum(squares[asked] - 2 * best[asked].min(axis=1), 0)) / relax + slack
             visit(outer, asked[inside & (outer_start - distance <= reach)])
             visit(inner, asked[~inside & (distance - inner_end <= reach)])
 
         visit(self.root, np.arange(len(queries)))
-        return rows, best
+        return rows
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -95,10 +103,12 @@ def _search_shard(k: int, relax: float, longest: float):
         new = np.r_[True, (points[1:] != points[:-1]).any(axis=1)]
         start = np.flatnonzero(new)
         size = np.diff(np.r_[start, len(ids)])
+        by_id = np.argsort(ids[start], kind="stable")  # so that ties go to the smaller id
+        start, size = start[by_id], size[by_id]
         distinct = points[start]
         lift = np.sqrt(np.maximum(longest ** 2 - (distinct ** 2).sum(1), 0))
         tree = VantageTree(np.column_stack([distinct, lift]))
-        found, _ = tree.search(np.column_stack([asking, np.zeros(len(asking))]), min(k + 1, len(distinct)), relax)
+        found = tree.search(np.column_stack([asking, np.zeros(len(asking))]), min(k + 1, len(distinct)), relax)
         out_q, out_v, out_s = [], [], []
         for query, vector, near in zip(asked, asking, found):
             near = near[near >= 0]
