@@ -144,7 +144,8 @@ def learn_lexicon(labelled: DataFrame, text: str = "text", label: str = "toxic",
     """Learn weights, exception phrases and the scale of the score from texts labelled 0 or 1.
 
     Terms are whole words and word beginnings of 4 to 8 letters found in at least ``least_documents`` toxic
-    texts. Rows without a label are ignored; without any toxic text the lexicon is empty and scores are low.
+    texts. Rows without a label are ignored; without any toxic text the lexicon is empty and scores are low. The scale is
+    fitted only where both labels occur.
     """
     rows = labelled.select(labelled[text].alias("text"), labelled[label].cast("int").alias("label")).where("label in (0, 1)")
     total = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
@@ -190,7 +191,8 @@ def learn_lexicon(labelled: DataFrame, text: str = "text", label: str = "toxic",
             yield pa.RecordBatch.from_arrays([pa.array(made, pa.float64()), batch.column("label")], names=["x", "y"])
 
     points = rows.mapInArrow(densities, "x double, y int").groupBy("x", "y").count().collect()
-    lexicon.scale = _fit_scale(np.array([(p["x"], p["y"], p["count"]) for p in points], dtype=float).reshape(-1, 3))
+    if toxic and clean:
+        lexicon.scale = _fit_scale(np.array([(p["x"], p["y"], p["count"]) for p in points], dtype=float).reshape(-1, 3))
     return lexicon
 
 
@@ -212,10 +214,10 @@ def score_toxicity(df: DataFrame, lexicon: Lexicon, text: str = "text", output:
     A missing or empty text scores like one without matches. Rows are independent, other columns pass through,
     and a column already named ``output`` is replaced.
     """
-    shared = df.sparkSession.sparkContext.broadcast(lexicon)
+    shared = df.sparkSession.sparkContext.broadcast(lexicon.__getstate__())  # plain values, for executors without this package
 
     def make():
-        own = shared.value
+        own = Lexicon(*shared.value)
         return lambda texts: [pa.array([own.score(t) for t in texts.to_pylist()], pa.float64())]
 
     return with_columns(df, [text], [T.StructField(output, T.DoubleType())], make)
