@@ -219,29 +219,40 @@ def encode_pieces(df: DataFrame, model: str, text: str = "text", output: str = "
     A missing or empty text has no ids. Rows are independent, other columns pass through, and a column already
     named ``output`` is replaced.
     """
-    content = df.sparkSession.sparkContext.broadcast(read_small_file(df.sparkSession, model))
+    shared = _shared_encoder(df.sparkSession, model)
 
     def make():
-        encoder = PieceEncoder(content.value)
+        encoder = _encoder(shared)
+        return lambda texts: [_id_lists(encoder.encode(texts.to_pylist()))]
 
-        def encode(texts: pa.Array):
-            made = encoder.encode(texts.to_pylist())
-            offsets = np.zeros(len(made) + 1, dtype=np.int32)
-            np.cumsum([len(m) for m in made], out=offsets[1:])
-            values = np.concatenate(made) if made else np.empty(0, dtype=np.int32)
-            return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(np.int32)))]
+    return with_columns(df, [text], [T.StructField(output, T.ArrayType(T.IntegerType()))], make)
 
-        return encode
 
-    return with_columns(df, [text], [T.StructField(output, T.ArrayType(T.IntegerType()))], make)
+def _shared_encoder(spark: SparkSession, model: str):
+    """The model for all executors, in a dictionary that a worker process keeps between its tasks."""
+    return spark.sparkContext.broadcast({"model": read_small_file(spark, model)})
+
+
+def _encoder(shared) -> PieceEncoder:
+    """This process's encoder, with the words that it has solved."""
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = PieceEncoder(shared.value["model"])
+    return shared.value["encoder"]
+
+
+def _id_lists(made: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.zeros(len(made) + 1, dtype=np.int32)
+    np.cumsum([len(m) for m in made], out=offsets[1:])
+    values = np.concatenate(made) if made else np.empty(0, dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(np.int32)))
 
 
 def decode_pieces(df: DataFrame, model: str, ids: str = "piece_ids", output: str = "decoded") -> DataFrame:
     """Add the text that ``ids`` stand for; a missing list gives an empty text, a missing id nothing."""
-    content = df.sparkSession.sparkContext.broadcast(read_small_file(df.sparkSession, model))
+    shared = _shared_encoder(df.sparkSession, model)
 
     def make():
-        encoder = PieceEncoder(content.value)
+        encoder = _encoder(shared)
         return lambda column: [pa.array(encoder.decode(column), pa.string())]
 
     return with_columns(df, [ids], [T.StructField(output, T.StringType())], make)
@@ -256,8 +267,21 @@ def document_pieces(spark: SparkSession, tables_dir: str, model: str | None = No
 
 
 def pieces_of(docs: DataFrame, model: str | None = None) -> DataFrame:
-    """``doc_id, n_pieces, restored, piece_ids`` for each row of ``docs``."""
-    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    decoded = decode_pieces(encode_pieces(docs.select("doc_id", "text"), model), model)
-    return decoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"),
-                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"), "piece_ids")
+    """``doc_id, n_pieces, restored, piece_ids`` for each row of ``docs``.
+
+    One pass encodes and decodes, so that each task needs one encoder.
+    """
+    shared = _shared_encoder(docs.sparkSession, model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+    def make():
+        encoder = _encoder(shared)
+
+        def both(texts: pa.Array):
+            ids = _id_lists(encoder.encode(texts.to_pylist()))
+            return [pc.equal(pa.array(encoder.decode(ids), pa.string()), pc.fill_null(texts, "")), ids]
+
+        return both
+
+    made = [T.StructField("restored", T.BooleanType()), T.StructField("piece_ids", T.ArrayType(T.IntegerType()))]
+    coded = with_columns(docs.select("doc_id", "text"), ["text"], made, make)
+    return coded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "restored", "piece_ids")
