@@ -6,7 +6,7 @@ first, second, third ... character. Questions about truncation ("how many tokens
 array look-ups that need no tokenizer.
 
 The counts come from dynamic programming over prefixes: the encoding of a prefix is the encoding of
-a shorter prefix plus one piece, and exactly one piece fits. Words repeat, so each task keeps the
+a shorter prefix plus one piece, and exactly one piece fits. Words repeat, so each worker process keeps the
 counts of words it has met in a bounded memory.
 """
 
@@ -86,7 +86,7 @@ class PrefixCounter:
 
         Every prefix is solved once: words that begin alike share the stored solutions.
         """
-        if word.isascii():
+        if word.isascii() and word.isprintable():
             text, cuts = word, None
         else:
             text = "".join([self.letters[b] for b in word.encode()])
@@ -120,6 +120,8 @@ class PrefixCounter:
                 break
         while not ended:
             start += 1
+            if start >= end:
+                raise ValueError(f"the vocabulary has no piece for the end of {text[:end]!r}")
             if text[start:end] in final and fits[states[start][0], text[start:end] + END]:
                 ended = states[start][1] + 1
         return piece, count, ended
@@ -193,10 +195,14 @@ def prefix_token_counts(df: DataFrame, vocabulary: str, text: str = "text",
     Rows are independent: repeated rows, ties and other columns stay as they are, and a column
     already named ``output`` is replaced.
     """
-    spec = df.sparkSession.sparkContext.broadcast(read_small_file(df.sparkSession, vocabulary))
+    # a worker process keeps the dictionary between its tasks, and with it the words that it has solved
+    shared = df.sparkSession.sparkContext.broadcast({"vocabulary": read_small_file(df.sparkSession, vocabulary)})
 
     def make():
-        counter = PrefixCounter(spec.value)
+        memory = shared.value
+        if "counter" not in memory:
+            memory["counter"] = PrefixCounter(memory["vocabulary"])
+        counter = memory["counter"]
 
         def count(texts: pa.Array):
             made = [counter.document(t) for t in texts.to_pylist()]
