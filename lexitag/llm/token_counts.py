@@ -36,7 +36,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 END = "</w>"
 #: Space-free stretches of text whose counts a task remembers at least.
-CACHE_SIZE = 400_000
+CACHE_SIZE = 550_000
 
 
 def read_small_file(spark: SparkSession, path: str) -> bytes:
