@@ -219,3 +219,19 @@ def train_intent_model(fit: DataFrame, holdout: DataFrame, candidates: Sequence
         fit_x.unpersist()
         hold_x.unpersist()
     return PipelineModel(stages=[*features.stages, best]), history
+
+
+def sentences_to_label(sentences: DataFrame, labelled: DataFrame, k: int = 200) -> DataFrame:
+    """For each predicted intent, the ``k`` sentences with the lowest score, as the next ones that people should label.
+
+    A text that has a label already is left out, and each text is listed once, where its score is lowest. Texts are compared
+    exactly. Repeats are settled in each task before texts are brought together, and ranking sees at most ``k`` rows per task and intent.
+    """
+    order = ["intent_score", "source", "source_id", "sentence_pos"]
+    scored = sentences.where(F.col("intent_score").isNotNull() & ~F.isnan("intent_score"))
+    first = scored.groupBy("sentence_text").agg(F.min(F.struct(*order, "intent_type")).alias("first"))
+    known = labelled.where("intent_type is not null").select("sentence_text")
+    ranked = first.join(known, "sentence_text", "left_anti").select("first.*", "sentence_text").withColumn(
+        "rank", F.row_number().over(Window.partitionBy("intent_type").orderBy(*order)))
+    return ranked.where(F.col("rank") <= k).select("intent_type", "rank", "source", "source_id", "sentence_pos", "sentence_text",
+                                                   "intent_score")

@@ -204,3 +204,18 @@ SELECT CAST(least(512, floor(quantile_cont(len(regexp_extract_all(sentence_text,
        CAST(count(*) AS BIGINT) AS rows
 FROM d
 """
+
+
+def sentences_to_label(spark: SparkSession, tables_dir: str, k: int = 200) -> DataFrame:
+    """History sentences that the intent classifier is least sure of, for people to label next."""
+    return TR.sentences_to_label(read_table(spark, tables_dir, "sentence_history"), read_table(spark, tables_dir, "labelled_sentences"), k)
+
+
+SENTENCES_TO_LABEL_SQL = """
+WITH c AS (SELECT *, row_number() OVER (PARTITION BY sentence_text ORDER BY intent_score, source, source_id, sentence_pos) AS nth
+           FROM sentence_history h WHERE intent_score IS NOT NULL AND NOT isnan(intent_score)
+           AND NOT EXISTS (FROM labelled_sentences l WHERE l.intent_type IS NOT NULL AND l.sentence_text = h.sentence_text))
+SELECT intent_type, CAST(row_number() OVER (PARTITION BY intent_type ORDER BY intent_score, source, source_id, sentence_pos) AS INTEGER)
+       AS rank, source, source_id, sentence_pos, sentence_text, intent_score
+FROM c WHERE nth = 1 QUALIFY rank <= 200
+"""
