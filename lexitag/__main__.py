@@ -14,7 +14,7 @@ import argparse
 import importlib
 import sys
 
-PLAN_MODULES = ("ingestion", "search", "tagging", "enrichment", "updates", "training", "streams")
+PLAN_MODULES = ("ingestion", "search", "tagging", "enrichment", "updates", "training", "streams", "history", "monthly")
 
 
 def find_job(name: str):
