@@ -173,13 +173,14 @@ def perplexities(df: DataFrame, trusted: DataFrame) -> DataFrame:
 
     asked = df.select("text").mapInArrow(ask, "run string").distinct()
     apart = F.array(*[F.col(f"logp{fold}").cast("float") for fold in range(FOLDS)]).alias("apart")
-    answers = stored(log_probabilities(count_runs(trusted), asked).select("run", "logp", apart), "run-probabilities")
+    answers = stored(log_probabilities(count_runs(trusted), asked).select("run", F.col("logp").cast("float"), apart), "run-probabilities")
     if answers.count() > SHARED_RUNS:
         return _scored_in_blocks(df, answers)
     table = answers.toArrow()
-    names = np.array(table["run"].to_pylist(), dtype=f"<U{ORDER}")
+    names = np.concatenate([_names(chunk) for chunk in table["run"].chunks] or [_names(pa.array([], pa.string()))])
     order = np.argsort(names)
     shared = df.sparkSession.sparkContext.broadcast((names[order], table["logp"].to_numpy()[order], _by_fold(table)[order]))
+    del table, names, order
 
     def make():
         known, logp, apart = shared.value
@@ -194,6 +195,11 @@ def perplexities(df: DataFrame, trusted: DataFrame) -> DataFrame:
     return with_columns(df.select("*", _fold()), ["text", "fold"], made, make).drop("text", "fold")
 
 
+def _names(runs: pa.Array) -> np.ndarray:
+    """Runs, which all have ``ORDER`` characters, as text of fixed width: a third of the memory of as many Python strings."""
+    return np.frombuffer("".join(runs.to_pylist()).encode("utf-32-le", "surrogatepass"), dtype=f"<U{ORDER}")
+
+
 def _by_fold(answers: pa.Table) -> np.ndarray:
     return answers["apart"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, FOLDS)
 
@@ -230,7 +236,8 @@ def judge_quality(df: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995
     Without trusted documents there is no threshold, and every other text stays.
     """
     docs = df.select(F.col("doc_id").cast("long"), "lang", "text")
-    trusted_ids = trusted_ids.select("doc_id").where("doc_id is not null").distinct()
+    # written first, so that Spark knows its size: a small list goes to the texts, and they are shuffled only for a large one
+    trusted_ids = stored(trusted_ids.select(F.col("doc_id").cast("long")).where("doc_id is not null").distinct(), "trusted")
     trusted = docs.join(trusted_ids, "doc_id", "left_semi")
     scored = stored(perplexities(docs, trusted), "perplexities")
     known = scored.join(trusted_ids, "doc_id", "left_semi")
