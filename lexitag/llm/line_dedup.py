@@ -2,7 +2,8 @@
 
 Each document is exploded into the distinct keys of its lines. Counting documents per hashed key
 shuffles one small row per key and task, because counts are combined before the shuffle. Only keys
-found in enough documents are joined back, and a document's other lines are put together by position.
+found in enough documents are joined to the lines, which gives each document the positions it loses. Its other
+lines are put together by position. The work grows in line with a document's length, however often its lines repeat.
 """
 
 from __future__ import annotations
@@ -42,26 +43,30 @@ def drop_repeated_lines(df: DataFrame, text: str = "text", doc_id: str = "doc_id
     def lines(column: Column) -> Column:
         return F.split(F.coalesce(column, F.lit("")), "\n", -1)
 
-    def long_keys(column: Column) -> Column:
-        return F.filter(F.transform(lines(column), line_key), lambda key: F.char_length(key) >= min_length)
-
-    hashes = F.array_distinct(F.transform(long_keys(df[text]), key_hash))
-    keys = stored(df.select(df[doc_id].alias("doc"), F.explode(hashes).alias("key"))
-                  .select("doc", "key.a", "key.b"), "line-keys")
+    keys = F.transform(lines(df[text]), line_key)
+    # distinct texts are found by hashing, distinct structs by comparing all pairs: so drop repeats before hashing keys
+    distinct = F.array_distinct(F.filter(keys, lambda key: F.char_length(key) >= min_length))
     # stored, so that the join below can split the rows of a very common line
-    repeated = stored(keys.groupBy("a", "b").agg(F.count(F.lit(1)).alias("documents"), F.max("doc").alias("owner"))
+    repeated = stored(df.select(df[doc_id].alias("doc"), F.explode(F.transform(distinct, key_hash)).alias("key"))
+                      .groupBy("key.a", "key.b").agg(F.count(F.lit(1)).alias("documents"), F.max("doc").alias("owner"))
                       .where(F.col("documents") >= min_documents).drop("documents"), "repeated-lines")
-    lost = (keys.join(repeated, ["a", "b"]).where(~F.col("doc").eqNullSafe(F.col("owner")))
-            .groupBy(F.col("doc").alias("__doc")).agg(F.collect_set(F.struct("a", "b")).alias("__lost")))
-
-    joined = df.join(lost, df[doc_id].eqNullSafe(lost["__doc"]), "left")
-    stays = F.filter(lines(df[text]), lambda line: ~F.array_contains(F.col("__lost"), key_hash(line_key(line))))
-    parts = F.when(F.col("__lost").isNull(), lines(df[text])).otherwise(stays)
-    others = [df[c] for c in df.columns if c.lower() not in ("n_lines", "n_dropped", text.lower())]
-    n_lines = F.size(lines(df[text])).cast("long")
-    return (joined.select(*others, parts.alias("__parts"), n_lines.alias("n_lines"))
-            .select(*[c for c in df.columns if c.lower() not in ("n_lines", "n_dropped", text.lower())],
-                    F.array_join("__parts", "\n").alias(text), "n_lines",
+    version = F.xxhash64(df[text])  # rows that share an id can have different texts, and so other positions
+    # selected first: beside the explode, the hash would be worked out again for every line
+    placed = (df.select(df[doc_id].alias("doc"), version.alias("version"), keys.alias("keys"))
+              .select("doc", "version", F.posexplode("keys").alias("at", "key"))
+              .where(F.char_length("key") >= min_length).select("doc", "version", "at", key_hash(F.col("key")).alias("key"))
+              .select("doc", "version", "at", "key.a", "key.b"))
+    lost = (placed.join(repeated, ["a", "b"]).where(~F.col("doc").eqNullSafe(F.col("owner")))
+            .groupBy(F.col("doc").alias("__doc"), F.col("version").alias("__version")).agg(F.collect_set("at").alias("__lost")))
+
+    joined = df.join(lost, df[doc_id].eqNullSafe(lost["__doc"]) & (version == lost["__version"]), "left")
+    positions = F.array_except(F.sequence(F.lit(0), F.size("__all") - 1), "__lost")
+    stays = F.transform(positions, lambda at: F.get("__all", at))
+    parts = F.when(F.col("__lost").isNull(), F.col("__all")).otherwise(stays)
+    others = [c for c in df.columns if c.lower() not in ("n_lines", "n_dropped", text.lower())]
+    return (joined.select(*[df[c] for c in others], lines(df[text]).alias("__all"), "__lost")
+            .select(*others, F.size("__all").cast("long").alias("n_lines"), parts.alias("__parts"))
+            .select(*others, F.array_join("__parts", "\n").alias(text), "n_lines",
                     (F.col("n_lines") - F.size("__parts")).alias("n_dropped")))
 
 
