@@ -4,7 +4,8 @@ Texts are compared as whole byte strings, not only by hash. It takes two rounds.
 task inserts the texts it reads into a trie, so a text with thousands of copies leaves a task once,
 with the list of its copies. In the second, these texts are dealt out by length and content hash, and
 each partition merges them in a trie again. A trie that outgrows its memory hands out its largest
-subtrees and forgets them; the second round merges what was handed out twice.
+subtrees and forgets them. The second round merges what the first handed out twice; its own rows come in
+order, so it only hands out texts whose copies have all arrived.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import sys
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -26,8 +28,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return: ignored when texts are compared.
 BLANKS = b" \t\n\x0b\f\r"
-#: Bytes of text that one task's trie holds before it hands out subtrees.
-TRIE_BYTES = 64_000_000
+#: Bytes of memory that one task's trie may take before it hands out subtrees.
+TRIE_BYTES = 128_000_000
+#: Memory of a node without its text, of an owner record, and of each id in it, rounded up.
+NODE_BYTES, OWNER_BYTES, ID_BYTES = 420, 420, 48
 
 
 def _common(a: bytes, b: bytes) -> int:
@@ -54,22 +58,25 @@ class Node:
 
 
 class Trie:
-    """A compressed radix trie over byte strings; each terminal node stores one mutable owner record."""
+    """A compressed radix trie over byte strings; each terminal node stores one mutable owner record.
+
+    ``size`` estimates the memory in use, with that of nodes, records and ids.
+    """
 
     def __init__(self):
         self.root = Node(b"")
         self.size = 0
 
-    def find(self, text: bytes, new) -> object:
-        """The owner record of ``text``; ``new()`` makes it when the text is not there yet."""
+    def find(self, text: bytes) -> Owner:
+        """The owner record of ``text``, a new one when the text is not there yet."""
         node, at = self.root, 0
         while at < len(text):
             child = node.next.get(text[at])
             if child is None:
-                record = new()
-                node.next[text[at]] = Node(text[at:], record)
-                self.size += len(text) - at
-                return record
+                child = node.next[text[at]] = Node(text[at:])
+                self.size += NODE_BYTES + len(child.label)
+                node, at = child, len(text)
+                continue
             if text.startswith(child.label, at):
                 node, at = child, at + len(child.label)
                 continue
@@ -78,13 +85,15 @@ class Trie:
             child.label = child.label[shared:]
             upper.next[child.label[0]] = child
             node.next[text[at]] = upper
+            self.size += NODE_BYTES
             node, at = upper, at + shared
         if node.owner is None:
-            node.owner = new()
+            node.owner = Owner()
+            self.size += OWNER_BYTES
         return node.owner
 
     @staticmethod
-    def texts(node: Node, before: bytes = b"") -> Iterator[tuple[bytes, object]]:
+    def texts(node: Node, before: bytes = b"") -> Iterator[tuple[bytes, Owner]]:
         """All texts below ``node`` with their owners."""
         stack = [(node, before + node.label)]
         while stack:
@@ -93,21 +102,28 @@ class Trie:
                 yield text, node.owner
             stack += [(child, text + child.label) for child in node.next.values()]
 
-    def take_largest(self) -> Iterator[tuple[bytes, object]]:
-        """Remove and return the largest subtree below the root."""
+    def take_largest(self, limit: int) -> Iterator[tuple[bytes, Owner]]:
+        """Remove and return the largest subtrees, until at most ``limit`` bytes are in use."""
         def weight(node: Node) -> int:
             total, stack = 0, [node]
             while stack:
                 node = stack.pop()
-                total += len(node.label)
+                total += NODE_BYTES + len(node.label) + _weight(node.owner)
                 stack += node.next.values()
             return total
         weights = {first: weight(child) for first, child in self.root.next.items()}
-        first = max(weights, key=weights.get)
-        self.size -= weights[first]
-        return self.texts(self.root.next.pop(first))
-
-    def take_all(self) -> Iterator[tuple[bytes, object]]:
+        weights[None] = _weight(self.root.owner)  # the empty text, which may have many copies
+        for first in sorted(weights, key=weights.get, reverse=True):
+            if self.size <= limit:
+                break
+            self.size -= weights[first]
+            if first is not None:
+                yield from self.texts(self.root.next.pop(first))
+            elif self.root.owner is not None:
+                owner, self.root.owner = self.root.owner, None
+                yield b"", owner
+
+    def take_all(self) -> Iterator[tuple[bytes, Owner]]:
         root, self.root, self.size = self.root, Node(b""), 0
         return self.texts(root)
 
@@ -127,6 +143,10 @@ class Owner:
         self.copies += copies
 
 
+def _weight(owner: Owner | None) -> int:
+    return 0 if owner is None else OWNER_BYTES + ID_BYTES * len(owner.ids)
+
+
 FIRST_ROUND = pa.schema([("digest", pa.string()), ("text", pa.binary()), ("bytes", pa.int64()), ("length", pa.int64()),
                          ("doc", pa.int64()), ("ids", pa.list_(pa.int64()))])
 SECOND_ROUND = pa.schema([("digest", pa.string()), ("keep_id", pa.int64()), ("group_size", pa.int64())])
@@ -155,37 +175,39 @@ def _first_round(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batch, ["text"]):
             for doc_id, text in zip(part.column("doc").to_pylist(), part.column("text").to_pylist()):
                 text = text or ""
-                owner = trie.find(text.encode().translate(None, BLANKS), Owner)
+                owner = trie.find(text.encode().translate(None, BLANKS))
                 owner.add(len(text), doc_id)
                 owner.ids.append(doc_id)
-            while trie.size > TRIE_BYTES:
-                yield from rows(trie.take_largest())
+                trie.size += ID_BYTES
+            if trie.size > TRIE_BYTES:
+                yield from rows(trie.take_largest(TRIE_BYTES // 2))
     yield from rows(trie.take_all())
 
 
 def _second_round(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the owners of equal texts. Rows come ordered by length and hash: when these change, the trie is complete."""
-    trie, current, out = Trie(), None, []
+    """Merge the owners of equal texts in one trie per partition.
 
-    def close() -> None:
-        out.extend((owner.ids[0], owner.best[2], owner.copies) for _, owner in trie.take_all())
+    Rows come ordered by length and hash, so equal texts follow each other: when the hash changes, every text in the
+    trie is complete, and subtrees can be handed out for good.
+    """
+    trie, current = Trie(), None
+
+    def rows(found: Iterator[tuple[bytes, Owner]]) -> Iterator[pa.RecordBatch]:
+        owners = ((owner.ids[0], owner.best[2], owner.copies) for _, owner in found)
+        while out := list(islice(owners, 5000)):
+            yield _batch(out, SECOND_ROUND)
 
     for batch in batches:
         for part in slices(batch, ["text"]):
             columns = [part.column(c).to_pylist() for c in ("digest", "text", "length", "doc", "copies")]
             for digest, text, length, doc_id, copies in zip(*columns):
-                if digest != current:
-                    close()
-                    current = digest
-                owner = trie.find(text, Owner)
+                if digest != current and trie.size > TRIE_BYTES:
+                    yield from rows(trie.take_largest(TRIE_BYTES // 2))
+                current = digest
+                owner = trie.find(text)
                 owner.ids = [digest]
                 owner.add(length, doc_id, copies)
-            if len(out) > 5000:
-                yield _batch(out, SECOND_ROUND)
-                out.clear()
-    close()
-    if out:
-        yield _batch(out, SECOND_ROUND)
+    yield from rows(trie.take_all())
 
 
 def exact_duplicates(df: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
+import time
+import tracemalloc
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lexitag.llm import exact_dedup, line_dedup, mixing, simhash, token_counts
@@ -76,14 +81,67 @@ def test_exact_dedup_on_odd_rows(spark, docs):
     assert exact_dedup.exact_duplicates(docs.limit(0)).count() == 0
 
 
-def test_trie_hands_out_subtrees(monkeypatch):
+def test_trie_hands_out_subtrees():
     trie = exact_dedup.Trie()
-    words = [b"", b"ab", b"abc", b"abd", b"b", b"abc", b"xyz" * 9, b"xyz" * 8]
+    words = [b"", b"ab", b"abc", b"abd", b"b", b"abc", b"xyz" * 900, b"xyz" * 800]
     for word in words:
-        trie.find(word, list).append(word)
-    first = dict(trie.take_largest())
-    assert first == {b"xyz" * 9: [b"xyz" * 9], b"xyz" * 8: [b"xyz" * 8]}
-    assert dict(trie.take_all()) == {w: [x for x in words if x == w] for w in words[:6]}
+        trie.find(word).ids.append(word)
+    trie.size += exact_dedup.ID_BYTES * len(words)
+    first = {text: owner.ids for text, owner in trie.take_largest(trie.size - 1)}
+    assert first == {b"xyz" * 900: [b"xyz" * 900], b"xyz" * 800: [b"xyz" * 800]}
+    assert {text: owner.ids for text, owner in trie.take_largest(0)} == {w: [x for x in words if x == w] for w in words[:6]}
+    assert trie.size == 0 and not dict(trie.take_all())
+
+
+@pytest.mark.parametrize("copies", [1, 50])
+def test_trie_knows_its_memory(copies):
+    texts = [hashlib.md5(b"%d" % i).hexdigest()[:20].encode() for i in range(40_000 // copies)]
+    tracemalloc.start()
+    trie = exact_dedup.Trie()
+    for i in range(40_000):
+        owner = trie.find(texts[i % len(texts)])
+        owner.add(20, 10_000 + i)
+        owner.ids.append(10_000 + i)
+        trie.size += exact_dedup.ID_BYTES
+    used = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert used < 1.1 * trie.size < 4 * used
+
+
+def test_texts_share_a_trie_in_the_second_round(monkeypatch):
+    """Copies handed out by several tasks meet in one trie with other texts of the partition, also when it is small."""
+    texts = sorted([b"abcde%05d" % i for i in range(300)] * 2, key=lambda t: hashlib.sha256(t).hexdigest())
+    rows = pa.RecordBatch.from_pydict({
+        "digest": [hashlib.sha256(t).hexdigest() for t in texts], "text": texts, "length": [10] * 600,
+        "doc": list(range(600)), "copies": [1] * 600})
+    held = []
+    monkeypatch.setattr(exact_dedup.Trie, "take_all", lambda trie: held.append(list(trie.texts(trie.root))) or iter(held[-1]))
+    whole = pa.Table.from_batches(exact_dedup._second_round(iter([rows])))
+    assert len(held[0]) == 300 and set(whole["group_size"].to_pylist()) == {2} and len(whole) == 300
+    monkeypatch.setattr(exact_dedup, "TRIE_BYTES", 20_000)
+    small = pa.Table.from_batches(exact_dedup._second_round(iter([rows])))
+    assert 1 < len(held[1]) < 100 and small.sort_by("digest") == whole.sort_by("digest")
+
+
+def test_line_dedup_grows_in_line_with_a_document(spark):
+    """Three made-up documents of 100,000 lines, most of which repeat."""
+    df = (spark.range(3).select(F.col("id").alias("doc_id"), F.explode(F.sequence(F.lit(1), F.lit(100_000))).alias("at"))
+          .groupBy("doc_id").agg(F.array_join(F.transform(F.array_sort(F.collect_list("at")), lambda at: F.concat(
+              F.lit("a line that returns in all documents "), (at % 40_000).cast("string"))), "\n").alias("text")))
+    start = time.monotonic()
+    got = sorted(line_dedup.drop_repeated_lines(df).select("doc_id", "n_lines", "n_dropped").collect())
+    assert [tuple(r) for r in got] == [(0, 100_000, 100_000), (1, 100_000, 100_000), (2, 100_000, 0)]
+    assert time.monotonic() - start < 60
+
+
+def test_line_dedup_keeps_versions_of_an_id_apart(spark):
+    """Rows that share an id but not their text lose the same lines, at their own positions."""
+    line = "a line of more than twenty characters"
+    rows = [(1, f"top\n{line}"), (1, f"{line}\nend\n{line}"), (2, line), (3, f"{line}\nlast"), (None, f"x\n{line}"), (1, None)]
+    df = spark.createDataFrame([(*r, 7) for r in rows], "doc_id long, text string, n_lines int")
+    got = [tuple(r) for r in line_dedup.drop_repeated_lines(df).select("doc_id", "text", "n_lines", "n_dropped").collect()]
+    assert sorted(got, key=str) == sorted([(1, "top", 2, 1), (1, "end", 3, 2), (2, "", 1, 1), (3, f"{line}\nlast", 2, 0),
+                                           (None, "x", 2, 1), (1, "", 1, 0)], key=str)
 
 
 def test_small_trie_memory_gives_the_same_groups(spark, docs, monkeypatch):
