@@ -61,6 +61,19 @@ def test_salted_join_equals_plain_join(spark):
         salted = sorted(map(tuple, salted_join(big, small, "k", how, hot, salt_by=["v"], salts=7).collect()), key=str)
         plain = sorted(map(tuple, big.join(small, "k", how).collect()), key=str)
         assert salted == plain, how
+        cold = salted_join(big, small, "k", how, [], salt_by=["v"], salts=7)
+        assert sorted(map(tuple, cold.collect()), key=str) == plain, how
+
+
+def test_hot_keys_among_many_and_missing_ones(spark):
+    from lexitag.operators.joins import find_hot_keys
+    i = F.col("id")
+    key = (F.when(i % 10 < 3, None).when(i % 10 < 5, F.lit("hot")).when(i % 10 == 5, F.lit("warm"))
+           .otherwise(F.concat(F.lit("cold"), i.cast("string"))))
+    rows = spark.range(100_000).repartition(5).select(key.alias("k"))
+    assert find_hot_keys(rows, "k", 0.05) == ["hot", "warm"]
+    assert find_hot_keys(rows, "k", 0.15) == ["hot"]
+    assert find_hot_keys(rows.limit(0), "k") == []
 
 
 def test_register_table_points_at_new_location(spark, tmp_path):
