@@ -70,29 +70,36 @@ def _label_counts(df: DataFrame) -> dict[str, int]:
     return {r["label"]: r["rows"] for r in df.groupBy("label").agg(F.count(F.lit(1)).alias("rows")).collect()}
 
 
-def ranked_in_label(df: DataFrame, draw: Column) -> DataFrame:
+def ranked_in_label(df: DataFrame, draw: Column, most: int | None = None) -> DataFrame:
     """Add ``rank``: each row's place, from 1, among its label's rows by ``draw`` (0 to 1), then ``id``.
 
     Rows are counted per label and narrow range of the draw, which gives each range's first place. Only
-    rows of one range are sorted together, so a dominant label is no single task.
+    rows of one range are sorted together, so a dominant label is no single task. With ``most``, only ranks up to it
+    are returned, and ranges that lie beyond it are left out before rows are shuffled.
     """
     drawn = df.withColumn("__draw", draw).withColumn("__range", F.floor(F.col("__draw") * DRAW_RANGES).cast("int"))
     earlier = Window.partitionBy("__label").orderBy("__of").rowsBetween(Window.unboundedPreceding, -1)
     starts = (drawn.groupBy(F.col("label").alias("__label"), F.col("__range").alias("__of")).agg(F.count(F.lit(1)).alias("n"))
               .withColumn("__before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n"))
+    if most is not None:
+        starts = starts.where(F.col("__before") < most)
     # at most DRAW_RANGES rows for each of the few labels
     joined = drawn.join(F.broadcast(starts), F.col("label").eqNullSafe(F.col("__label")) & (F.col("__range") == F.col("__of")))
     within = F.row_number().over(Window.partitionBy("label", "__range").orderBy("__draw", "id"))
-    return joined.withColumn("rank", F.col("__before") + within).select(*df.columns, "rank")
+    ranked = joined.withColumn("rank", F.col("__before") + within).select(*df.columns, "rank")
+    return ranked if most is None else ranked.where(F.col("rank") <= most)
 
 
 def balance_classes(df: DataFrame, seed: int = SEED, counts: dict[str, int] | None = None) -> DataFrame:
-    """Exactly ``m`` rows per label, ``m`` the smallest class size, chosen by seeded rank."""
+    """Exactly ``m`` rows per label, ``m`` the smallest class size, chosen by seeded rank.
+
+    ``df`` is read three times (class sizes, sizes of draw ranges, rows), so pass a written table if it is costly to compute.
+    """
     counts = counts or _label_counts(df)
     if not counts:
         return df.select("id", "label", "sentence_text")
-    ranked = ranked_in_label(df.select("id", "label", "sentence_text"), seeded_uniform(seed, "balance"))
-    return ranked.where(F.col("rank") <= min(counts.values())).drop("rank")
+    ranked = ranked_in_label(df.select("id", "label", "sentence_text"), seeded_uniform(seed, "balance"), min(counts.values()))
+    return ranked.drop("rank")
 
 
 def train_validation_split(df: DataFrame, train_share: float = 0.8, seed: int = SEED) -> DataFrame:

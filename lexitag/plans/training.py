@@ -33,8 +33,13 @@ def intent_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def balance_intent_classes(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
-    """Every intent class sampled down to the smallest class size."""
-    return TR.balance_classes(_dedup(spark, tables_dir), seed)
+    """Every intent class sampled down to the smallest class size.
+
+    The distinct texts are written once, so that counting and ranking them doesn't search for repeats again.
+    """
+    distinct = new_run_dir(spark, "labelled_texts")
+    write_overwrite(_dedup(spark, tables_dir), distinct)
+    return TR.balance_classes(spark.read.parquet(distinct), seed)
 
 
 def train_validation_split(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:

@@ -40,6 +40,14 @@ def test_balance_is_exact_and_partition_independent(spark):
     assert sorted(r["id"] for r in one.collect()) == sorted(r["id"] for r in many.collect())
 
 
+def test_ranks_up_to_a_limit_equal_the_first_of_all_ranks(spark):
+    df = labelled(spark, {"a": 30, "b": 3, "d": 3000})
+    draw = TR.seeded_uniform(7, "test")
+    first = sorted(map(tuple, TR.ranked_in_label(df, draw, 20).collect()))
+    assert first == sorted(tuple(r) for r in TR.ranked_in_label(df, draw).collect() if r["rank"] <= 20)
+    assert Counter(label for _, label, _, _ in first) == {"a": 20, "b": 3, "d": 20}
+
+
 def test_split_and_holdout(spark):
     df = labelled(spark, {"a": 400, "b": 400, "c": 400})
     split = TR.train_validation_split(df)
