@@ -193,3 +193,26 @@ def test_implied_filter_never_drops_a_match(rows, ids, conditions, negations):
     matched = dated.where(compile_rule(tree))
     if implied is not None:
         assert matched.where(~F.coalesce(implied, F.lit(False))).count() == 0
+
+
+def test_scores_unpack_few_vectors_at_a_time():
+    """Scoring a large batch holds a small part of it as numbers, and gives unknown scores for unusable vectors."""
+    import tracemalloc
+
+    import numpy as np
+    import pyarrow as pa
+
+    from lexitag.functions.vectors import dot_products
+    matrix = np.eye(2, 384)
+    flat = np.zeros((20_000, 384), dtype=np.float32)
+    flat[:, 0] = np.arange(20_000)
+    vectors = pa.FixedSizeListArray.from_arrays(pa.array(flat.ravel()), 384).cast(pa.list_(pa.float32()))
+    tracemalloc.start()
+    scores = dot_products(vectors, matrix)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scores.to_pylist() == [[float(i), 0.0] for i in range(20_000)]
+    assert peak < 15_000_000  # all vectors in double precision take 61 MB
+    odd = pa.array([[1, 2], None, [1, None], [float("nan"), 1], [1, 2, 3], [], [0, 3]], pa.list_(pa.float32()))
+    assert dot_products(odd, np.array([[1.0, 1.0], [2.0, 0.0]])).to_pylist() == [[3, 2], None, None, None, None, None, [3, 0]]
+    assert dot_products(odd, np.array([])).to_pylist() == [None] * 7
