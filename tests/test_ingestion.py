@@ -99,6 +99,22 @@ def test_merge_rule_examples(spark):
     assert {tuple(r["k"]): list(r["n"]) for r in out} == {k: v for k, v in cases.items()}
 
 
+def test_character_references_are_decoded_in_small_blocks():
+    """Only a small part of a large batch of bodies is held as Python text. The bodies are made up for the test."""
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from lexitag.functions.text import unescape_html
+    bodies = pa.array([None, "", *[f"{i} &lt; &amp;amp; " + "x" * 10_000 for i in range(6000)]])
+    tracemalloc.start()
+    decoded = unescape_html.func(bodies)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30_000_000  # all bodies take 60 MB
+    assert decoded.equals(pa.array([None, "", *[f"{i} < &amp; " + "x" * 10_000 for i in range(6000)]]))
+
+
 def test_clean_html_cases(spark):
     from pyspark.sql import functions as F
     from lexitag.functions.text import clean_html
