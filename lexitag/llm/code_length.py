@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,23 +48,49 @@ BLOCKS_TOGETHER = 1000
 _MODEL = "shard int, grams array<long>, counts array<long>, words array<binary>, word_counts array<long>"
 
 
-def words_of(texts: pa.Array) -> list[list[bytes]]:
-    """Words of each text: runs without space, tab, line or page break, A-Z in lower case."""
-    return [(t or b"").lower().split() for t in texts.cast(pa.binary()).to_pylist()]
+def words_of(texts: pa.Array) -> list[bytes]:
+    """Words of each text, one space apart: runs without space, tab, line or page break, A-Z in lower case."""
+    return [b" ".join((t or b"").lower().split()) for t in texts.cast(pa.binary()).to_pylist()]
 
 
-def grams_of(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """The gram at each byte of the texts (words with one space between them, then the end), and their sizes."""
+def grams_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The gram at each byte of the texts (their words, then the end), and their sizes."""
     start = END * ORDER
-    joined = [start + b" ".join(words) + END for words in texts]
-    sizes = np.array([len(j) for j in joined], dtype=np.int64)
-    codes = np.frombuffer(b"".join(joined), dtype=np.uint8).astype(np.int64)
-    grams = codes.copy()
-    for back in range(1, ORDER + 1):
-        grams[back:] |= codes[:-back] << 8 * (ORDER + 1 - back)
-    inside = np.ones(len(codes), dtype=bool)
-    inside[((np.cumsum(sizes) - sizes)[:, None] + np.arange(ORDER)).ravel()] = False
-    return grams[inside], sizes - ORDER
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + ORDER + 1
+    joined = bytes(7 - ORDER) + b"".join([start + text + END for text in texts])
+    # eight bytes read as one number from each place on: the last is the gram's byte, those before it are the context
+    windows = np.ndarray(max(0, len(joined) - 7), "<u8", joined, strides=(1,)).copy()
+    last = windows >> 56
+    windows <<= 8
+    windows >>= 8 * (8 - ORDER)
+    windows <<= 8
+    windows |= last
+    inside = np.ones(len(joined), dtype=bool)
+    inside[(7 - ORDER + (np.cumsum(sizes) - sizes)[:, None] + np.arange(ORDER)).ravel()] = False
+    return windows.view(np.int64)[inside[7:]], sizes - ORDER
+
+
+def _listed(words: pa.Array) -> list[bytes]:
+    """Arrow's words as Python's, by cutting their bytes: several times faster than ``to_pylist``."""
+    if not len(words):
+        return []
+    ends = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1]
+    joined = words.buffers()[2].slice(ends[0], ends[-1] - ends[0]).to_pybytes()
+    ends = (ends - ends[0]).tolist()
+    return [joined[a:b] for a, b in zip(ends, ends[1:])]
+
+
+def word_places(texts: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Distinct words of the texts, the place of each text's words among them, and how many words each text has.
+
+    Each word is given with a space behind it.
+    """
+    joined = b"".join([text + b" " for text in texts if text])
+    ends = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32).astype(np.int32) + 1
+    words = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(np.r_[np.int32(0), ends]), pa.py_buffer(joined)])
+    words = words.dictionary_encode()
+    lengths = np.fromiter((text.count(b" ") + 1 if text else 0 for text in texts), np.int64, len(texts))
+    return words.dictionary, words.indices.to_numpy(), lengths
 
 
 def shorter(grams: np.ndarray) -> np.ndarray:
@@ -171,7 +198,9 @@ class Places:
             left = left[table[slot] != left]
 
     def _slot(self, names: np.ndarray, factor: int) -> np.ndarray:
-        return (names.astype(np.uint64) * np.uint64(factor) >> np.uint64(64 - self.bits)).astype(np.int64)
+        slots = names.view(np.uint64) * np.uint64(factor)
+        slots >>= np.uint64(64 - self.bits)
+        return slots.view(np.int64)
 
     def find(self, asked: np.ndarray) -> np.ndarray:
         """Places of ``asked``, all of which must be there."""
@@ -213,21 +242,27 @@ def _count(shards: int):
              _lists(word_bounds, pa.array(seen[by_word]))], names=["shard", "grams", "counts", "words", "word_counts"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, counts, words = np.empty(0, np.int64), np.empty(0, np.int64), Counter()
+        grams, counts, words, fresh = [], [], Counter(), 0
         for batch in batches:
             for part in slices(batch, ["text"], SLICE_BYTES):
                 texts = words_of(part.column("text"))
                 new = np.sort(grams_of(texts)[0])
                 first = _firsts(new)
-                grams, counts = _summed(np.r_[grams, new[first]], np.r_[counts, np.diff(np.r_[first, len(new)])])
-                for text in texts:
-                    words.update(text)
+                grams.append(new[first])
+                counts.append(np.diff(np.r_[first, len(new)]))
+                names, places, _ = word_places(texts)
+                for name, n in zip(_listed(names), np.bincount(places, minlength=len(names)).tolist()):
+                    words[name] += n
                 words[END] += len(texts)
-                if len(grams) + len(words) > HELD:
-                    yield rows(grams, counts, words)
-                    grams, counts, words = grams[:0], counts[:0], Counter()
-        if len(grams):
-            yield rows(grams, counts, words)
+                fresh += len(first)
+                if fresh > HELD // 2:  # summed now and then, since each time costs as much as all that is held
+                    total, seen = _summed(np.concatenate(grams), np.concatenate(counts))
+                    grams, counts, fresh = [total], [seen], 0
+                    if len(total) + len(words) > HELD:
+                        yield rows(total, seen, words)
+                        grams, counts, words = [], [], Counter()
+        if grams:
+            yield rows(*_summed(np.concatenate(grams), np.concatenate(counts)), words)
 
     return count
 
@@ -236,7 +271,7 @@ def _merge(rows: pa.Table) -> pa.Table:
     """All counts of one shard in one row."""
     grams, counts = _summed(*(rows[c].combine_chunks().flatten().to_numpy() for c in ("grams", "counts")))
     words: Counter = Counter()
-    for word, n in zip(rows["words"].combine_chunks().flatten().to_pylist(), rows["word_counts"].combine_chunks().flatten().to_pylist()):
+    for word, n in zip(_listed(rows["words"].combine_chunks().flatten()), rows["word_counts"].combine_chunks().flatten().to_pylist()):
         words[word] += n
     return pa.table({"shard": rows["shard"][:1], "grams": [grams], "counts": [counts], "words": [list(words)],
                      "word_counts": [list(words.values())]}, schema=pa.schema([
@@ -255,15 +290,29 @@ def _near_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(short), pa.array(seen)], names=["gram", "n"])
 
 
-def _blocks_distinct(docs: pa.Table) -> tuple[np.ndarray, list[bytes]]:
-    """Distinct grams and words of a block, in an order that depends on nothing else."""
-    grams, words = np.empty(0, np.int64), set()
+def _blocks_distinct(docs: pa.Table) -> tuple[np.ndarray, list[bytes], list[tuple[np.ndarray, np.ndarray]]]:
+    """Distinct grams and words of a block, in an order that depends on nothing else.
+
+    Also, for each slice of the block, the places of its texts' words among these, and how many words each text has.
+    """
+    grams, fresh, words, places = [np.empty(0, np.int64)], 0, [], []
     for batch in docs.to_batches():
         for part in slices(batch, ["text"], SLICE_BYTES):
             texts = words_of(part.column("text"))
-            grams = _distinct(np.r_[grams, _distinct(grams_of(texts)[0])])
-            words.update(*texts)
-    return grams, sorted(words)
+            grams.append(_distinct(grams_of(texts)[0]))
+            names, *of_texts = word_places(texts)
+            words.append(names)
+            places.append(of_texts)
+            fresh += len(grams[-1])
+            if fresh > HELD // 2:
+                grams, fresh = [_distinct(np.concatenate(grams))], 0
+    encoded = pa.chunked_array(words, pa.binary()).combine_chunks().dictionary_encode()
+    order = pc.sort_indices(encoded.dictionary).to_numpy()
+    rank = np.empty(len(order), np.int32)
+    rank[order] = np.arange(len(order), dtype=np.int32)
+    ranks = np.split(rank[encoded.indices.to_numpy()], np.cumsum([len(w) for w in words])[:-1])
+    return (_distinct(np.concatenate(grams)), _listed(encoded.dictionary.take(pa.array(order))),
+            [(of_slice[at], lengths) for of_slice, (at, lengths) in zip(ranks, places)])
 
 
 def code_lengths(df: DataFrame, learned: Column) -> DataFrame:
@@ -298,7 +347,7 @@ def code_lengths(df: DataFrame, learned: Column) -> DataFrame:
     placed = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block"), "*")
 
     def ask(docs: pa.Table) -> pa.Table:
-        grams, words = _blocks_distinct(docs)
+        grams, words, _ = _blocks_distinct(docs)
         by_gram, by_word, gram_bounds, word_bounds = _dealt(grams, words, shards)
         return pa.table([pa.array(np.arange(shards, dtype=np.int32)), pa.array(np.repeat(docs["block"][0].as_py(), shards).astype(np.int32)),
                          _lists(gram_bounds, pa.array(grams[by_gram])), _lists(word_bounds, _binary(words, by_word))],
@@ -307,23 +356,23 @@ def code_lengths(df: DataFrame, learned: Column) -> DataFrame:
     def answer(model: pa.Table, asked: pa.Table) -> pa.Table:
         grams, counts = (model[c].combine_chunks().flatten().to_numpy() for c in ("grams", "counts"))
         trie = context_trie(grams, counts, ORDER, [Contexts.restored(level) for level in shared.value])
-        known = dict(zip(model["words"].combine_chunks().flatten().to_pylist(),
+        known = dict(zip(_listed(model["words"].combine_chunks().flatten()),
                          model["word_counts"].combine_chunks().flatten().to_pylist()))
         logs, seen = [], []
         for grams, words in zip(asked["grams"], asked["words"]):
             logs.append(log10_probabilities(trie, grams.values.to_numpy()).astype(np.float32))
-            seen.append([known.get(word, 0) for word in words.values.to_pylist()])
+            seen.append([known.get(word, 0) for word in _listed(words.values)])
         return pa.table([asked["block"], asked["shard"], pa.array(logs, pa.list_(pa.float32())), pa.array(seen, pa.list_(pa.int64()))],
                         names=["block", "shard", "logs", "seen"])
 
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        grams, words = _blocks_distinct(docs)
+        grams, words, word_at = _blocks_distinct(docs)
         by_gram, by_word, *_ = _dealt(grams, words, shards)
         answers = answers.sort_by("shard")
         logs, seen = np.empty(len(grams), np.float32), np.empty(len(words), np.int64)
         logs[by_gram] = answers["logs"].combine_chunks().flatten().to_numpy()
         seen[by_word] = answers["seen"].combine_chunks().flatten().to_numpy()
-        number, places = dict(zip(words, range(len(words)))), Places(grams)
+        places, of_slices = Places(grams), iter(word_at)
         rare = n_tokens + 0.5 * (n_words + 1)
         word_logs = np.log10((seen + 0.5) / rare)
         made = []
@@ -332,9 +381,8 @@ def code_lengths(df: DataFrame, learned: Column) -> DataFrame:
                 texts = words_of(part.column("text"))
                 found, sizes = grams_of(texts)
                 total = np.add.reduceat(logs[places.find(found)], np.cumsum(sizes) - sizes, dtype=np.float64)
-                at = np.fromiter((number[w] for text in texts for w in text), np.int64)
-                of = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-                lengths = np.array([len(t) for t in texts], dtype=np.int64)
+                at, lengths = next(of_slices)
+                of = np.repeat(np.arange(len(texts)), lengths)
                 made.append(pa.table([
                     part.column("doc_id"), part.column("learned"), pa.array(sizes), pa.array(total), pa.array(lengths + 1),
                     pa.array(np.bincount(of, seen[at] > 0, len(texts)).astype(np.int64) + (n_ends > 0)),

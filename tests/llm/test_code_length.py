@@ -88,6 +88,21 @@ def test_probabilities_of_all_bytes_sum_to_one():
         assert math.isclose((10 ** code_length.log10_probabilities(trie, asked)).sum(), 1)
 
 
+def test_distinct_grams_of_a_block_are_sorted_a_few_times_only(monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+    # made-up texts in fifty slices; sorting all distinct grams again after each slice would sort some 25 times as many
+    texts = [" ".join(f"{i * j * 7919 % 100003:x}" for j in range(1, 300)) for i in range(1, 51)]
+    monkeypatch.setattr(code_length, "SLICE_BYTES", 1)
+    ordered, sort = [], np.sort
+    monkeypatch.setattr(np, "sort", lambda values, *a, **k: ordered.append(len(values)) or sort(values, *a, **k))
+    grams, words, _ = code_length._blocks_distinct(pa.table({"text": texts}))
+    every = code_length.grams_of(code_length.words_of(pa.array(texts)))[0]
+    assert sum(ordered) <= 2 * len(every)
+    assert grams.tolist() == sorted(set(every.tolist()))
+    assert {w.strip() for w in words} == {w.encode() for t in texts for w in t.split()} and len(words) == len(set(words))
+
+
 def test_nothing_learned_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "ab"), (2, None)], "doc_id long, text string")
     got = {r.doc_id: r for r in code_length.code_lengths(docs, F.lit(False)).collect()}
