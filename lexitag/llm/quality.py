@@ -39,6 +39,8 @@ START = "\x02"
 FOLDS = 5
 #: Answers (some 50 bytes each) that may be sent to every executor instead of being joined.
 SHARED_RUNS = 2_000_000
+#: Most bits (8 MB) of the filter that spares documents outside a list the way to the join with it.
+FILTER_BITS = 2**26
 
 
 def _compact(ids: np.ndarray, size: int) -> tuple[np.ndarray, int]:
@@ -227,6 +229,22 @@ def _scored_in_blocks(df: DataFrame, answers: DataFrame) -> DataFrame:
             .applyInArrow(score, "doc_id long, lang string, perplexity double, unseen double"))
 
 
+def likely_listed(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """All rows of ``docs`` whose ``doc_id`` is in ``ids``, and a few others.
+
+    Each id sets one bit of a filter that every executor gets, so a join with a long list afterwards moves hardly more
+    texts than it keeps. The filter has a fixed largest size: a list that outgrows it lets more other rows pass.
+    """
+    size = min(FILTER_BITS, 16 * max(1, ids.count()))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(size)) + 1
+    bit = F.bitmap_bit_position(place)
+    bits = (ids.select(F.bitmap_bucket_number(place).alias("part"), bit.alias("bit"))
+            .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (docs.join(F.broadcast(bits), F.bitmap_bucket_number(place) == F.col("part"))
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*docs.columns))
+
+
 def judge_quality(df: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995) -> DataFrame:
     """``doc_id, lang, perplexity, threshold, kept`` for every row of ``df`` (``doc_id, lang, text`` and others).
 
@@ -236,9 +254,10 @@ def judge_quality(df: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995
     Without trusted documents there is no threshold, and every other text stays.
     """
     docs = df.select(F.col("doc_id").cast("long"), "lang", "text")
-    # written first, so that Spark knows its size: a small list goes to the texts, and they are shuffled only for a large one
+    # written first, so that Spark knows its size: a small list goes to the texts; likely ones are shuffled only for a large list
     trusted_ids = stored(trusted_ids.select(F.col("doc_id").cast("long")).where("doc_id is not null").distinct(), "trusted")
-    trusted = docs.join(trusted_ids, "doc_id", "left_semi")
+    # an inner join, which keeps its place after the filter: Spark moves a semi-join in front of it, to all texts
+    trusted = likely_listed(docs, trusted_ids).join(trusted_ids, "doc_id")
     scored = stored(perplexities(docs, trusted), "perplexities")
     known = scored.join(trusted_ids, "doc_id", "left_semi")
     limits = (known.groupBy(F.col("lang").alias("of")).agg(F.percentile_approx("unseen", quantile, 10_000).alias("own"))

@@ -95,6 +95,17 @@ def test_quality_on_odd_rows(spark, monkeypatch, shared):
     assert quality.judge_quality(docs.limit(0), docs).count() == 0
 
 
+def test_only_likely_texts_meet_the_list_of_trusted_documents(spark):
+    docs = spark.range(-20_000, 20_000).selectExpr("id * 977 as doc_id", "'en' as lang", "'text' as text")
+    docs = docs.union(docs.where("doc_id = 977")).union(spark.createDataFrame([(None, "en", "text")], "doc_id long, lang string, text string"))
+    ids = docs.where("doc_id % 5 = 0").select("doc_id").distinct()
+    got = quality.likely_listed(docs, ids)
+    listed = docs.join(ids, "doc_id", "left_semi")
+    assert listed.exceptAll(got).count() == 0 and got.exceptAll(docs).count() == 0
+    assert got.count() - listed.count() < 0.1 * docs.count()
+    assert quality.likely_listed(docs, ids.limit(0)).count() == 0
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     path = str(data_root / "sf0.1")
     got = toxicity.document_toxicity(spark, path).join(spark.read.parquet(f"{path}/labels.parquet"), "doc_id")
