@@ -207,10 +207,15 @@ def _by_fold(answers: pa.Table) -> np.ndarray:
 
 
 def _scored_in_blocks(df: DataFrame, answers: DataFrame) -> DataFrame:
-    """Each block of documents asks once for each of its runs and gets only these answers."""
-    size = df.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    block = F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 50)), F.lit(math.ceil(size / BLOCK_BYTES) + 1))
-    placed = df.select(block.cast("int").alias("block"), "doc_id", "lang", "text", _fold())
+    """Each block of documents asks once for each of its runs and gets only these answers.
+
+    The texts of a block are of one fold, so that each answer needs two probabilities instead of one for every fold.
+    """
+    df = df.select("*", _fold())
+    sizes = dict(df.groupBy("fold").agg(F.sum(F.octet_length("text"))).collect())
+    parts = F.array(*[F.lit(math.ceil((sizes.get(fold) or 0) / BLOCK_BYTES) + 1) for fold in range(FOLDS)])
+    place = F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 50)), F.get(parts, F.col("fold")))
+    placed = df.select((place * FOLDS + F.col("fold")).cast("int").alias("block"), "doc_id", "lang", "text")
 
     def ask(block: pa.Table) -> pa.Table:
         runs = runs_of(block["text"].to_pylist())[0]
@@ -219,13 +224,13 @@ def _scored_in_blocks(df: DataFrame, answers: DataFrame) -> DataFrame:
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         runs, numbers, lengths = runs_of(block["text"].to_pylist())
         known = {run: row for row, run in enumerate(answers["run"].to_pylist())}
-        at = np.array([known[r] for r in runs], dtype=np.int64)
-        whole, unseen = _both_perplexities(answers["logp"].to_numpy()[at], _by_fold(answers)[at], numbers, lengths,
-                                           block["fold"].to_numpy())
+        at = np.array([known[r] for r in runs], dtype=np.int64)[numbers]
+        whole, unseen = (_perplexity(answers[name].to_numpy()[at], lengths) for name in ("logp", "unseen"))
         return pa.table({"doc_id": block["doc_id"], "lang": block["lang"], "perplexity": whole, "unseen": unseen})
 
+    unseen = F.get("apart", F.col("block") % FOLDS).alias("unseen")
     asked = placed.groupBy("block").applyInArrow(ask, "block int, run string").join(answers, "run")
-    return (placed.groupBy("block").cogroup(asked.select("block", "run", "logp", "apart").groupBy("block"))
+    return (placed.groupBy("block").cogroup(asked.select("block", "run", "logp", unseen).groupBy("block"))
             .applyInArrow(score, "doc_id long, lang string, perplexity double, unseen double"))
 
 

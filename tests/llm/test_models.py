@@ -95,6 +95,17 @@ def test_quality_on_odd_rows(spark, monkeypatch, shared):
     assert quality.judge_quality(docs.limit(0), docs).count() == 0
 
 
+def test_shared_and_joined_answers_give_the_same_perplexities(spark, sf001, monkeypatch):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("doc_id < 200")
+    monkeypatch.setattr(quality, "BLOCK_BYTES", 50_000)
+    found = []
+    for shared in (10**6, 0):
+        monkeypatch.setattr(quality, "SHARED_RUNS", shared)
+        found.append({r.doc_id: (r.perplexity, r.unseen) for r in quality.perplexities(docs, docs.where("doc_id % 3 = 0")).collect()})
+    assert len(found[0]) == docs.count() and found[0].keys() == found[1].keys()
+    assert all(found[1][i] == pytest.approx(found[0][i]) for i in found[0])
+
+
 def test_only_likely_texts_meet_the_list_of_trusted_documents(spark):
     docs = spark.range(-20_000, 20_000).selectExpr("id * 977 as doc_id", "'en' as lang", "'text' as text")
     docs = docs.union(docs.where("doc_id = 977")).union(spark.createDataFrame([(None, "en", "text")], "doc_id long, lang string, text string"))
